@@ -19,11 +19,13 @@ def dollars(c: str | Column, decimals: int = 0) -> Column:
 
 
 def percent(c: str | Column, decimals: int = 1) -> Column:
-    return F.concat(F.format_number(col_of(c).cast("double"), decimals), F.lit("%"))
+    """The number with ``decimals`` places then '%' (no thousands separators)."""
+    return F.concat(plain(c, decimals), F.lit("%"))
 
 
 def multiple(c: str | Column, decimals: int = 2) -> Column:
-    return F.concat(F.format_number(col_of(c).cast("double"), decimals), F.lit("x"))
+    """The number with ``decimals`` places then 'x' (no thousands separators)."""
+    return F.concat(plain(c, decimals), F.lit("x"))
 
 
 def plain(c: str | Column, decimals: int) -> Column:

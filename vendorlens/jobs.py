@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vendorlens.functions.ordering import top_k
 from vendorlens.operators import (audits, cohorts, identity, inventory, pricing, profile,
                                   reports, rollups, spend)
-from vendorlens.operators.summary import vendor_sales_summary
+from vendorlens.operators.summary import over_summary, vendor_sales_summary
 from vendorlens.plans import dashboard, notebook
 from vendorlens.plans.refresh import build_vendor_sales_summary
 from vendorlens.schemas import SUMMARY_COLUMNS
@@ -81,6 +81,12 @@ def conform_summary_types(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("rows") > 1))
 
 
+# DuckDB statement of the repeated-key report, used by the tests.
+CONFORM_SUMMARY_TYPES_SQL = over_summary("""
+SELECT VendorNumber, Brand, CAST(count(*) AS BIGINT) AS rows FROM summary
+GROUP BY VendorNumber, Brand HAVING count(*) > 1""")
+
+
 def sql_table_query(spark: SparkSession, folder: str) -> DataFrame:
     """Ad-hoc SQL with bound parameters over the raw tables and the curated summary."""
     for name in RAW_TABLE_NAMES:

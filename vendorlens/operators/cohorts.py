@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vendorlens.functions.ordering import exact_quantiles
 from vendorlens.functions.stats import t_quantile_col
+from vendorlens.operators.summary import over_summary
 
 TOP = "Top-performing vendors"
 LOW = "Low-performing vendors"
@@ -89,3 +90,42 @@ def margin_confidence(summary: DataFrame, confidence: float = 0.95) -> DataFrame
         n.cast("bigint").alias("observations"), F.col("mean_margin").cast("double"),
         F.when(wide, F.col("mean_margin") - half).otherwise(F.col("mean_margin")).alias("ci_low"),
         F.when(wide, F.col("mean_margin") + half).otherwise(F.col("mean_margin")).alias("ci_high"))
+
+
+# DuckDB statements of the same results, used by the tests.
+VENDOR_COHORTS_QUERY = """
+WITH s AS (SELECT VendorNumber, VendorName, sum(TotalSalesDollars) AS total_sales
+           FROM summary GROUP BY VendorNumber, VendorName HAVING sum(TotalSalesDollars) > 0),
+c AS (SELECT quantile_cont(total_sales, 0.75) AS top_cutoff,
+             quantile_cont(total_sales, 0.25) AS low_cutoff FROM s)
+SELECT 'Top-performing vendors' AS cohort, s.*, top_cutoff, low_cutoff FROM s, c
+WHERE total_sales >= top_cutoff
+UNION ALL
+SELECT 'Low-performing vendors', s.*, top_cutoff, low_cutoff FROM s, c
+WHERE total_sales <= low_cutoff"""
+_MARGINS = f"""
+SELECT m.VendorNumber, m.ProfitMargin, g.cohort AS "group"
+FROM summary m JOIN (SELECT DISTINCT cohort, VendorNumber FROM ({VENDOR_COHORTS_QUERY}) x) g
+  ON m.VendorNumber = g.VendorNumber
+WHERE m.ProfitMargin IS NOT NULL"""
+
+VENDOR_COHORTS_SQL = over_summary(VENDOR_COHORTS_QUERY)
+COHORT_MARGINS_SQL = over_summary(_MARGINS)
+MARGIN_DISTRIBUTION_SQL = over_summary(f"""
+WITH m AS ({_MARGINS}),
+st AS (SELECT "group" AS cohort, count(*) AS n, stddev_samp(ProfitMargin) AS sd,
+              min(ProfitMargin) AS lo, max(ProfitMargin) AS hi,
+              quantile_cont(ProfitMargin, 0.25) AS q1, quantile_cont(ProfitMargin, 0.5) AS median,
+              quantile_cont(ProfitMargin, 0.75) AS q3,
+              stddev_samp(ProfitMargin) * pow(count(*), -0.2) AS h
+       FROM m GROUP BY "group"),
+grid AS (SELECT cohort, CAST(i AS INTEGER) AS point,
+                (lo - 2 * h) + i * ((hi + 2 * h) - (lo - 2 * h)) / 99 AS margin, h
+         FROM st, range(100) t(i) WHERE n >= 2 AND sd > 0)
+SELECT g.cohort, g.point, g.margin,
+       avg(exp(-pow((g.margin - m.ProfitMargin) / g.h, 2) / 2) / (g.h * sqrt(2 * pi()))) AS density,
+       st.q1, st.median, st.q3
+FROM grid g JOIN m ON m."group" = g.cohort JOIN st ON st.cohort = g.cohort
+GROUP BY g.cohort, g.point, g.margin, st.q1, st.median, st.q3
+UNION ALL
+SELECT cohort, NULL, NULL, NULL, q1, median, q3 FROM st WHERE NOT (n >= 2 AND sd > 0)""")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendorlens.functions.ordering import checkpointed
-from vendorlens.functions.columns import normalize_name
+from vendorlens.functions.columns import OUTER_WHITESPACE, WHITESPACE_CLASS, normalize_name
 
 
 def vendor_name_edges(sources: Iterable[tuple[DataFrame, str]]) -> tuple[DataFrame, DataFrame]:
@@ -68,3 +68,32 @@ def vendor_identity_groups(purchases: DataFrame, purchase_prices: DataFrame, sal
     nodes, edges = vendor_name_edges([(purchases, "VendorNumber"), (purchase_prices, "VendorNumber"),
                                       (sales, "VendorNo"), (vendor_invoice, "VendorNumber")])
     return connected_vendor_groups(nodes, edges)
+
+
+# DuckDB statement of the same result, used by the tests: components by
+# recursive reachability (fine for test-sized graphs).
+VENDOR_IDENTITY_GROUPS_SQL = r"""
+WITH RECURSIVE raw AS (
+  SELECT VendorNumber AS num, VendorName AS name FROM purchases
+  UNION ALL SELECT VendorNumber, VendorName FROM purchase_prices
+  UNION ALL SELECT VendorNo, VendorName FROM retail_sales
+  UNION ALL SELECT VendorNumber, VendorName FROM vendor_invoice),
+norm AS (SELECT num, lower(regexp_replace(regexp_replace(name, '__OUTER__', '', 'g'),
+                                           '__CLASS__+', ' ', 'g')) AS name
+         FROM raw WHERE num IS NOT NULL),
+nodes AS (SELECT DISTINCT num FROM norm),
+edges AS (SELECT DISTINCT num, name FROM norm WHERE name IS NOT NULL AND name <> ''),
+reach(num, other) AS (
+  SELECT num, num FROM nodes
+  UNION
+  SELECT r.num, e2.num FROM reach r JOIN edges e1 ON e1.num = r.other
+  JOIN edges e2 ON e2.name = e1.name),
+comp AS (SELECT num, min(other) AS group_id FROM reach GROUP BY num),
+sizes AS (SELECT group_id, count(*) AS group_size FROM comp GROUP BY group_id),
+names AS (SELECT c.group_id, count(DISTINCT e.name) AS name_count
+          FROM comp c JOIN edges e ON e.num = c.num GROUP BY c.group_id)
+SELECT c.num AS VendorNumber, c.group_id, CAST(s.group_size AS BIGINT) AS group_size,
+       CAST(coalesce(n.name_count, 0) AS BIGINT) AS name_count
+FROM comp c JOIN sizes s USING (group_id) LEFT JOIN names n USING (group_id)"""
+VENDOR_IDENTITY_GROUPS_SQL = (VENDOR_IDENTITY_GROUPS_SQL.replace("__OUTER__", OUTER_WHITESPACE)
+                              .replace("__CLASS__", WHITESPACE_CLASS))

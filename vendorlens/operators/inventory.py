@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vendorlens.functions.columns import safe_ratio
 from vendorlens.functions.ordering import exact_quantiles, with_rank_and_running
+from vendorlens.operators.summary import over_summary
 
 VENDOR = ["VendorNumber", "VendorName"]
 
@@ -88,3 +89,51 @@ def slow_stock_capital_review(summary: DataFrame) -> DataFrame:
     ranked = with_rank_and_running(joined, CAPITAL_ORDER, rank="capital_rank")
     return ranked.select("capital_rank", *VENDOR, "inventory_turnover", "total_purchase_qty",
                          "unsold_qty", "locked_capital")
+
+
+# DuckDB statements of the same results, used by the tests.
+_TURNOVER = """
+SELECT VendorNumber, VendorName, CAST(sum(TotalPurchaseQuantity) AS BIGINT) AS total_purchase_qty,
+       CAST(sum(TotalSalesQuantity) AS BIGINT) AS total_sales_qty,
+       sum(TotalSalesQuantity) / sum(TotalPurchaseQuantity) AS inventory_turnover
+FROM summary GROUP BY VendorNumber, VendorName HAVING sum(TotalPurchaseQuantity) <> 0"""
+_LOW = f"""
+WITH t AS ({_TURNOVER}),
+v AS (SELECT quantile_cont(total_purchase_qty, 0.25) AS volume_cutoff FROM t),
+kept AS (SELECT t.*, volume_cutoff FROM t, v WHERE total_purchase_qty >= volume_cutoff),
+r AS (SELECT quantile_cont(inventory_turnover, 0.25) AS turnover_cutoff FROM kept)
+SELECT VendorNumber, VendorName, total_purchase_qty, total_sales_qty, inventory_turnover,
+       volume_cutoff, turnover_cutoff
+FROM kept, r WHERE inventory_turnover <= turnover_cutoff"""
+LOCKED_CAPITAL_QUERY = """
+WITH b AS (SELECT VendorNumber, VendorName, Brand, sum(TotalPurchaseQuantity) AS pq,
+                  sum(TotalSalesQuantity) AS sq, sum(TotalPurchaseDollars) AS pd
+           FROM summary GROUP BY VendorNumber, VendorName, Brand),
+v AS (SELECT VendorNumber, VendorName, CAST(sum(greatest(pq - sq, 0)) AS BIGINT) AS unsold_qty,
+             coalesce(sum(pd) FILTER (WHERE pq > 0) / sum(pq) FILTER (WHERE pq > 0), 0)
+               AS avg_unit_cost
+      FROM b GROUP BY VendorNumber, VendorName)
+SELECT VendorNumber, VendorName, unsold_qty, avg_unit_cost, unsold_qty * avg_unit_cost AS locked_capital
+FROM v WHERE unsold_qty > 0"""
+
+VENDOR_TURNOVER_SQL = over_summary(_TURNOVER)
+LOW_TURNOVER_VENDORS_SQL = over_summary(_LOW)
+LOCKED_CAPITAL_SQL = over_summary(LOCKED_CAPITAL_QUERY)
+LOCKED_CAPITAL_PARETO_SQL = over_summary(f"""
+SELECT CAST(row_number() OVER w AS INTEGER) AS rank, VendorNumber, VendorName, unsold_qty,
+       avg_unit_cost, locked_capital,
+       locked_capital / sum(locked_capital) OVER () * 100 AS share_pct,
+       sum(locked_capital) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         / sum(locked_capital) OVER () * 100 AS cumulative_share_pct,
+       sum(locked_capital) OVER () AS total_locked_capital
+FROM ({LOCKED_CAPITAL_QUERY}) l
+WINDOW w AS (ORDER BY locked_capital DESC, VendorNumber, VendorName)""")
+SLOW_STOCK_CAPITAL_REVIEW_SQL = over_summary(f"""
+WITH low AS ({_LOW}), cap AS ({LOCKED_CAPITAL_QUERY}),
+j AS (SELECT low.VendorNumber, low.VendorName, inventory_turnover, total_purchase_qty,
+             CAST(coalesce(cap.unsold_qty, 0) AS BIGINT) AS unsold_qty,
+             CAST(coalesce(cap.locked_capital, 0) AS DOUBLE) AS locked_capital
+      FROM low LEFT JOIN cap ON low.VendorNumber = cap.VendorNumber
+                             AND low.VendorName = cap.VendorName)
+SELECT CAST(row_number() OVER (ORDER BY locked_capital DESC, VendorNumber, VendorName)
+            AS INTEGER) AS capital_rank, * FROM j""")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vendorlens.functions.ordering import approx_quantiles, exact_quantiles
 from vendorlens.operators.rollups import analysis_rows
+from vendorlens.operators.summary import over_summary
 
 LN2 = 0.6931471805599453
 
@@ -189,3 +190,61 @@ def optimal_quantity_band(purchases: DataFrame, q: int = 10, min_lines: int = 10
     eligible = bands.crossJoin(F.broadcast(total)).where(F.col("line_count") >= need)
     return (eligible.orderBy("avg_unit_price", "avg_qty").limit(1)
             .select("qty_band", "avg_qty", "min_qty", "max_qty", "avg_unit_price", "line_count"))
+
+
+# DuckDB statements of the same results, used by the tests.
+_LINES = ("(SELECT Quantity, PurchasePrice FROM purchases"
+          " WHERE Quantity > 0 AND PurchasePrice > 0)")
+_PERF = """
+SELECT Brand, VendorName, sum(TotalSalesDollars) AS TotalSalesDollars,
+       avg(ProfitMargin) AS ProfitMargin, sum(GrossProfit) AS GrossProfit,
+       CAST(sum(TotalSalesQuantity) AS BIGINT) AS TotalSalesQuantity
+FROM summary WHERE GrossProfit > 0 AND ProfitMargin > 0 AND TotalSalesQuantity > 0
+GROUP BY Brand, VendorName"""
+_FIT = f"""
+SELECT CASE WHEN count(*) >= 2 AND var_pop(ln(1 + Quantity)) > 0
+            THEN regr_slope(CAST(PurchasePrice AS DOUBLE), ln(1 + Quantity)) END AS slope,
+       CASE WHEN count(*) >= 2 AND var_pop(ln(1 + Quantity)) > 0
+            THEN regr_intercept(CAST(PurchasePrice AS DOUBLE), ln(1 + Quantity)) END AS intercept,
+       CASE WHEN count(*) >= 2 AND var_pop(ln(1 + Quantity)) > 0
+            THEN regr_slope(CAST(PurchasePrice AS DOUBLE), ln(1 + Quantity)) * ln(2) END
+         AS price_drop_per_doubling,
+       CAST(count(*) AS BIGINT) AS line_count,
+       CASE WHEN count(*) >= 2 AND var_pop(ln(1 + Quantity)) > 0
+                 AND var_pop(CAST(PurchasePrice AS DOUBLE)) > 0
+            THEN corr(CAST(Quantity AS DOUBLE), CAST(PurchasePrice AS DOUBLE)) END AS correlation
+FROM {_LINES} l"""
+_BANDS = f"""
+WITH e AS (SELECT list_sort(list_distinct(quantile_cont(CAST(Quantity AS DOUBLE),
+                  [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))) AS edges FROM {_LINES} l),
+b AS (SELECT greatest(len(list_filter(e.edges, lambda x: x < l.Quantity)), 1) AS band,
+             l.Quantity, l.PurchasePrice
+      FROM {_LINES} l, e WHERE len(e.edges) >= 2),
+g AS (SELECT band, avg(CAST(Quantity AS DOUBLE)) AS avg_qty, CAST(min(Quantity) AS BIGINT) AS min_qty,
+             CAST(max(Quantity) AS BIGINT) AS max_qty,
+             avg(CAST(PurchasePrice AS DOUBLE)) AS avg_unit_price,
+             CAST(count(*) AS BIGINT) AS line_count
+      FROM b GROUP BY band)
+SELECT CAST(row_number() OVER (ORDER BY min_qty) AS INTEGER) AS qty_band,
+       avg_qty, min_qty, max_qty, avg_unit_price, line_count FROM g"""
+
+BRAND_VENDOR_PERFORMANCE_SQL = over_summary(_PERF)
+PROMOTION_CANDIDATES_SQL = over_summary(f"""
+WITH perf AS ({_PERF}),
+cut AS (SELECT quantile_cont(TotalSalesDollars, 0.25) AS sales_cutoff,
+               quantile_cont(ProfitMargin, 0.75) AS margin_cutoff FROM perf)
+SELECT perf.*, sales_cutoff, margin_cutoff FROM perf, cut
+WHERE TotalSalesDollars <= sales_cutoff AND ProfitMargin >= margin_cutoff""")
+BULK_PRICE_FIT_SQL = _FIT
+BULK_PRICE_CURVE_SQL = f"""
+WITH fit AS ({_FIT}),
+r AS (SELECT CAST(min(Quantity) AS DOUBLE) AS lo,
+             quantile_cont(CAST(Quantity AS DOUBLE), 0.99) AS hi FROM {_LINES} l)
+SELECT CAST(i AS INTEGER) AS point, lo + i * (hi - lo) / 199 AS quantity,
+       intercept + slope * ln(1 + (lo + i * (hi - lo) / 199)) AS fitted_price
+FROM fit, r, range(200) t(i) WHERE slope IS NOT NULL"""
+QUANTITY_BANDS_SQL = _BANDS
+OPTIMAL_QUANTITY_BAND_SQL = f"""
+WITH bands AS ({_BANDS}), n AS (SELECT count(*) AS lines FROM {_LINES} l)
+SELECT bands.* FROM bands, n WHERE line_count >= greatest(100, floor(0.01 * lines))
+ORDER BY avg_unit_price, avg_qty LIMIT 1"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vendorlens.functions.columns import sum_or_zero
 from vendorlens.operators.rollups import analysis_rows
+from vendorlens.operators.summary import over_summary
 
 
 def raw_table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -120,3 +121,64 @@ def brand_catalog_purchase_totals(purchases: DataFrame, purchase_prices: DataFra
         F.col("best.Price").alias("ActualPrice"),
         (F.col("qty") * F.col("price_rows")).cast("bigint").alias("TotalPurchaseQuantity"),
         (F.col("dollars") * F.col("price_rows")).cast("double").alias("TotalPurchaseDollars"))
+
+
+# DuckDB statements of the same results, used by the tests.  Jobs that need
+# one vendor take the largest seller of the dashboard view (``_FOCUS_NUMBER``).
+_PURCHASE_COLUMNS = ("InventoryId, Store, Brand, Description, Size, VendorNumber, VendorName, "
+                     "PONumber, PODate, ReceivingDate, PurchasePrice, Quantity, Dollars, "
+                     "Classification, ExtractedAt")
+_ORDER_ALL = ", ".join(f"{c.strip()} NULLS FIRST" for c in _PURCHASE_COLUMNS.split(","))
+_FOCUS_NUMBER = """(SELECT VendorNumber FROM (
+  SELECT VendorNumber, VendorName, sum(TotalSalesDollars) AS s FROM summary
+  WHERE ProfitMargin >= -100 GROUP BY VendorNumber, VendorName) r
+  ORDER BY s DESC, VendorNumber, VendorName LIMIT 1)"""
+_SNAPSHOT = """
+SELECT '{label}' AS dataset, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT VendorNumber) AS BIGINT) AS vendors,
+       CAST(count(DISTINCT Brand) AS BIGINT) AS brands,
+       CAST(coalesce(sum(TotalSalesDollars), 0) AS DOUBLE) AS total_sales_dollars,
+       CAST(coalesce(sum(TotalPurchaseDollars), 0) AS DOUBLE) AS total_purchase_dollars
+FROM {source} x"""
+
+RAW_TABLE_ROW_COUNTS_SQL = """
+SELECT 'purchases' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM purchases
+UNION ALL SELECT 'purchase_prices', count(*) FROM purchase_prices
+UNION ALL SELECT 'retail_sales', count(*) FROM retail_sales
+UNION ALL SELECT 'vendor_invoice', count(*) FROM vendor_invoice"""
+TABLE_PREVIEW_SQL = f"SELECT * FROM purchases ORDER BY {_ORDER_ALL} LIMIT 5"
+VENDOR_RAW_RECORDS_SQL = over_summary(f"""
+SELECT * FROM purchases WHERE VendorNumber = {_FOCUS_NUMBER}
+ORDER BY {_ORDER_ALL} LIMIT 500""")
+VENDOR_PURCHASE_BREAKDOWN_SQL = over_summary(f"""
+SELECT Brand, PurchasePrice, CAST(coalesce(sum(Quantity), 0) AS BIGINT) AS Quantity,
+       CAST(coalesce(sum(Dollars), 0) AS DOUBLE) AS Dollars
+FROM purchases WHERE VendorNumber = {_FOCUS_NUMBER} AND PurchasePrice IS NOT NULL
+GROUP BY Brand, PurchasePrice""")
+VENDOR_SALES_BREAKDOWN_SQL = over_summary(f"""
+SELECT Brand, CAST(coalesce(sum(SalesDollars), 0) AS DOUBLE) AS SalesDollars,
+       CAST(coalesce(sum(SalesPrice), 0) AS DOUBLE) AS SalesPrice,
+       CAST(coalesce(sum(SalesQuantity), 0) AS BIGINT) AS SalesQuantity
+FROM retail_sales WHERE VendorNo = {_FOCUS_NUMBER} GROUP BY Brand""")
+DISTINCT_FILTER_VALUES_SQL = over_summary("""
+SELECT DISTINCT 'VendorName' AS field, VendorName AS value FROM summary WHERE VendorName IS NOT NULL
+UNION
+SELECT DISTINCT 'Brand', CAST(Brand AS VARCHAR) FROM summary WHERE Brand IS NOT NULL""")
+SUMMARY_QUALITY_SNAPSHOT_SQL = over_summary(
+    _SNAPSHOT.format(label="summary_df", source="summary") + "\nUNION ALL\n"
+    + _SNAPSHOT.format(label="analysis_df", source=(
+        "(SELECT * FROM summary WHERE GrossProfit > 0 AND ProfitMargin > 0"
+        " AND TotalSalesQuantity > 0)")))
+BRAND_CATALOG_PURCHASE_TOTALS_SQL = """
+SELECT p.VendorNumber, p.VendorName, p.Brand,
+       first(p.PurchasePrice ORDER BY p.PurchasePrice NULLS FIRST, pp.Volume NULLS FIRST,
+             pp.Price NULLS FIRST) AS PurchasePrice,
+       first(pp.Volume ORDER BY p.PurchasePrice NULLS FIRST, pp.Volume NULLS FIRST,
+             pp.Price NULLS FIRST) AS Volume,
+       first(pp.Price ORDER BY p.PurchasePrice NULLS FIRST, pp.Volume NULLS FIRST,
+             pp.Price NULLS FIRST) AS ActualPrice,
+       CAST(sum(p.Quantity) AS BIGINT) AS TotalPurchaseQuantity,
+       CAST(sum(p.Dollars) AS DOUBLE) AS TotalPurchaseDollars
+FROM purchases p JOIN purchase_prices pp ON p.Brand = pp.Brand
+WHERE p.PurchasePrice > 0
+GROUP BY p.VendorNumber, p.VendorName, p.Brand"""

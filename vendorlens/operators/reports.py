@@ -10,7 +10,9 @@ from vendorlens.functions.columns import safe_ratio
 from vendorlens.operators.cohorts import LOW, TOP, vendor_cohorts
 from vendorlens.operators.inventory import locked_capital
 from vendorlens.operators.pricing import bulk_price_fit, optimal_quantity_band
+from vendorlens.operators import cohorts, inventory, pricing, spend
 from vendorlens.operators.spend import spend_concentration, spend_pareto
+from vendorlens.operators.summary import over_summary
 
 VENDOR = ["VendorNumber", "VendorName"]
 
@@ -86,3 +88,56 @@ def vendor_scorecard(summary: DataFrame) -> DataFrame:
         F.coalesce("locked_capital", F.lit(0.0)).alias("locked_capital"),
         F.coalesce("is_top", F.lit(False)).alias("is_top"),
         F.coalesce("is_low", F.lit(False)).alias("is_low"))
+
+
+
+# DuckDB statements of the same results, used by the tests.
+CONCENTRATION_REPORT_SQL = over_summary(f"""
+WITH c AS ({spend.SPEND_CONCENTRATION_QUERY})
+SELECT * FROM (
+  SELECT 1 AS position, 'Total Procurement' AS Metric,
+         format('{{:.2f}}', total_purchase_dollars / 1e6) || 'M' AS Value FROM c
+  UNION ALL SELECT 2, 'Dependency on Top 1 Vendor', format('{{:.2f}}', top1_pct) || '%' FROM c
+  UNION ALL SELECT 3, 'Dependency on Top 3 Vendors', format('{{:.2f}}', top3_pct) || '%' FROM c
+  UNION ALL SELECT 4, 'Dependency on Top 5 Vendors', format('{{:.2f}}', top5_pct) || '%' FROM c
+  UNION ALL SELECT 5, 'Dependency on Top 10 Vendors', format('{{:.2f}}', top10_pct) || '%' FROM c
+  UNION ALL SELECT 6, 'Vendors Needed to Reach ~80%',
+         CAST(vendors_for_80 AS VARCHAR) || ' vendors ('
+         || format('{{:.2f}}', vendors_for_80_pct) || '%)' FROM c) r""")
+
+BULK_BUYING_REPORT_SQL = f"""
+WITH f AS ({pricing.BULK_PRICE_FIT_SQL}), b AS ({pricing.OPTIMAL_QUANTITY_BAND_SQL}),
+one AS (SELECT f.*, b.min_qty, b.max_qty, b.avg_unit_price, b.line_count AS band_lines
+        FROM f LEFT JOIN b ON true)
+SELECT * FROM (
+  SELECT 1 AS position, 'Rows analyzed' AS Metric, format('{{:,}}', line_count) AS Value FROM one
+  UNION ALL SELECT 2, 'Correlation (Quantity vs Unit Price)', format('{{:.3f}}', correlation)
+  FROM one
+  UNION ALL SELECT 3, 'Estimated unit price change per quantity doubling',
+         format('{{:.3f}}', price_drop_per_doubling) FROM one
+  UNION ALL SELECT 4, 'Optimal quantity band for cost savings',
+         CAST(min_qty AS VARCHAR) || ' to ' || CAST(max_qty AS VARCHAR) FROM one
+  UNION ALL SELECT 5, 'Average unit price in optimal band', format('{{:.2f}}', avg_unit_price)
+  FROM one
+  UNION ALL SELECT 6, 'Band sample size', format('{{:,}}', band_lines) FROM one) r"""
+
+VENDOR_SCORECARD_SQL = over_summary(f"""
+WITH base AS (SELECT VendorNumber, VendorName, sum(TotalSalesDollars) AS sales,
+                     sum(TotalPurchaseDollars) AS spend, sum(GrossProfit) AS gross_profit,
+                     sum(TotalSalesQuantity) AS sq, sum(TotalPurchaseQuantity) AS pq
+              FROM summary GROUP BY VendorNumber, VendorName),
+pareto AS ({spend.SPEND_PARETO_QUERY}),
+cap AS ({inventory.LOCKED_CAPITAL_QUERY}),
+coh AS ({cohorts.VENDOR_COHORTS_QUERY})
+SELECT b.VendorNumber, b.VendorName, b.sales, b.spend, b.gross_profit,
+       CASE WHEN b.sales <> 0 THEN b.gross_profit / b.sales * 100 ELSE 0 END AS margin_pct,
+       CASE WHEN b.pq <> 0 THEN b.sq / b.pq END AS turnover,
+       p.rank AS spend_rank, p.purchase_share_pct AS spend_share_pct,
+       coalesce(c.locked_capital, 0) AS locked_capital,
+       EXISTS (SELECT 1 FROM coh WHERE coh.cohort = 'Top-performing vendors'
+               AND coh.VendorNumber = b.VendorNumber AND coh.VendorName = b.VendorName) AS is_top,
+       EXISTS (SELECT 1 FROM coh WHERE coh.cohort = 'Low-performing vendors'
+               AND coh.VendorNumber = b.VendorNumber AND coh.VendorName = b.VendorName) AS is_low
+FROM base b
+LEFT JOIN pareto p ON p.VendorNumber = b.VendorNumber AND p.VendorName = b.VendorName
+LEFT JOIN cap c ON c.VendorNumber = b.VendorNumber AND c.VendorName = b.VendorName""")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vendorlens.functions import formatting as fmt
 from vendorlens.functions.columns import safe_ratio, sum_or_zero
 from vendorlens.functions.ordering import top_k, with_rank_and_running
+from vendorlens.operators.summary import over_summary
 
 
 def analysis_rows(summary: DataFrame) -> DataFrame:
@@ -171,3 +172,97 @@ def vendor_profit_ranking(summary: DataFrame) -> DataFrame:
                  F.avg("ProfitMargin").cast("double").alias("avg_profit_margin"))
             .orderBy(F.col("gross_profit").desc(), F.col("VendorName").asc()))
 
+
+
+# DuckDB statements of the same results over the raw-table views, used by the
+# tests.  ``over_summary`` supplies the curated table as ``summary``; the
+# dashboard's default view hides rows below -100% margin.
+_VIEW = "(SELECT * FROM summary WHERE ProfitMargin >= -100)"
+
+_VENDOR_ROLLUP = f"""
+SELECT VendorNumber, VendorName,
+       sum(TotalSalesDollars) AS TotalSalesDollars,
+       sum(TotalPurchaseDollars) AS TotalPurchaseDollars,
+       CAST(sum(TotalSalesQuantity) AS BIGINT) AS TotalSalesQuantity,
+       CAST(sum(TotalPurchaseQuantity) AS BIGINT) AS TotalPurchaseQuantity,
+       max(FreightCost) AS FreightCost,
+       sum(GrossProfit) AS GrossProfit,
+       greatest(abs(sum(GrossProfit)), 1.0) AS GrossProfitMagnitude,
+       CASE WHEN sum(TotalSalesDollars) <> 0
+            THEN sum(GrossProfit) / sum(TotalSalesDollars) * 100 ELSE 0 END AS ProfitMargin,
+       CASE WHEN sum(TotalPurchaseQuantity) <> 0
+            THEN sum(TotalSalesQuantity) / sum(TotalPurchaseQuantity) ELSE 0 END AS StockTurnover
+FROM {_VIEW} v GROUP BY VendorNumber, VendorName"""
+
+_BRAND_ROLLUP = f"""
+SELECT Brand, sum(TotalSalesDollars) AS TotalSalesDollars,
+       sum(TotalPurchaseDollars) AS TotalPurchaseDollars, sum(GrossProfit) AS GrossProfit,
+       avg(ProfitMargin) AS AvgMargin
+FROM {_VIEW} v GROUP BY Brand"""
+
+_FOCUS = f"""(SELECT VendorNumber, VendorName FROM ({_VENDOR_ROLLUP}) r
+ ORDER BY TotalSalesDollars DESC, VendorNumber, VendorName LIMIT 1)"""
+
+_DETAIL = f"""
+SELECT CAST(row_number() OVER (ORDER BY TotalSalesDollars DESC, Brand, VendorNumber,
+                               TotalPurchaseDollars, GrossProfit) AS INTEGER) AS position,
+       Brand, TotalPurchaseDollars, TotalSalesDollars, GrossProfit, ProfitMargin, StockTurnover
+FROM {_VIEW} v WHERE VendorName = (SELECT VendorName FROM {_FOCUS} f)"""
+
+ANALYSIS_ROWS_SQL = over_summary(
+    "SELECT * FROM summary WHERE GrossProfit > 0 AND ProfitMargin > 0 AND TotalSalesQuantity > 0")
+FILTER_SUMMARY_SQL = over_summary(f"SELECT * FROM {_VIEW} v")
+KPI_TOTALS_SQL = over_summary(f"""
+SELECT coalesce(sum(TotalSalesDollars), 0) AS sales_total,
+       coalesce(sum(GrossProfit), 0) AS gross_profit_total,
+       coalesce(sum(TotalPurchaseDollars), 0) AS purchase_total,
+       avg(ProfitMargin) AS avg_margin
+FROM {_VIEW} v""")
+VENDOR_ROLLUP_SQL = over_summary(_VENDOR_ROLLUP)
+BRAND_ROLLUP_SQL = over_summary(_BRAND_ROLLUP)
+VENDOR_LEADERS_SQL = over_summary(f"""
+SELECT CAST(row_number() OVER (ORDER BY TotalSalesDollars DESC, VendorNumber, VendorName)
+            AS INTEGER) AS rank, VendorNumber, VendorName, TotalSalesDollars, ProfitMargin
+FROM ({_VENDOR_ROLLUP}) r
+ORDER BY rank LIMIT 12""")
+BRAND_MIX_SQL = over_summary(f"""
+WITH top AS (SELECT * FROM ({_BRAND_ROLLUP}) b ORDER BY TotalSalesDollars DESC, Brand LIMIT 15)
+SELECT false AS is_root, Brand, TotalSalesDollars, GrossProfit FROM top
+UNION ALL
+SELECT true, NULL, sum(TotalSalesDollars), sum(GrossProfit) FROM top""")
+TOP_PROFIT_BRANDS_SQL = over_summary(f"""
+SELECT CAST(row_number() OVER (ORDER BY GrossProfit DESC, TotalSalesDollars DESC, Brand)
+            AS INTEGER) AS rank, Brand, GrossProfit, AvgMargin, TotalSalesDollars
+FROM ({_BRAND_ROLLUP}) b ORDER BY rank LIMIT 10""")
+VENDOR_KPIS_SQL = over_summary(f"""
+SELECT VendorNumber, VendorName, TotalSalesDollars, GrossProfit, ProfitMargin, StockTurnover
+FROM ({_VENDOR_ROLLUP}) r WHERE VendorName = (SELECT VendorName FROM {_FOCUS} f)
+ORDER BY TotalSalesDollars DESC, VendorNumber LIMIT 1""")
+VENDOR_BRAND_DETAIL_SQL = over_summary(_DETAIL)
+VENDOR_BRAND_METRICS_SQL = over_summary(f"""
+SELECT position, Brand, 'TotalSalesDollars' AS metric, TotalSalesDollars AS value
+FROM ({_DETAIL}) d WHERE position <= 15
+UNION ALL
+SELECT position, Brand, 'GrossProfit', GrossProfit FROM ({_DETAIL}) d WHERE position <= 15""")
+VENDOR_PROFIT_RANKING_SQL = over_summary("""
+SELECT VendorName, sum(TotalSalesDollars) AS sales, sum(GrossProfit) AS gross_profit,
+       avg(ProfitMargin) AS avg_profit_margin
+FROM summary GROUP BY VendorName""")
+AUDIT_TABLE_SQL = over_summary(f"""
+SELECT CAST(row_number() OVER (ORDER BY TotalSalesDollars DESC, VendorNumber, Brand, VendorName)
+            AS INTEGER) AS position,
+       VendorNumber, VendorName, Brand,
+       '$' || format('{{:,.2f}}', PurchasePrice) AS PurchasePrice,
+       '$' || format('{{:,.2f}}', ActualPrice) AS ActualPrice,
+       TotalPurchaseQuantity,
+       '$' || format('{{:,.0f}}', TotalPurchaseDollars) AS TotalPurchaseDollars,
+       TotalSalesQuantity,
+       '$' || format('{{:,.0f}}', TotalSalesDollars) AS TotalSalesDollars,
+       '$' || format('{{:,.0f}}', TotalSalesPrice) AS TotalSalesPrice,
+       '$' || format('{{:,.0f}}', TotalExciseTax) AS TotalExciseTax,
+       '$' || format('{{:,.0f}}', FreightCost) AS FreightCost,
+       '$' || format('{{:,.0f}}', GrossProfit) AS GrossProfit,
+       format('{{:.1f}}', ProfitMargin) || '%' AS ProfitMargin,
+       format('{{:.2f}}', StockTurnover) || 'x' AS StockTurnover,
+       format('{{:.2f}}', SalesToPurchaseRatio) || 'x' AS SalesToPurchaseRatio
+FROM {_VIEW} v""")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vendorlens.functions.ordering import top_k, with_rank_and_running
 from vendorlens.operators.rollups import analysis_rows
+from vendorlens.operators.summary import over_summary
 
 
 def top_vendor_sales(summary: DataFrame, k: int = 10) -> DataFrame:
@@ -74,3 +75,47 @@ def spend_concentration(summary: DataFrame, tops=(1, 3, 5, 10), threshold: float
     return first.crossJoin(share).select(
         "total_purchase_dollars", *[f"top{k}_pct" for k in tops], "vendors_for_80",
         "vendors_for_80_pct")
+
+
+# DuckDB statements of the same results, used by the tests.
+_ANALYSIS = ("(SELECT * FROM summary WHERE GrossProfit > 0 AND ProfitMargin > 0"
+             " AND TotalSalesQuantity > 0)")
+_SPEND = """
+SELECT VendorNumber, VendorName, sum(TotalPurchaseDollars) AS total_purchase_dollars
+FROM summary GROUP BY VendorNumber, VendorName HAVING sum(TotalPurchaseDollars) > 0"""
+SPEND_PARETO_QUERY = f"""
+SELECT CAST(row_number() OVER w AS INTEGER) AS rank, VendorNumber, VendorName,
+       total_purchase_dollars,
+       total_purchase_dollars / sum(total_purchase_dollars) OVER () * 100 AS purchase_share_pct,
+       sum(total_purchase_dollars) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         / sum(total_purchase_dollars) OVER () * 100 AS cumulative_pct
+FROM ({_SPEND}) s
+WINDOW w AS (ORDER BY total_purchase_dollars DESC, VendorNumber, VendorName)"""
+
+TOP_VENDOR_SALES_SQL = over_summary(f"""
+SELECT CAST(row_number() OVER (ORDER BY TotalSalesDollars DESC, VendorName) AS INTEGER) AS rank,
+       VendorName, TotalSalesDollars
+FROM (SELECT VendorName, sum(TotalSalesDollars) AS TotalSalesDollars FROM {_ANALYSIS} a
+      GROUP BY VendorName) g
+ORDER BY rank LIMIT 10""")
+TOP_BRAND_SALES_SQL = over_summary(f"""
+SELECT CAST(row_number() OVER (ORDER BY TotalSalesDollars DESC, Brand) AS INTEGER) AS rank,
+       Brand, TotalSalesDollars
+FROM (SELECT Brand, sum(TotalSalesDollars) AS TotalSalesDollars FROM {_ANALYSIS} a
+      GROUP BY Brand) g
+ORDER BY rank LIMIT 10""")
+VENDOR_SPEND_SQL = over_summary(_SPEND)
+SPEND_PARETO_SQL = over_summary(SPEND_PARETO_QUERY)
+SPEND_CONCENTRATION_QUERY = f"""
+WITH p AS ({SPEND_PARETO_QUERY}),
+k AS (SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE cumulative_pct <= 80) + 1 END
+             AS vendors_for_80 FROM p)
+SELECT coalesce(sum(total_purchase_dollars), 0) AS total_purchase_dollars,
+       sum(purchase_share_pct) FILTER (WHERE rank <= 1) AS top1_pct,
+       sum(purchase_share_pct) FILTER (WHERE rank <= 3) AS top3_pct,
+       sum(purchase_share_pct) FILTER (WHERE rank <= 5) AS top5_pct,
+       sum(purchase_share_pct) FILTER (WHERE rank <= 10) AS top10_pct,
+       CAST(max(k.vendors_for_80) AS BIGINT) AS vendors_for_80,
+       sum(purchase_share_pct) FILTER (WHERE rank <= k.vendors_for_80) AS vendors_for_80_pct
+FROM k LEFT JOIN p ON true"""
+SPEND_CONCENTRATION_SQL = over_summary(SPEND_CONCENTRATION_QUERY)

@@ -135,7 +135,7 @@ def vendor_sales_summary(purchases: DataFrame, purchase_prices: DataFrame,
 VENDOR_SALES_SUMMARY_SQL = r"""
 WITH purchase AS (
   SELECT p.VendorNumber, p.VendorName, p.Brand,
-         avg(CAST(p.PurchasePrice AS DOUBLE)) AS PurchasePrice,
+         CAST(sum(p.PurchasePrice) AS DOUBLE) / count(p.PurchasePrice) AS PurchasePrice,
          avg(CAST(pp.Price AS DOUBLE)) AS ActualPrice,
          sum(p.Quantity) AS TotalPurchaseQuantity,
          sum(p.Dollars) AS TotalPurchaseDollars
@@ -157,9 +157,9 @@ WITH purchase AS (
          coalesce(pu.PurchasePrice, 0) AS PurchasePrice,
          coalesce(pu.ActualPrice, 0) AS ActualPrice,
          CAST(coalesce(pu.TotalPurchaseQuantity, 0) AS BIGINT) AS TotalPurchaseQuantity,
-         CAST(coalesce(pu.TotalPurchaseDollars, 0) AS DOUBLE) AS TotalPurchaseDollars,
+         coalesce(pu.TotalPurchaseDollars, 0) AS purchase_dollars,
          CAST(coalesce(s.TotalSalesQuantity, 0) AS BIGINT) AS TotalSalesQuantity,
-         CAST(coalesce(s.TotalSalesDollars, 0) AS DOUBLE) AS TotalSalesDollars,
+         coalesce(s.TotalSalesDollars, 0) AS sales_dollars,
          CAST(coalesce(s.TotalSalesPrice, 0) AS DOUBLE) AS TotalSalesPrice,
          CAST(coalesce(s.TotalExciseTax, 0) AS DOUBLE) AS TotalExciseTax,
          CAST(coalesce(f.FreightCost, 0) AS DOUBLE) AS FreightCost
@@ -168,16 +168,18 @@ WITH purchase AS (
   LEFT JOIN freight f ON pu.VendorNumber = f.VendorNumber
 )
 SELECT VendorNumber, VendorName, Brand, PurchasePrice, ActualPrice,
-       TotalPurchaseQuantity, TotalPurchaseDollars, TotalSalesQuantity, TotalSalesDollars,
+       TotalPurchaseQuantity, CAST(purchase_dollars AS DOUBLE) AS TotalPurchaseDollars,
+       TotalSalesQuantity, CAST(sales_dollars AS DOUBLE) AS TotalSalesDollars,
        TotalSalesPrice, TotalExciseTax, FreightCost,
-       TotalSalesDollars - TotalPurchaseDollars AS GrossProfit,
-       CASE WHEN TotalSalesDollars <> 0
-            THEN (TotalSalesDollars - TotalPurchaseDollars) / TotalSalesDollars * 100 ELSE 0 END
-         AS ProfitMargin,
+       CAST(sales_dollars - purchase_dollars AS DOUBLE) AS GrossProfit,
+       CASE WHEN sales_dollars <> 0
+            THEN CAST(sales_dollars - purchase_dollars AS DOUBLE) / CAST(sales_dollars AS DOUBLE)
+                 * 100 ELSE 0 END AS ProfitMargin,
        CASE WHEN TotalPurchaseQuantity <> 0
             THEN TotalSalesQuantity / TotalPurchaseQuantity ELSE 0 END AS StockTurnover,
-       CASE WHEN TotalPurchaseDollars <> 0
-            THEN TotalSalesDollars / TotalPurchaseDollars ELSE 0 END AS SalesToPurchaseRatio
+       CASE WHEN purchase_dollars <> 0
+            THEN CAST(sales_dollars AS DOUBLE) / CAST(purchase_dollars AS DOUBLE) ELSE 0 END
+         AS SalesToPurchaseRatio
 FROM filled
 """
 
@@ -185,5 +187,8 @@ VENDOR_SALES_SUMMARY_SQL = VENDOR_SALES_SUMMARY_SQL.replace("__WS__", OUTER_WHIT
 
 
 def over_summary(select_sql: str) -> str:
-    """Wrap a DuckDB SELECT that reads a view ``summary`` with the summary definition."""
-    return f"WITH summary AS ({VENDOR_SALES_SUMMARY_SQL})\n{select_sql}"
+    """Wrap a DuckDB statement that reads ``summary`` with the summary definition."""
+    body = select_sql.lstrip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH summary AS ({VENDOR_SALES_SUMMARY_SQL}),\n{body[5:]}"
+    return f"WITH summary AS ({VENDOR_SALES_SUMMARY_SQL})\n{body}"

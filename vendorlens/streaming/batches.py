@@ -138,3 +138,7 @@ def append_extract_batches(purchases: DataFrame, table: str, state_folder: str,
     """Append each UTC day of extracts to ``table`` exactly once; resumable after a stop."""
     appender = BatchAppender(purchases.sparkSession, table, state_folder, root)
     return appender.append_partitioned(purchases.withColumn("__batch", utc_day(ts_col)), "__batch")
+
+
+# DuckDB statement of the table after all batches, used by the tests.
+APPENDED_PURCHASES_SQL = "SELECT * FROM purchases"
