@@ -31,7 +31,12 @@ def quote_name(table: str) -> str:
 
 
 def replace_table(df: DataFrame, table: str, root: str | None = None) -> str:
-    """Write ``df`` as a new version of ``table`` and swap the catalog entry to it."""
+    """Write ``df`` as a new version of ``table`` and swap the catalog entry to it.
+
+    With an unchanged schema the swap is one location change.  When the
+    columns differ, the catalog entry of the (external) table is dropped and
+    re-created over the new version, which leaves a moment without the table.
+    """
     spark = df.sparkSession
     location = f"{table_folder(spark, table, root)}/v-{unique_suffix()}"
     df.write.mode("errorifexists").parquet(location)
@@ -39,10 +44,17 @@ def replace_table(df: DataFrame, table: str, root: str | None = None) -> str:
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
     if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        current = spark.table(table)
+        if [(f.name, f.dataType) for f in current.schema.fields] == [
+                (f.name, f.dataType) for f in spark.read.parquet(location).schema.fields]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(table)
+            return location
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a managed table with other columns; not replacing it")
+        # Dropping an external table removes only its catalog entry, never data.
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
     return location
 
 

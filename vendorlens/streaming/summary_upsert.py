@@ -18,7 +18,8 @@ restart cannot count a row twice.  Each batch then
    from the totals; all other rows are kept as they are.
 
 Both steps write a new table version and swap it in, so readers always see
-a complete table.  The static price list is reduced once per batch to one
+a complete table; a reader in another session sees the new version once it
+refreshes the table (Spark caches a table's file listing per session).  The static price list is reduced once per batch to one
 row per (vendor, brand).
 """
 
@@ -74,10 +75,20 @@ def running_totals(events: DataFrame) -> DataFrame:
         *[F.sum(m).alias(m) for m in MEASURES], F.sum("price_n").alias("price_n"))
 
 
+def _without_keys(rows: DataFrame, keys_of: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``rows`` whose key (nulls compared as equal) is not in ``keys_of``."""
+    other = keys_of.select(*[F.col(k).alias(f"__k_{k}") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        c = rows[k].eqNullSafe(other[f"__k_{k}"])
+        cond = c if cond is None else cond & c
+    return rows.join(other, cond, "left_anti")
+
+
 def _upsert(changed: DataFrame, table: str, keys: list[str]) -> DataFrame:
     spark = changed.sparkSession
     if spark.catalog.tableExists(table):
-        kept = spark.table(table).join(changed.select(*keys), keys, "left_anti")
+        kept = _without_keys(spark.table(table), changed, keys)
         merged = kept.unionByName(changed)
     else:
         merged = changed
@@ -126,10 +137,11 @@ def merge_batch(changed: DataFrame, price_totals: DataFrame, tables: UpsertTable
         spark = changed.sparkSession
         if spark.catalog.tableExists(tables.summary):
             # Stored names are trimmed, so rows are replaced per (vendor, brand) pair.
-            kept = spark.table(tables.summary).join(
+            kept = _without_keys(
+                spark.table(tables.summary),
                 affected_keys.select(F.coalesce("VendorNumber", F.lit(0)).alias("VendorNumber"),
                                      F.coalesce("Brand", F.lit(0)).alias("Brand")),
-                ["VendorNumber", "Brand"], "left_anti")
+                ["VendorNumber", "Brand"])
             merged = kept.select(*SUMMARY.fieldNames()).unionByName(recomputed)
         else:
             merged = recomputed
@@ -173,4 +185,9 @@ def run_summary_upsert(spark: SparkSession, sources: dict[str, str], purchase_pr
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+    # The stream merges from its own (cloned) session; drop this session's
+    # cached view of the tables so it reads the versions the stream swapped in.
+    for table in tables:
+        if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
     return spark.table(tables.summary)
