@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,9 +52,17 @@ def default_bucket_count(df: DataFrame) -> int:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's reliable checkpoint folder."""
+    """Materialise ``df`` in the session's reliable checkpoint folder.
+
+    The rows are cached while the checkpoint is written, so the plan runs
+    once rather than once for the count and again for the files.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist(blocking=False)
 
 
 def value_bounds(df: DataFrame, column: str, buckets: int) -> list:
@@ -162,6 +171,25 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     return result.select(*groups, *outputs)
 
 
+def exact_quantiles_of(df: DataFrame, specs: Mapping[str, tuple[str, float]]) -> DataFrame:
+    """One row of exact quantiles of several columns, in one pass.
+
+    ``specs`` maps an output name to (column, probability).  The columns
+    are stacked into one (column tag, value) table so that a single
+    histogram and ranking serve all of them.
+    """
+    columns = sorted({c for c, _ in specs.values()})
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("__col"), F.col(c).cast("double").alias("__val"))
+        for c in columns])).alias("__s")).select("__s.*")
+    probs = {f"__p{i}": p for i, (_, p) in enumerate(specs.values())}
+    per_col = exact_quantiles(stacked, "__val", probs, group_by=["__col"])
+    picks = []
+    for i, (name, (c, _)) in enumerate(specs.items()):
+        picks.append(F.max(F.when(F.col("__col") == c, F.col(f"__p{i}"))).alias(name))
+    return per_col.agg(*picks)
+
+
 def approx_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
                      accuracy: int = 10000) -> DataFrame:
     """One row of sketch-based quantiles; rank error at most 1 / accuracy of the rows."""

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorlens.functions.ordering import top_k
+from vendorlens.functions.ordering import checkpointed, top_k
 from vendorlens.operators import (audits, cohorts, identity, inventory, pricing, profile,
                                   reports, rollups, spend)
 from vendorlens.operators.summary import over_summary, vendor_sales_summary
@@ -29,25 +29,40 @@ from vendorlens.sources.tables import RAW_TABLE_NAMES, raw_tables_from_folder, r
 from vendorlens.streaming import batches, purchase_ingest, summary_upsert
 
 
-def summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The curated summary computed from the raw tables in ``folder`` (not stored)."""
+def summary_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated summary over the raw tables in ``folder``, as a lazy plan."""
     raw = raw_tables_from_folder(spark, folder)
     return vendor_sales_summary(raw.purchases, raw.purchase_prices, raw.sales, raw.vendor_invoice)
 
 
+def summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated summary, materialised once in the checkpoint folder.
+
+    Analyses read the curated table several times (rankings, cutoffs,
+    joins back to rows); materialising it means the raw extracts are
+    scanned and aggregated once per job, as with a stored curated table.
+    """
+    return checkpointed(summary_plan(spark, folder))
+
+
 def view(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's default view: the summary without rows below -100% margin."""
     return rollups.filter_summary(summary(spark, folder))
 
 
-def focus_vendor(spark: SparkSession, folder: str) -> tuple[int, str] | None:
-    """(VendorNumber, VendorName) of the vendor with the largest sales in the default view."""
-    best = top_k(rollups.vendor_rollup(view(spark, folder)), 1,
+def focus_vendor_of(view_df: DataFrame) -> tuple[int, str] | None:
+    """(VendorNumber, VendorName) of the vendor with the largest sales in ``view_df``."""
+    best = top_k(rollups.vendor_rollup(view_df), 1,
                  [("TotalSalesDollars", False), ("VendorNumber", True), ("VendorName", True)])
     row = best.select("VendorNumber", "VendorName").first()
     return (row[0], row[1]) if row else None
 
 
+def focus_vendor(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+    """The vendor with the largest sales in the default view of ``folder``'s tables."""
+    return focus_vendor_of(view(spark, folder))
+
+
 def _purchases(spark, folder):
     return read_parquet_table(spark, folder, "purchases")
 
@@ -188,18 +203,21 @@ def top_profit_brands(spark, folder):
 
 
 def vendor_kpis(spark, folder):
-    vendor = focus_vendor(spark, folder)
-    return rollups.vendor_kpis(view(spark, folder), vendor[1] if vendor else "")
+    v = view(spark, folder)
+    vendor = focus_vendor_of(v)
+    return rollups.vendor_kpis(v, vendor[1] if vendor else "")
 
 
 def vendor_brand_detail(spark, folder):
-    vendor = focus_vendor(spark, folder)
-    return rollups.vendor_brand_detail(view(spark, folder), vendor[1] if vendor else "")
+    v = view(spark, folder)
+    vendor = focus_vendor_of(v)
+    return rollups.vendor_brand_detail(v, vendor[1] if vendor else "")
 
 
 def vendor_brand_metrics(spark, folder):
-    vendor = focus_vendor(spark, folder)
-    return rollups.vendor_brand_metrics(view(spark, folder), vendor[1] if vendor else "")
+    v = view(spark, folder)
+    vendor = focus_vendor_of(v)
+    return rollups.vendor_brand_metrics(v, vendor[1] if vendor else "")
 
 
 def audit_table(spark, folder):
@@ -211,9 +229,9 @@ def vendor_profit_ranking(spark, folder):
 
 
 def vendor_dashboard_session(spark, folder):
-    vendor = focus_vendor(spark, folder)
-    return dashboard.vendor_dashboard_session(summary(spark, folder),
-                                              focus_vendor=vendor[1] if vendor else None)
+    s = summary(spark, folder)
+    vendor = focus_vendor_of(rollups.filter_summary(s))
+    return dashboard.vendor_dashboard_session(s, focus_vendor=vendor[1] if vendor else None)
 
 
 # The twelve questions.

@@ -33,9 +33,13 @@ def vendor_cohorts(summary: DataFrame, low_q: float = 0.25, top_q: float = 0.75)
                                        "low_cutoff")
 
 
-def cohort_margins(summary: DataFrame) -> DataFrame:
-    """Every non-null row margin of each cohort's vendor numbers, labelled by cohort."""
-    members = vendor_cohorts(summary).select(F.col("cohort").alias("group"), "VendorNumber").distinct()
+def cohort_margins(summary: DataFrame, cohorts: DataFrame | None = None) -> DataFrame:
+    """Every non-null row margin of each cohort's vendor numbers, labelled by cohort.
+
+    ``cohorts`` is the output of ``vendor_cohorts`` when already computed.
+    """
+    cohorts = vendor_cohorts(summary) if cohorts is None else cohorts
+    members = cohorts.select(F.col("cohort").alias("group"), "VendorNumber").distinct()
     margins = summary.where(F.col("ProfitMargin").isNotNull()).select("VendorNumber", "ProfitMargin")
     return margins.join(members, "VendorNumber").select("VendorNumber", "ProfitMargin", "group")
 
@@ -77,7 +81,7 @@ def margin_confidence(summary: DataFrame, confidence: float = 0.95) -> DataFrame
     """Mean row margin per cohort with a Student-t interval; both bounds equal the mean for n < 2."""
     cohorts = vendor_cohorts(summary)
     vendors = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("vendors"))
-    margins = cohort_margins(summary).groupBy(F.col("group").alias("cohort")).agg(
+    margins = cohort_margins(summary, cohorts).groupBy(F.col("group").alias("cohort")).agg(
         F.count(F.lit(1)).alias("observations"), F.avg("ProfitMargin").alias("mean_margin"),
         F.stddev_samp("ProfitMargin").alias("sd"))
     joined = vendors.join(margins, "cohort", "left")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendorlens.functions.ordering import approx_quantiles, exact_quantiles
+from vendorlens.functions.ordering import approx_quantiles, exact_quantiles, exact_quantiles_of
 from vendorlens.operators.rollups import analysis_rows
 from vendorlens.operators.summary import over_summary
 
@@ -44,10 +44,10 @@ def promotion_candidates(summary: DataFrame, sales_q: float = 0.25, margin_q: fl
     if approximate:
         sales_cut = approx_quantiles(perf, "TotalSalesDollars", {"sales_cutoff": sales_q}, accuracy)
         margin_cut = approx_quantiles(perf, "ProfitMargin", {"margin_cutoff": margin_q}, accuracy)
+        cutoffs = sales_cut.crossJoin(margin_cut)
     else:
-        sales_cut = exact_quantiles(perf, "TotalSalesDollars", {"sales_cutoff": sales_q})
-        margin_cut = exact_quantiles(perf, "ProfitMargin", {"margin_cutoff": margin_q})
-    cutoffs = sales_cut.crossJoin(margin_cut)
+        cutoffs = exact_quantiles_of(perf, {"sales_cutoff": ("TotalSalesDollars", sales_q),
+                                            "margin_cutoff": ("ProfitMargin", margin_q)})
     return (perf.crossJoin(F.broadcast(cutoffs))
             .where((F.col("TotalSalesDollars") <= F.col("sales_cutoff"))
                    & (F.col("ProfitMargin") >= F.col("margin_cutoff"))))
