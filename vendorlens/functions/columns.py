@@ -51,3 +51,15 @@ def sum_or_zero(c: str | Column) -> Column:
 
 def as_double(c: str | Column) -> Column:
     return col_of(c).cast("double")
+
+
+# Money totals over the curated table are summed as decimals: the sum is then
+# exact and independent of the order in which partial sums meet, so equal
+# amounts stay equal (two spellings of a vendor with the same sales tie) and
+# a total never lands a hair off a cutoff it should meet.
+EXACT_MONEY = "decimal(38,6)"
+
+
+def exact_sum(c: str | Column) -> Column:
+    """SUM of a money column, exact, as double."""
+    return F.sum(col_of(c).cast(EXACT_MONEY)).cast("double")

@@ -7,7 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendorlens.functions.ordering import exact_quantiles
+from vendorlens.functions.columns import exact_sum
+
+from vendorlens.functions.ordering import checkpointed, exact_quantiles
 from vendorlens.functions.stats import t_quantile_col
 from vendorlens.operators.summary import over_summary
 
@@ -22,9 +24,11 @@ def vendor_cohorts(summary: DataFrame, low_q: float = 0.25, top_q: float = 0.75)
     The two cohorts are separate filters, so a vendor meeting both cutoffs
     (when the quartiles coincide) appears in both.
     """
-    sales = (summary.groupBy(*VENDOR)
-             .agg(F.sum("TotalSalesDollars").cast("double").alias("total_sales"))
-             .where(F.col("total_sales") > 0))
+    # Materialised once: the cutoffs and the comparisons must see the same
+    # floating-point totals, or a vendor sitting on a cutoff could flip.
+    sales = checkpointed(summary.groupBy(*VENDOR)
+                         .agg(exact_sum("TotalSalesDollars").alias("total_sales"))
+                         .where(F.col("total_sales") > 0))
     cuts = exact_quantiles(sales, "total_sales", {"top_cutoff": top_q, "low_cutoff": low_q})
     scored = sales.crossJoin(F.broadcast(cuts))
     top = scored.where(F.col("total_sales") >= F.col("top_cutoff")).withColumn("cohort", F.lit(TOP))
@@ -98,8 +102,8 @@ def margin_confidence(summary: DataFrame, confidence: float = 0.95) -> DataFrame
 
 # DuckDB statements of the same results, used by the tests.
 VENDOR_COHORTS_QUERY = """
-WITH s AS (SELECT VendorNumber, VendorName, sum(TotalSalesDollars) AS total_sales
-           FROM summary GROUP BY VendorNumber, VendorName HAVING sum(TotalSalesDollars) > 0),
+WITH s AS (SELECT VendorNumber, VendorName, CAST(sum(CAST(TotalSalesDollars AS DECIMAL(38,6))) AS DOUBLE) AS total_sales
+           FROM summary GROUP BY VendorNumber, VendorName HAVING CAST(sum(CAST(TotalSalesDollars AS DECIMAL(38,6))) AS DOUBLE) > 0),
 c AS (SELECT quantile_cont(total_sales, 0.75) AS top_cutoff,
              quantile_cont(total_sales, 0.25) AS low_cutoff FROM s)
 SELECT 'Top-performing vendors' AS cohort, s.*, top_cutoff, low_cutoff FROM s, c

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendorlens.functions.columns import safe_ratio
+from vendorlens.functions.columns import exact_sum, safe_ratio
 from vendorlens.functions.ordering import exact_quantiles, with_rank_and_running
 from vendorlens.operators.summary import over_summary
 
@@ -51,7 +51,7 @@ def locked_capital(summary: DataFrame) -> DataFrame:
     per_brand = summary.groupBy(*VENDOR, "Brand").agg(
         F.sum("TotalPurchaseQuantity").alias("pq"),
         F.sum("TotalSalesQuantity").alias("sq"),
-        F.sum("TotalPurchaseDollars").alias("pd"))
+        exact_sum("TotalPurchaseDollars").alias("pd"))
     per_vendor = per_brand.groupBy(*VENDOR).agg(
         F.sum(F.greatest(F.col("pq") - F.col("sq"), F.lit(0))).cast("bigint").alias("unsold_qty"),
         F.sum(F.when(F.col("pq") > 0, F.col("pd"))).alias("cost_dollars"),
@@ -107,7 +107,7 @@ SELECT VendorNumber, VendorName, total_purchase_qty, total_sales_qty, inventory_
 FROM kept, r WHERE inventory_turnover <= turnover_cutoff"""
 LOCKED_CAPITAL_QUERY = """
 WITH b AS (SELECT VendorNumber, VendorName, Brand, sum(TotalPurchaseQuantity) AS pq,
-                  sum(TotalSalesQuantity) AS sq, sum(TotalPurchaseDollars) AS pd
+                  sum(TotalSalesQuantity) AS sq, CAST(sum(CAST(TotalPurchaseDollars AS DECIMAL(38,6))) AS DOUBLE) AS pd
            FROM summary GROUP BY VendorNumber, VendorName, Brand),
 v AS (SELECT VendorNumber, VendorName, CAST(sum(greatest(pq - sq, 0)) AS BIGINT) AS unsold_qty,
              coalesce(sum(pd) FILTER (WHERE pq > 0) / sum(pq) FILTER (WHERE pq > 0), 0)

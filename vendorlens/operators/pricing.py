@@ -14,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendorlens.functions.ordering import approx_quantiles, exact_quantiles, exact_quantiles_of
+from vendorlens.functions.columns import exact_sum
+
+from vendorlens.functions.ordering import (approx_quantiles, checkpointed, exact_quantiles,
+                                          exact_quantiles_of)
 from vendorlens.operators.rollups import analysis_rows
 from vendorlens.operators.summary import over_summary
 
@@ -24,9 +27,9 @@ LN2 = 0.6931471805599453
 def brand_vendor_performance(summary: DataFrame) -> DataFrame:
     """Per (Brand, VendorName) of profitable, selling rows: sums and mean row margin."""
     return (analysis_rows(summary).groupBy("Brand", "VendorName")
-            .agg(F.sum("TotalSalesDollars").cast("double").alias("TotalSalesDollars"),
+            .agg(exact_sum("TotalSalesDollars").alias("TotalSalesDollars"),
                  F.avg("ProfitMargin").cast("double").alias("ProfitMargin"),
-                 F.sum("GrossProfit").cast("double").alias("GrossProfit"),
+                 exact_sum("GrossProfit").alias("GrossProfit"),
                  F.sum("TotalSalesQuantity").cast("bigint").alias("TotalSalesQuantity")))
 
 
@@ -40,7 +43,8 @@ def promotion_candidates(summary: DataFrame, sales_q: float = 0.25, margin_q: fl
     1 / ``accuracy`` of the rows.  Either way the cutoffs form a one-row
     table that is broadcast to the candidates.
     """
-    perf = brand_vendor_performance(summary)
+    # Materialised once so the cutoffs and the comparisons see identical sums.
+    perf = checkpointed(brand_vendor_performance(summary))
     if approximate:
         sales_cut = approx_quantiles(perf, "TotalSalesDollars", {"sales_cutoff": sales_q}, accuracy)
         margin_cut = approx_quantiles(perf, "ProfitMargin", {"margin_cutoff": margin_q}, accuracy)
@@ -196,8 +200,8 @@ def optimal_quantity_band(purchases: DataFrame, q: int = 10, min_lines: int = 10
 _LINES = ("(SELECT Quantity, PurchasePrice FROM purchases"
           " WHERE Quantity > 0 AND PurchasePrice > 0)")
 _PERF = """
-SELECT Brand, VendorName, sum(TotalSalesDollars) AS TotalSalesDollars,
-       avg(ProfitMargin) AS ProfitMargin, sum(GrossProfit) AS GrossProfit,
+SELECT Brand, VendorName, CAST(sum(CAST(TotalSalesDollars AS DECIMAL(38,6))) AS DOUBLE) AS TotalSalesDollars,
+       avg(ProfitMargin) AS ProfitMargin, CAST(sum(CAST(GrossProfit AS DECIMAL(38,6))) AS DOUBLE) AS GrossProfit,
        CAST(sum(TotalSalesQuantity) AS BIGINT) AS TotalSalesQuantity
 FROM summary WHERE GrossProfit > 0 AND ProfitMargin > 0 AND TotalSalesQuantity > 0
 GROUP BY Brand, VendorName"""

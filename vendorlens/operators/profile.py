@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendorlens.functions.columns import sum_or_zero
+from vendorlens.functions.columns import exact_sum, sum_or_zero
 from vendorlens.operators.rollups import analysis_rows
 from vendorlens.operators.summary import over_summary
 
@@ -88,8 +88,8 @@ def _snapshot(df: DataFrame, label: str, approximate: bool) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         vendors.cast("bigint").alias("vendors"),
         brands.cast("bigint").alias("brands"),
-        sum_or_zero("TotalSalesDollars").cast("double").alias("total_sales_dollars"),
-        sum_or_zero("TotalPurchaseDollars").cast("double").alias("total_purchase_dollars"))
+        F.coalesce(exact_sum("TotalSalesDollars"), F.lit(0.0)).alias("total_sales_dollars"),
+        F.coalesce(exact_sum("TotalPurchaseDollars"), F.lit(0.0)).alias("total_purchase_dollars"))
 
 
 def quality_snapshot(summary: DataFrame, approximate: bool = False) -> DataFrame:
@@ -130,15 +130,15 @@ _PURCHASE_COLUMNS = ("InventoryId, Store, Brand, Description, Size, VendorNumber
                      "Classification, ExtractedAt")
 _ORDER_ALL = ", ".join(f"{c.strip()} NULLS FIRST" for c in _PURCHASE_COLUMNS.split(","))
 _FOCUS_NUMBER = """(SELECT VendorNumber FROM (
-  SELECT VendorNumber, VendorName, sum(TotalSalesDollars) AS s FROM summary
+  SELECT VendorNumber, VendorName, CAST(sum(CAST(TotalSalesDollars AS DECIMAL(38,6))) AS DOUBLE) AS s FROM summary
   WHERE ProfitMargin >= -100 GROUP BY VendorNumber, VendorName) r
   ORDER BY s DESC, VendorNumber, VendorName LIMIT 1)"""
 _SNAPSHOT = """
 SELECT '{label}' AS dataset, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(DISTINCT VendorNumber) AS BIGINT) AS vendors,
        CAST(count(DISTINCT Brand) AS BIGINT) AS brands,
-       CAST(coalesce(sum(TotalSalesDollars), 0) AS DOUBLE) AS total_sales_dollars,
-       CAST(coalesce(sum(TotalPurchaseDollars), 0) AS DOUBLE) AS total_purchase_dollars
+       CAST(coalesce(CAST(sum(CAST(TotalSalesDollars AS DECIMAL(38,6))) AS DOUBLE), 0) AS DOUBLE) AS total_sales_dollars,
+       CAST(coalesce(CAST(sum(CAST(TotalPurchaseDollars AS DECIMAL(38,6))) AS DOUBLE), 0) AS DOUBLE) AS total_purchase_dollars
 FROM {source} x"""
 
 RAW_TABLE_ROW_COUNTS_SQL = """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendorlens.functions import formatting as fmt
-from vendorlens.functions.columns import safe_ratio
+from vendorlens.functions.columns import exact_sum, safe_ratio
 from vendorlens.operators.cohorts import LOW, TOP, vendor_cohorts
 from vendorlens.operators.inventory import locked_capital
 from vendorlens.operators.pricing import bulk_price_fit, optimal_quantity_band
@@ -69,9 +69,9 @@ def vendor_scorecard(summary: DataFrame) -> DataFrame:
     """One row per vendor joining sales, spend, profit, turnover, spend rank and share,
     locked capital and cohort flags."""
     base = summary.groupBy(*VENDOR).agg(
-        F.sum("TotalSalesDollars").cast("double").alias("sales"),
-        F.sum("TotalPurchaseDollars").cast("double").alias("spend"),
-        F.sum("GrossProfit").cast("double").alias("gross_profit"),
+        exact_sum("TotalSalesDollars").alias("sales"),
+        exact_sum("TotalPurchaseDollars").alias("spend"),
+        exact_sum("GrossProfit").alias("gross_profit"),
         F.sum("TotalSalesQuantity").alias("sq"), F.sum("TotalPurchaseQuantity").alias("pq"))
     pareto = spend_pareto(summary).select(*VENDOR, F.col("rank").alias("spend_rank"),
                                           F.col("purchase_share_pct").alias("spend_share_pct"))
@@ -122,8 +122,8 @@ SELECT * FROM (
   UNION ALL SELECT 6, 'Band sample size', format('{{:,}}', band_lines) FROM one) r"""
 
 VENDOR_SCORECARD_SQL = over_summary(f"""
-WITH base AS (SELECT VendorNumber, VendorName, sum(TotalSalesDollars) AS sales,
-                     sum(TotalPurchaseDollars) AS spend, sum(GrossProfit) AS gross_profit,
+WITH base AS (SELECT VendorNumber, VendorName, CAST(sum(CAST(TotalSalesDollars AS DECIMAL(38,6))) AS DOUBLE) AS sales,
+                     CAST(sum(CAST(TotalPurchaseDollars AS DECIMAL(38,6))) AS DOUBLE) AS spend, CAST(sum(CAST(GrossProfit AS DECIMAL(38,6))) AS DOUBLE) AS gross_profit,
                      sum(TotalSalesQuantity) AS sq, sum(TotalPurchaseQuantity) AS pq
               FROM summary GROUP BY VendorNumber, VendorName),
 pareto AS ({spend.SPEND_PARETO_QUERY}),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendorlens.functions import formatting as fmt
-from vendorlens.functions.columns import safe_ratio, sum_or_zero
+from vendorlens.functions.columns import exact_sum, safe_ratio
 from vendorlens.functions.ordering import top_k, with_rank_and_running
 from vendorlens.operators.summary import over_summary
 
@@ -47,9 +47,9 @@ def filter_summary(summary: DataFrame, vendors: Iterable[str] = (), brands: Iter
 def kpi_totals(view: DataFrame) -> DataFrame:
     """Headline totals: sales, gross profit, spend (0 for no rows) and the plain mean margin."""
     return view.agg(
-        sum_or_zero("TotalSalesDollars").cast("double").alias("sales_total"),
-        sum_or_zero("GrossProfit").cast("double").alias("gross_profit_total"),
-        sum_or_zero("TotalPurchaseDollars").cast("double").alias("purchase_total"),
+        F.coalesce(exact_sum("TotalSalesDollars"), F.lit(0.0)).alias("sales_total"),
+        F.coalesce(exact_sum("GrossProfit"), F.lit(0.0)).alias("gross_profit_total"),
+        F.coalesce(exact_sum("TotalPurchaseDollars"), F.lit(0.0)).alias("purchase_total"),
         F.avg("ProfitMargin").cast("double").alias("avg_margin"))
 
 
@@ -61,12 +61,12 @@ def vendor_rollup(view: DataFrame) -> DataFrame:
     recomputed from the sums.
     """
     sums = view.groupBy("VendorNumber", "VendorName").agg(
-        F.sum("TotalSalesDollars").alias("TotalSalesDollars"),
-        F.sum("TotalPurchaseDollars").alias("TotalPurchaseDollars"),
+        exact_sum("TotalSalesDollars").alias("TotalSalesDollars"),
+        exact_sum("TotalPurchaseDollars").alias("TotalPurchaseDollars"),
         F.sum("TotalSalesQuantity").alias("TotalSalesQuantity"),
         F.sum("TotalPurchaseQuantity").alias("TotalPurchaseQuantity"),
         F.max("FreightCost").alias("FreightCost"),
-        F.sum("GrossProfit").alias("GrossProfit"))
+        exact_sum("GrossProfit").alias("GrossProfit"))
     return sums.select(
         "VendorNumber", "VendorName",
         F.col("TotalSalesDollars").cast("double").alias("TotalSalesDollars"),
@@ -84,9 +84,9 @@ def vendor_rollup(view: DataFrame) -> DataFrame:
 def brand_rollup(view: DataFrame) -> DataFrame:
     """Per Brand: summed sales, spend and profit; AvgMargin is a mean of row margins."""
     return view.groupBy("Brand").agg(
-        F.sum("TotalSalesDollars").cast("double").alias("TotalSalesDollars"),
-        F.sum("TotalPurchaseDollars").cast("double").alias("TotalPurchaseDollars"),
-        F.sum("GrossProfit").cast("double").alias("GrossProfit"),
+        exact_sum("TotalSalesDollars").alias("TotalSalesDollars"),
+        exact_sum("TotalPurchaseDollars").alias("TotalPurchaseDollars"),
+        exact_sum("GrossProfit").alias("GrossProfit"),
         F.avg("ProfitMargin").cast("double").alias("AvgMargin"))
 
 
@@ -102,8 +102,8 @@ def brand_mix(view: DataFrame, k: int = 15) -> DataFrame:
     """The k best-selling brands under one root row that totals only those brands."""
     top = top_k(brand_rollup(view), k, [("TotalSalesDollars", False), ("Brand", True)])
     mixed = top.rollup("Brand").agg(
-        F.sum("TotalSalesDollars").alias("TotalSalesDollars"),
-        F.sum("GrossProfit").alias("GrossProfit"),
+        exact_sum("TotalSalesDollars").alias("TotalSalesDollars"),
+        exact_sum("GrossProfit").alias("GrossProfit"),
         F.grouping_id().alias("gid"))
     return mixed.select((F.col("gid") == 1).alias("is_root"),
                         F.when(F.col("gid") == 0, F.col("Brand")).cast("bigint").alias("Brand"),
@@ -167,8 +167,8 @@ def audit_table(view: DataFrame) -> DataFrame:
 def vendor_profit_ranking(summary: DataFrame) -> DataFrame:
     """Per vendor name (numbers sharing a name merge): sales, profit and mean margin."""
     return (summary.groupBy("VendorName")
-            .agg(F.sum("TotalSalesDollars").cast("double").alias("sales"),
-                 F.sum("GrossProfit").cast("double").alias("gross_profit"),
+            .agg(exact_sum("TotalSalesDollars").alias("sales"),
+                 exact_sum("GrossProfit").alias("gross_profit"),
                  F.avg("ProfitMargin").cast("double").alias("avg_profit_margin"))
             .orderBy(F.col("gross_profit").desc(), F.col("VendorName").asc()))
 
@@ -181,22 +181,22 @@ _VIEW = "(SELECT * FROM summary WHERE ProfitMargin >= -100)"
 
 _VENDOR_ROLLUP = f"""
 SELECT VendorNumber, VendorName,
-       sum(TotalSalesDollars) AS TotalSalesDollars,
-       sum(TotalPurchaseDollars) AS TotalPurchaseDollars,
+       CAST(sum(CAST(TotalSalesDollars AS DECIMAL(38,6))) AS DOUBLE) AS TotalSalesDollars,
+       CAST(sum(CAST(TotalPurchaseDollars AS DECIMAL(38,6))) AS DOUBLE) AS TotalPurchaseDollars,
        CAST(sum(TotalSalesQuantity) AS BIGINT) AS TotalSalesQuantity,
        CAST(sum(TotalPurchaseQuantity) AS BIGINT) AS TotalPurchaseQuantity,
        max(FreightCost) AS FreightCost,
-       sum(GrossProfit) AS GrossProfit,
-       greatest(abs(sum(GrossProfit)), 1.0) AS GrossProfitMagnitude,
-       CASE WHEN sum(TotalSalesDollars) <> 0
-            THEN sum(GrossProfit) / sum(TotalSalesDollars) * 100 ELSE 0 END AS ProfitMargin,
+       CAST(sum(CAST(GrossProfit AS DECIMAL(38,6))) AS DOUBLE) AS GrossProfit,
+       greatest(abs(CAST(sum(CAST(GrossProfit AS DECIMAL(38,6))) AS DOUBLE)), 1.0) AS GrossProfitMagnitude,
+       CASE WHEN CAST(sum(CAST(TotalSalesDollars AS DECIMAL(38,6))) AS DOUBLE) <> 0
+            THEN CAST(sum(CAST(GrossProfit AS DECIMAL(38,6))) AS DOUBLE) / CAST(sum(CAST(TotalSalesDollars AS DECIMAL(38,6))) AS DOUBLE) * 100 ELSE 0 END AS ProfitMargin,
        CASE WHEN sum(TotalPurchaseQuantity) <> 0
             THEN sum(TotalSalesQuantity) / sum(TotalPurchaseQuantity) ELSE 0 END AS StockTurnover
 FROM {_VIEW} v GROUP BY VendorNumber, VendorName"""
 
 _BRAND_ROLLUP = f"""
-SELECT Brand, sum(TotalSalesDollars) AS TotalSalesDollars,
-       sum(TotalPurchaseDollars) AS TotalPurchaseDollars, sum(GrossProfit) AS GrossProfit,
+SELECT Brand, CAST(sum(CAST(TotalSalesDollars AS DECIMAL(38,6))) AS DOUBLE) AS TotalSalesDollars,
+       CAST(sum(CAST(TotalPurchaseDollars AS DECIMAL(38,6))) AS DOUBLE) AS TotalPurchaseDollars, CAST(sum(CAST(GrossProfit AS DECIMAL(38,6))) AS DOUBLE) AS GrossProfit,
        avg(ProfitMargin) AS AvgMargin
 FROM {_VIEW} v GROUP BY Brand"""
 
@@ -213,9 +213,9 @@ ANALYSIS_ROWS_SQL = over_summary(
     "SELECT * FROM summary WHERE GrossProfit > 0 AND ProfitMargin > 0 AND TotalSalesQuantity > 0")
 FILTER_SUMMARY_SQL = over_summary(f"SELECT * FROM {_VIEW} v")
 KPI_TOTALS_SQL = over_summary(f"""
-SELECT coalesce(sum(TotalSalesDollars), 0) AS sales_total,
-       coalesce(sum(GrossProfit), 0) AS gross_profit_total,
-       coalesce(sum(TotalPurchaseDollars), 0) AS purchase_total,
+SELECT coalesce(CAST(sum(CAST(TotalSalesDollars AS DECIMAL(38,6))) AS DOUBLE), 0) AS sales_total,
+       coalesce(CAST(sum(CAST(GrossProfit AS DECIMAL(38,6))) AS DOUBLE), 0) AS gross_profit_total,
+       coalesce(CAST(sum(CAST(TotalPurchaseDollars AS DECIMAL(38,6))) AS DOUBLE), 0) AS purchase_total,
        avg(ProfitMargin) AS avg_margin
 FROM {_VIEW} v""")
 VENDOR_ROLLUP_SQL = over_summary(_VENDOR_ROLLUP)
@@ -229,7 +229,7 @@ BRAND_MIX_SQL = over_summary(f"""
 WITH top AS (SELECT * FROM ({_BRAND_ROLLUP}) b ORDER BY TotalSalesDollars DESC, Brand LIMIT 15)
 SELECT false AS is_root, Brand, TotalSalesDollars, GrossProfit FROM top
 UNION ALL
-SELECT true, NULL, sum(TotalSalesDollars), sum(GrossProfit) FROM top""")
+SELECT true, NULL, CAST(sum(CAST(TotalSalesDollars AS DECIMAL(38,6))) AS DOUBLE), CAST(sum(CAST(GrossProfit AS DECIMAL(38,6))) AS DOUBLE) FROM top""")
 TOP_PROFIT_BRANDS_SQL = over_summary(f"""
 SELECT CAST(row_number() OVER (ORDER BY GrossProfit DESC, TotalSalesDollars DESC, Brand)
             AS INTEGER) AS rank, Brand, GrossProfit, AvgMargin, TotalSalesDollars
@@ -245,7 +245,7 @@ FROM ({_DETAIL}) d WHERE position <= 15
 UNION ALL
 SELECT position, Brand, 'GrossProfit', GrossProfit FROM ({_DETAIL}) d WHERE position <= 15""")
 VENDOR_PROFIT_RANKING_SQL = over_summary("""
-SELECT VendorName, sum(TotalSalesDollars) AS sales, sum(GrossProfit) AS gross_profit,
+SELECT VendorName, CAST(sum(CAST(TotalSalesDollars AS DECIMAL(38,6))) AS DOUBLE) AS sales, CAST(sum(CAST(GrossProfit AS DECIMAL(38,6))) AS DOUBLE) AS gross_profit,
        avg(ProfitMargin) AS avg_profit_margin
 FROM summary GROUP BY VendorName""")
 AUDIT_TABLE_SQL = over_summary(f"""

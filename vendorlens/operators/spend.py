@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendorlens.functions.columns import EXACT_MONEY, exact_sum
+
 from vendorlens.functions.ordering import top_k, with_rank_and_running
 from vendorlens.operators.rollups import analysis_rows
 from vendorlens.operators.summary import over_summary
@@ -18,7 +20,7 @@ from vendorlens.operators.summary import over_summary
 def top_vendor_sales(summary: DataFrame, k: int = 10) -> DataFrame:
     """The k vendor names with the highest sales among profitable, selling rows."""
     by_name = (analysis_rows(summary).groupBy("VendorName")
-               .agg(F.sum("TotalSalesDollars").cast("double").alias("TotalSalesDollars")))
+               .agg(exact_sum("TotalSalesDollars").alias("TotalSalesDollars")))
     ranked = top_k(by_name, k, [("TotalSalesDollars", False), ("VendorName", True)])
     return ranked.select("rank", "VendorName", "TotalSalesDollars")
 
@@ -26,7 +28,7 @@ def top_vendor_sales(summary: DataFrame, k: int = 10) -> DataFrame:
 def top_brand_sales(summary: DataFrame, k: int = 10) -> DataFrame:
     """The k brands with the highest sales among profitable, selling rows."""
     by_brand = (analysis_rows(summary).groupBy("Brand")
-                .agg(F.sum("TotalSalesDollars").cast("double").alias("TotalSalesDollars")))
+                .agg(exact_sum("TotalSalesDollars").alias("TotalSalesDollars")))
     ranked = top_k(by_brand, k, [("TotalSalesDollars", False), ("Brand", True)])
     return ranked.select("rank", "Brand", "TotalSalesDollars")
 
@@ -34,7 +36,7 @@ def top_brand_sales(summary: DataFrame, k: int = 10) -> DataFrame:
 def vendor_spend(summary: DataFrame) -> DataFrame:
     """Purchase spend per (VendorNumber, VendorName); only positive totals."""
     return (summary.groupBy("VendorNumber", "VendorName")
-            .agg(F.sum("TotalPurchaseDollars").cast("double").alias("total_purchase_dollars"))
+            .agg(exact_sum("TotalPurchaseDollars").alias("total_purchase_dollars"))
             .where(F.col("total_purchase_dollars") > 0))
 
 
@@ -43,14 +45,16 @@ SPEND_ORDER = [("total_purchase_dollars", False), ("VendorNumber", True), ("Vend
 
 def spend_pareto(summary: DataFrame) -> DataFrame:
     """Each vendor's share of spend and the running share down the spend ranking."""
-    ranked = with_rank_and_running(vendor_spend(summary), SPEND_ORDER,
-                                   {"running_dollars": "total_purchase_dollars"})
-    total = ranked.agg(F.sum("total_purchase_dollars").alias("grand_total"))
+    ranked = with_rank_and_running(
+        vendor_spend(summary), SPEND_ORDER,
+        {"running_dollars": F.col("total_purchase_dollars").cast(EXACT_MONEY)})
+    total = ranked.agg(exact_sum("total_purchase_dollars").alias("grand_total"))
     out = ranked.crossJoin(F.broadcast(total))
     return out.select(
         "rank", "VendorNumber", "VendorName", "total_purchase_dollars",
         (F.col("total_purchase_dollars") / F.col("grand_total") * 100).alias("purchase_share_pct"),
-        (F.col("running_dollars") / F.col("grand_total") * 100).alias("cumulative_pct"))
+        (F.col("running_dollars").cast("double") / F.col("grand_total") * 100)
+        .alias("cumulative_pct"))
 
 
 def spend_concentration(summary: DataFrame, tops=(1, 3, 5, 10), threshold: float = 80.0
@@ -62,7 +66,7 @@ def spend_concentration(summary: DataFrame, tops=(1, 3, 5, 10), threshold: float
     """
     pareto = spend_pareto(summary)
     first = pareto.agg(
-        F.coalesce(F.sum("total_purchase_dollars"), F.lit(0.0)).alias("total_purchase_dollars"),
+        F.coalesce(exact_sum("total_purchase_dollars"), F.lit(0.0)).alias("total_purchase_dollars"),
         *[F.sum(F.when(F.col("rank") <= k, F.col("purchase_share_pct"))).alias(f"top{k}_pct")
           for k in tops],
         F.count(F.lit(1)).alias("vendors"),
@@ -81,27 +85,31 @@ def spend_concentration(summary: DataFrame, tops=(1, 3, 5, 10), threshold: float
 _ANALYSIS = ("(SELECT * FROM summary WHERE GrossProfit > 0 AND ProfitMargin > 0"
              " AND TotalSalesQuantity > 0)")
 _SPEND = """
-SELECT VendorNumber, VendorName, sum(TotalPurchaseDollars) AS total_purchase_dollars
-FROM summary GROUP BY VendorNumber, VendorName HAVING sum(TotalPurchaseDollars) > 0"""
+SELECT VendorNumber, VendorName, CAST(sum(CAST(TotalPurchaseDollars AS DECIMAL(38,6))) AS DOUBLE) AS total_purchase_dollars
+FROM summary GROUP BY VendorNumber, VendorName HAVING CAST(sum(CAST(TotalPurchaseDollars AS DECIMAL(38,6))) AS DOUBLE) > 0"""
 SPEND_PARETO_QUERY = f"""
 SELECT CAST(row_number() OVER w AS INTEGER) AS rank, VendorNumber, VendorName,
        total_purchase_dollars,
-       total_purchase_dollars / sum(total_purchase_dollars) OVER () * 100 AS purchase_share_pct,
-       sum(total_purchase_dollars) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-         / sum(total_purchase_dollars) OVER () * 100 AS cumulative_pct
+       total_purchase_dollars
+         / CAST(sum(CAST(total_purchase_dollars AS DECIMAL(38,6))) OVER () AS DOUBLE) * 100
+         AS purchase_share_pct,
+       CAST(sum(CAST(total_purchase_dollars AS DECIMAL(38,6)))
+            OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         / CAST(sum(CAST(total_purchase_dollars AS DECIMAL(38,6))) OVER () AS DOUBLE) * 100
+         AS cumulative_pct
 FROM ({_SPEND}) s
 WINDOW w AS (ORDER BY total_purchase_dollars DESC, VendorNumber, VendorName)"""
 
 TOP_VENDOR_SALES_SQL = over_summary(f"""
 SELECT CAST(row_number() OVER (ORDER BY TotalSalesDollars DESC, VendorName) AS INTEGER) AS rank,
        VendorName, TotalSalesDollars
-FROM (SELECT VendorName, sum(TotalSalesDollars) AS TotalSalesDollars FROM {_ANALYSIS} a
+FROM (SELECT VendorName, CAST(sum(CAST(TotalSalesDollars AS DECIMAL(38,6))) AS DOUBLE) AS TotalSalesDollars FROM {_ANALYSIS} a
       GROUP BY VendorName) g
 ORDER BY rank LIMIT 10""")
 TOP_BRAND_SALES_SQL = over_summary(f"""
 SELECT CAST(row_number() OVER (ORDER BY TotalSalesDollars DESC, Brand) AS INTEGER) AS rank,
        Brand, TotalSalesDollars
-FROM (SELECT Brand, sum(TotalSalesDollars) AS TotalSalesDollars FROM {_ANALYSIS} a
+FROM (SELECT Brand, CAST(sum(CAST(TotalSalesDollars AS DECIMAL(38,6))) AS DOUBLE) AS TotalSalesDollars FROM {_ANALYSIS} a
       GROUP BY Brand) g
 ORDER BY rank LIMIT 10""")
 VENDOR_SPEND_SQL = over_summary(_SPEND)
@@ -110,7 +118,8 @@ SPEND_CONCENTRATION_QUERY = f"""
 WITH p AS ({SPEND_PARETO_QUERY}),
 k AS (SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE cumulative_pct <= 80) + 1 END
              AS vendors_for_80 FROM p)
-SELECT coalesce(sum(total_purchase_dollars), 0) AS total_purchase_dollars,
+SELECT coalesce(CAST(sum(CAST(total_purchase_dollars AS DECIMAL(38,6))) AS DOUBLE), 0)
+         AS total_purchase_dollars,
        sum(purchase_share_pct) FILTER (WHERE rank <= 1) AS top1_pct,
        sum(purchase_share_pct) FILTER (WHERE rank <= 3) AS top3_pct,
        sum(purchase_share_pct) FILTER (WHERE rank <= 5) AS top5_pct,
