@@ -14,18 +14,17 @@ vendor number), found with Spark from the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vendorlens.functions.ordering import checkpointed, top_k
 from vendorlens.operators import (audits, cohorts, identity, inventory, pricing, profile,
                                   reports, rollups, spend)
-from vendorlens.operators.summary import over_summary, vendor_sales_summary
+from vendorlens.operators.summary import conform_summary, over_summary, vendor_sales_summary
 from vendorlens.plans import dashboard, notebook
 from vendorlens.plans.refresh import build_vendor_sales_summary
-from vendorlens.schemas import SUMMARY_COLUMNS
 from vendorlens.session import unique_suffix, warehouse_root
 from vendorlens.sources import store
-from vendorlens.sources.tables import RAW_TABLE_NAMES, raw_tables_from_folder, read_parquet_table
+from vendorlens.sources.tables import (RAW_TABLE_NAMES, raw_tables_from_folder, read_parquet_table,
+                                       table_query)
 from vendorlens.streaming import batches, purchase_ingest, summary_upsert
 
 
@@ -89,11 +88,10 @@ def load_summary_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_summary_types(spark: SparkSession, folder: str) -> DataFrame:
-    typed = summary(spark, folder).select(*[F.col(c) for c in SUMMARY_COLUMNS])
+    """Store the summary with its declared types; report keys held by several rows."""
+    typed, _ = conform_summary(summary(spark, folder))
     store.replace_table(typed, "vendor_sales_summary_typed")
-    stored = spark.table("vendor_sales_summary_typed")
-    return (stored.groupBy("VendorNumber", "Brand").agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > 1))
+    return conform_summary(spark.table("vendor_sales_summary_typed"))[1]
 
 
 # DuckDB statement of the repeated-key report, used by the tests.
@@ -107,7 +105,7 @@ def sql_table_query(spark: SparkSession, folder: str) -> DataFrame:
     for name in RAW_TABLE_NAMES:
         read_parquet_table(spark, folder, name).createOrReplaceTempView(name)
     summary(spark, folder).createOrReplaceTempView("vendor_sales_summary_view")
-    return spark.sql(
+    return table_query(spark, 
         """SELECT s.VendorNumber, s.VendorName, count(*) AS brands,
                   sum(s.TotalSalesDollars) AS sales, sum(s.GrossProfit) AS gross_profit,
                   max(p.lines) AS purchase_lines
@@ -117,7 +115,7 @@ def sql_table_query(spark: SparkSession, folder: str) -> DataFrame:
              ON s.VendorNumber = p.VendorNumber
            WHERE s.ProfitMargin >= :min_margin
            GROUP BY s.VendorNumber, s.VendorName""",
-        args={"min_margin": -100.0, "min_quantity": 1})
+        {"min_margin": -100.0, "min_quantity": 1})
 
 
 # Profiling.

@@ -118,6 +118,24 @@ def summary_kpis(df: DataFrame) -> DataFrame:
         for c in SUMMARY_COLUMNS])
 
 
+def conform_summary(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(summary with the declared types, keys (VendorNumber, Brand) held by several rows).
+
+    Declared types: VendorNumber and Brand bigint, VendorName string,
+    quantities bigint, money and ratios double.  Rows that differ only in
+    name spelling, or that became equal after trimming, share a key and are
+    reported with their row count.
+    """
+    longs = {"VendorNumber", "Brand", "TotalPurchaseQuantity", "TotalSalesQuantity"}
+    typed = summary.select(*[
+        F.col(c).cast("bigint").alias(c) if c in longs
+        else F.col(c).cast("string").alias(c) if c == "VendorName"
+        else F.col(c).cast("double").alias(c) for c in SUMMARY_COLUMNS])
+    repeated = (typed.groupBy("VendorNumber", "Brand").agg(F.count(F.lit(1)).alias("rows"))
+                .where(F.col("rows") > 1))
+    return typed, repeated
+
+
 def summary_from_totals(priced: DataFrame, sold: DataFrame, freight: DataFrame) -> DataFrame:
     """The curated rows from per-group purchase, sales and freight totals."""
     return summary_kpis(clean_summary(summary_join(priced, sold, freight)))

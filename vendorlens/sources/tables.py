@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vendorlens.sources.files import path_exists
+
 # The four raw tables of a delivery.  ``retail_sales`` plays the role of the
 # ``sales`` table the summary build requires.
 RAW_TABLE_NAMES = ("purchases", "purchase_prices", "retail_sales", "vendor_invoice")
@@ -33,7 +35,17 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
 
 
 def raw_tables_from_folder(spark: SparkSession, folder: str) -> RawTables:
-    """The four raw tables stored as ``<name>.parquet`` files in ``folder``."""
+    """The four raw tables stored as ``<name>.parquet`` files in ``folder``.
+
+    Fails naming every missing table, in sorted order (``retail_sales`` is
+    the file behind the ``sales`` table).
+    """
+    files = {"purchases": "purchases", "purchase_prices": "purchase_prices",
+             "sales": "retail_sales", "vendor_invoice": "vendor_invoice"}
+    missing = [t for t, f in files.items()
+               if not path_exists(spark, f"{folder.rstrip('/')}/{f}.parquet")]
+    if missing:
+        raise MissingTablesError(missing)
     return RawTables(
         purchases=read_parquet_table(spark, folder, "purchases"),
         purchase_prices=read_parquet_table(spark, folder, "purchase_prices"),
@@ -57,3 +69,12 @@ def raw_tables_from_catalog(spark: SparkSession, database: str | None = None) ->
     if missing:
         raise MissingTablesError(missing)
     return RawTables(*(spark.table(qualified(database, n)) for n in REQUIRED_TABLES))
+
+
+def table_query(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
+    """Ad-hoc Spark SQL over catalog tables and views, with bound named parameters.
+
+    Parameters are bound by Spark (``:name`` markers), never pasted into
+    the statement text.
+    """
+    return spark.sql(sql, args=args or {})
