@@ -67,7 +67,9 @@ def test_csv_scan_quotes_tokens_and_types(spark, delivery):
 def test_ingest_folder_reports_every_csv(spark, delivery):
     spark.sql("CREATE DATABASE IF NOT EXISTS ingest_test")
     report = {r.file_name: r for r in ingest_folder(spark, delivery, "ingest_test").collect()}
-    assert "notes.txt" not in report and "_tmp_upload.csv" in report
+    assert "notes.txt" not in report
+    assert report["_tmp_upload.csv"].status == "loaded" and report["_tmp_upload.csv"].rows == 1
+    assert spark.table("ingest_test._tmp_upload").count() == 1
     assert report["broken.csv"].status == "failed" and report["broken.csv"].error
     assert report["empty export.csv"].status == "empty"
     assert report["purchases.csv"].rows == 4 and report["purchases.csv"].status == "loaded"

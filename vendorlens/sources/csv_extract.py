@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vendorlens.session import unique_suffix, warehouse_root
+from vendorlens.sources import files
+
 # Missing-value tokens (besides the empty field), as pandas reads them by default.
 NULL_TOKENS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
                "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
@@ -40,6 +43,20 @@ CSV_OPTIONS = {
 }
 
 
+def readable_path(spark: SparkSession, path: str) -> str:
+    """``path``, or a copy of it under a visible name when Spark would skip the name.
+
+    Spark never lists files whose names start with '_' or '.', so such an
+    extract is read through a copy in a fresh folder below the warehouse.
+    """
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if not files.is_hidden_name(name):
+        return path
+    target = f"{warehouse_root(spark)}/extract-copies/{unique_suffix()}/x{name}"
+    files.copy_file(spark, path, target)
+    return target
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Every field of the extract as text, columns named by the header."""
     return spark.read.options(**CSV_OPTIONS).csv(path)
@@ -86,7 +103,7 @@ def _cast(c: str, dtype: T.DataType) -> Column:
 def csv_scan(spark: SparkSession, path: str, schema: dict[str, T.DataType] | None = None
              ) -> DataFrame:
     """Typed rows of one extract.  Columns in ``schema`` get that type; the rest are inferred."""
-    text = null_tokens_to_null(read_csv_text(spark, path))
+    text = null_tokens_to_null(read_csv_text(spark, readable_path(spark, path)))
     known = dict(schema or {})
     unknown = [c for c in text.columns if c not in known]
     inferred = infer_column_types(text.select(*[f"`{c}`" for c in unknown])) if unknown else {}

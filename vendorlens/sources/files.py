@@ -73,3 +73,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file (any file system Hadoop can reach)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src_fs, src = _fs_and_path(spark, source)
+    dst_fs, dst = _fs_and_path(spark, target)
+    if not jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src, dst_fs, dst, False, True, conf):
+        raise OSError(f"could not copy {source} to {target}")
+
+
+def is_hidden_name(name: str) -> bool:
+    """Spark's file listing skips names starting with '_' or '.', even when given explicitly."""
+    return name.startswith("_") or name.startswith(".")

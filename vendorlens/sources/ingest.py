@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from vendorlens.schemas import REQUIRED_COLUMNS
-from vendorlens.sources.csv_extract import csv_scan, header_of, overlong_rows
+from vendorlens.sources.csv_extract import csv_scan, header_of, overlong_rows, readable_path
 from vendorlens.sources.files import list_files
 from vendorlens.sources.store import replace_table
 from vendorlens.sources.tables import MissingTablesError, qualified
@@ -64,11 +64,12 @@ def load_extract(spark: SparkSession, extract: ExtractFile, database: str | None
                  root: str | None = None) -> tuple[int, str, str | None]:
     """Load one file; returns (rows, status, error)."""
     try:
-        header = header_of(spark, extract.path)
-        if overlong_rows(spark, extract.path, len(header)).limit(1).count() > 0:
+        path = readable_path(spark, extract.path)
+        header = header_of(spark, path)
+        if overlong_rows(spark, path, len(header)).limit(1).count() > 0:
             raise ValueError(f"{extract.file_name}: a row has more fields than the header "
                              f"({len(header)})")
-        df = csv_scan(spark, extract.path)
+        df = csv_scan(spark, path)
         rows = df.count()
         if rows == 0:
             return 0, "empty", None
@@ -105,7 +106,7 @@ def required_columns_check(spark: SparkSession, folder: str,
     rows = []
     for table, columns in sorted(required.items()):
         extract = winners.get(table)
-        header = set(header_of(spark, extract.path)) if extract else set()
+        header = set(header_of(spark, readable_path(spark, extract.path))) if extract else set()
         for column in columns:
             rows.append((table, column, extract.file_name if extract else None, column in header))
     return spark.createDataFrame(rows, CHECK_SCHEMA)
