@@ -46,9 +46,14 @@ def _bucket_of(value: Column, bounds: Sequence) -> Column:
     return search(0, len(bounds))
 
 
+# The bucket test is a binary search written as nested CASEs; past about a
+# thousand buckets the generated code outgrows the JVM's 64 KB method limit.
+MAX_BUCKETS = 1024
+
+
 def default_bucket_count(df: DataFrame) -> int:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(2, min(4 * parts, 4096))
+    return max(2, min(4 * parts, MAX_BUCKETS))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def with_rank_and_running(df: DataFrame, order: OrderSpec,
     groups = list(partition_by)
     base = checkpointed(df)
     primary, ascending = order[0]
-    bounds = value_bounds(base, primary, buckets or default_bucket_count(base))
+    bounds = value_bounds(base, primary, min(buckets or default_bucket_count(base), MAX_BUCKETS))
     nb = len(bounds)
     asc_bucket = _bucket_of(F.col(primary), bounds)
     bucket = asc_bucket if ascending else F.lit(nb) - asc_bucket

@@ -77,21 +77,21 @@ class BatchAppender:
         self.spark.catalog.refreshTable(self.table)
         return True
 
-    def append_partitioned(self, df: DataFrame, batch_col: str, fanout: int = 4) -> DataFrame:
+    def append_partitioned(self, df: DataFrame, batch_col: str) -> DataFrame:
         """Append every batch of ``df`` (one per value of ``batch_col``) in batch order.
 
         All pending batches are written by one distributed job into a
         staging folder partitioned by batch, then published one by one in
-        order with a rename and a commit marker each.  Rows are spread over
-        ``fanout`` writers per batch (by a hash of the row), so one huge
-        batch is not written by a single task.
+        order with a rename and a commit marker each.  The write needs no
+        shuffle: each task sorts its own rows by batch and writes a file per
+        batch it holds, and since extracts arrive roughly in time order a
+        task holds few batches, while a huge batch is still written by many
+        tasks.
         """
         done = self.committed()
         pending = df.where(~F.col(batch_col).isin(sorted(done))) if done else df
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(fanout))
         staged = f"{self.state}/staging/run-{unique_suffix()}"
-        (pending.repartition(F.col(batch_col), salt)
-         .write.partitionBy(batch_col).mode("errorifexists").parquet(staged))
+        pending.write.partitionBy(batch_col).mode("errorifexists").parquet(staged)
         folder = self.target(df.drop(batch_col).schema)
         for name in sorted(files.list_names(self.spark, staged)):
             batch_id = name.split("=", 1)[1] if name.startswith(f"{batch_col}=") else None
