@@ -368,6 +368,18 @@ def purchase_line_validation(spark, folder):
     return spark.table("purchases_quarantine")
 
 
+def vendor_name_variants(spark, folder):
+    raw = raw_tables_from_folder(spark, folder)
+    return audits.vendor_name_variants(raw.purchases, raw.sales)
+
+
+def duplicate_line_audit(spark, folder):
+    raw = raw_tables_from_folder(spark, folder)
+    return audits.duplicate_line_audit({
+        "purchases": (raw.purchases, "Dollars"), "purchase_prices": (raw.purchase_prices, None),
+        "retail_sales": (raw.sales, "SalesDollars"), "vendor_invoice": (raw.vendor_invoice, "Dollars")})
+
+
 def vendor_identity_groups(spark, folder):
     raw = raw_tables_from_folder(spark, folder)
     return identity.vendor_identity_groups(raw.purchases, raw.purchase_prices, raw.sales,
