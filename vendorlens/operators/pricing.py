@@ -11,6 +11,8 @@ array) followed by a ten-group aggregate.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,13 +111,23 @@ def bulk_price_curve(purchases: DataFrame, points: int = 200, upper_q: float = 0
 def purchase_sample(purchases: DataFrame, n: int = 10000, seed: int = 42) -> DataFrame:
     """Exactly min(n, lines) lines drawn uniformly without replacement.
 
-    Each line gets an independent uniform key; the n smallest keys form a
-    uniform random subset.  ``orderBy().limit()`` keeps at most n rows per
-    partition before the final merge.
+    Each line gets an independent uniform key and the n smallest keys form
+    the sample, so every subset of n lines is equally likely.  To keep the
+    final selection small on any number of partitions, only keys below a
+    threshold are considered: the threshold expects n + 10 sqrt(n) + 100
+    survivors, so fewer than n survive with probability below 1e-20; the
+    result is then checked and, failing that, the full ordering is used.
+    The sample (at most n rows) is checkpointed, so it is drawn once.
     """
-    lines = purchase_lines(purchases)
-    return (lines.withColumn("__key", F.rand(seed)).orderBy("__key").limit(n)
-            .select("Quantity", "PurchasePrice"))
+    lines = purchase_lines(purchases).withColumn("__key", F.rand(seed))
+    total = lines.count()
+    if total <= n:
+        return lines.select("Quantity", "PurchasePrice")
+    fraction = min(1.0, (n + 10 * math.sqrt(n) + 100) / total)
+    sample = checkpointed(lines.where(F.col("__key") < fraction).orderBy("__key").limit(n))
+    if sample.count() < n:
+        sample = checkpointed(lines.orderBy("__key").limit(n))
+    return sample.select("Quantity", "PurchasePrice")
 
 
 def _band_lines(lines: DataFrame, edges: DataFrame, n_edges: int) -> DataFrame:
