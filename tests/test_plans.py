@@ -15,7 +15,7 @@ def plan_of(df) -> str:
 
 
 def test_summary_plan_prunes_and_aggregates_before_joins(spark):
-    plan = plan_of(jobs.summary(spark, data_dir("sf0.01")))
+    plan = plan_of(jobs.summary_plan(spark, data_dir("sf0.01")))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(PurchasePrice), GreaterThan(PurchasePrice,0.00)" in plan
     # Purchases are read with only the columns the summary needs.
