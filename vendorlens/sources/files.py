@@ -43,7 +43,6 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     """Move ``source`` to ``target``; a single atomic rename on HDFS and local disks."""
     fs, src = _fs_and_path(spark, source)
     _, dst = _fs_and_path(spark, target)
-    fs.mkdirs(dst.getParent())
     return bool(fs.rename(src, dst))
 
 

@@ -2,12 +2,12 @@
 
 Each run of the job owns a state folder.  Its first write points the table
 at a fresh, empty version folder (replacing earlier content in one catalog
-change).  A batch is written to a staging folder, moved into the version
-folder with one rename, and then recorded by a commit marker.  Readers
-only see whole batches, because a batch appears in the table folder at the
-moment of the rename.  After a stop the job skips every committed batch;
-a batch that was moved but not yet recorded is recognised by its folder
-and only recorded, so nothing is written twice.
+change) and records that folder in the state.  A batch is written to a
+staging folder and committed by one rename into the version folder as
+``batch-<id>``: the rename is the commit record.  Readers only see whole
+batches, because a batch appears in the table folder at the moment of the
+rename, and after a stop the job lists the version folder and skips every
+batch already there, so nothing is written twice.
 """
 
 from __future__ import annotations
@@ -38,7 +38,12 @@ class BatchAppender:
         return f"{self.state}/target"
 
     def committed(self) -> set[str]:
-        return set(files.list_names(self.spark, f"{self.state}/commits"))
+        """Ids of the batches already in the table (one listing of its folder)."""
+        if not files.path_exists(self.spark, self._target_marker):
+            return set()
+        folder = files.read_text(self.spark, self._target_marker).strip()
+        return {name[len("batch-"):] for name in files.list_names(self.spark, folder)
+                if name.startswith("batch-")}
 
     def target(self, schema) -> str:
         """The run's version folder, created (and the table pointed at it) on first use."""
@@ -60,12 +65,10 @@ class BatchAppender:
         return folder
 
     def publish(self, batch_id: str, staged: str, folder: str) -> None:
-        """Move one fully written, uncommitted batch into ``folder`` and record it."""
+        """Commit one fully written batch by moving it into ``folder`` in one rename."""
         final = f"{folder}/batch-{batch_id}"
-        if not files.path_exists(self.spark, final):
-            if not files.rename(self.spark, staged, final):
-                raise RuntimeError(f"could not publish batch {batch_id}")
-        files.write_text(self.spark, f"{self.state}/commits/{batch_id}", final)
+        if not files.rename(self.spark, staged, final) and not files.path_exists(self.spark, final):
+            raise RuntimeError(f"could not publish batch {batch_id}")
 
     def append(self, batch_id: str, df: DataFrame) -> bool:
         """Append one batch unless it is already committed; True when written now."""
