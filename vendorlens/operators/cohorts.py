@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vendorlens.functions.columns import exact_sum
 
-from vendorlens.functions.ordering import checkpointed, exact_quantiles
+from vendorlens.functions.ordering import checkpointed, exact_quantiles, materialized
 from vendorlens.functions.stats import t_quantile_col
 from vendorlens.operators.summary import over_summary
 
@@ -33,8 +33,8 @@ def vendor_cohorts(summary: DataFrame, low_q: float = 0.25, top_q: float = 0.75)
     scored = sales.crossJoin(F.broadcast(cuts))
     top = scored.where(F.col("total_sales") >= F.col("top_cutoff")).withColumn("cohort", F.lit(TOP))
     low = scored.where(F.col("total_sales") <= F.col("low_cutoff")).withColumn("cohort", F.lit(LOW))
-    return top.unionByName(low).select("cohort", *VENDOR, "total_sales", "top_cutoff",
-                                       "low_cutoff")
+    return materialized(top.unionByName(low).select("cohort", *VENDOR, "total_sales",
+                                                    "top_cutoff", "low_cutoff"))
 
 
 def cohort_margins(summary: DataFrame, cohorts: DataFrame | None = None) -> DataFrame:
@@ -55,14 +55,14 @@ def margin_distribution(summary: DataFrame, points: int = 100) -> DataFrame:
     The grid has a fixed number of points per cohort, so it is broadcast
     to the margins and the density is an average per grid point.
     """
-    margins = cohort_margins(summary).withColumnRenamed("group", "cohort")
+    margins = checkpointed(cohort_margins(summary).withColumnRenamed("group", "cohort"))
     stats = margins.groupBy("cohort").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("ProfitMargin").alias("sd"),
         F.min("ProfitMargin").alias("lo"), F.max("ProfitMargin").alias("hi"))
     quarts = exact_quantiles(margins, "ProfitMargin", {"q1": 0.25, "median": 0.5, "q3": 0.75},
                              group_by=["cohort"])
-    stats = stats.join(quarts, "cohort").withColumn(
-        "h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+    stats = materialized(stats.join(quarts, "cohort").withColumn(
+        "h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
     smooth = (F.col("n") >= 2) & (F.col("sd") > 0)
     grid = (stats.where(smooth)
             .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
