@@ -37,9 +37,10 @@ def summary_plan(spark: SparkSession, folder: str) -> DataFrame:
 def summary(spark: SparkSession, folder: str) -> DataFrame:
     """The curated summary, materialised once in the checkpoint folder.
 
-    Analyses read the curated table several times (rankings, cutoffs,
-    joins back to rows); materialising it means the raw extracts are
-    scanned and aggregated once per job, as with a stored curated table.
+    Jobs that read the curated table several times (cutoffs and the rows
+    compared with them, several rollups joined together) use this, so the
+    raw extracts are scanned and aggregated once per job, as with a stored
+    curated table.  Jobs that read it once use ``summary_plan``.
     """
     return checkpointed(summary_plan(spark, folder))
 
@@ -49,6 +50,11 @@ def view(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.filter_summary(summary(spark, folder))
 
 
+def view_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The default view over the lazy summary plan, for jobs that read it once."""
+    return rollups.filter_summary(summary_plan(spark, folder))
+
+
 def focus_vendor_of(view_df: DataFrame) -> tuple[int, str] | None:
     """(VendorNumber, VendorName) of the vendor with the largest sales in ``view_df``."""
     best = top_k(rollups.vendor_rollup(view_df), 1,
@@ -169,35 +175,35 @@ def brand_catalog_purchase_totals(spark: SparkSession, folder: str) -> DataFrame
 # Dashboard views.
 
 def analysis_rows(spark, folder):
-    return rollups.analysis_rows(summary(spark, folder))
+    return rollups.analysis_rows(summary_plan(spark, folder))
 
 
 def filter_summary(spark, folder):
-    return view(spark, folder)
+    return view_plan(spark, folder)
 
 
 def kpi_totals(spark, folder):
-    return rollups.kpi_totals(view(spark, folder))
+    return rollups.kpi_totals(view_plan(spark, folder))
 
 
 def vendor_rollup(spark, folder):
-    return rollups.vendor_rollup(view(spark, folder))
+    return rollups.vendor_rollup(view_plan(spark, folder))
 
 
 def brand_rollup(spark, folder):
-    return rollups.brand_rollup(view(spark, folder))
+    return rollups.brand_rollup(view_plan(spark, folder))
 
 
 def vendor_leaders(spark, folder):
-    return rollups.vendor_leaders(view(spark, folder))
+    return rollups.vendor_leaders(view_plan(spark, folder))
 
 
 def brand_mix(spark, folder):
-    return rollups.brand_mix(view(spark, folder))
+    return rollups.brand_mix(view_plan(spark, folder))
 
 
 def top_profit_brands(spark, folder):
-    return rollups.top_profit_brands(view(spark, folder))
+    return rollups.top_profit_brands(view_plan(spark, folder))
 
 
 def vendor_kpis(spark, folder):
@@ -219,11 +225,11 @@ def vendor_brand_metrics(spark, folder):
 
 
 def audit_table(spark, folder):
-    return rollups.audit_table(view(spark, folder))
+    return rollups.audit_table(view_plan(spark, folder))
 
 
 def vendor_profit_ranking(spark, folder):
-    return rollups.vendor_profit_ranking(summary(spark, folder))
+    return rollups.vendor_profit_ranking(summary_plan(spark, folder))
 
 
 def vendor_dashboard_session(spark, folder):
@@ -235,35 +241,35 @@ def vendor_dashboard_session(spark, folder):
 # The twelve questions.
 
 def top_vendor_sales(spark, folder):
-    return spend.top_vendor_sales(summary(spark, folder))
+    return spend.top_vendor_sales(summary_plan(spark, folder))
 
 
 def top_brand_sales(spark, folder):
-    return spend.top_brand_sales(summary(spark, folder))
+    return spend.top_brand_sales(summary_plan(spark, folder))
 
 
 def vendor_spend(spark, folder):
-    return spend.vendor_spend(summary(spark, folder))
+    return spend.vendor_spend(summary_plan(spark, folder))
 
 
 def spend_pareto(spark, folder):
-    return spend.spend_pareto(summary(spark, folder))
+    return spend.spend_pareto(summary_plan(spark, folder))
 
 
 def spend_concentration(spark, folder):
-    return spend.spend_concentration(summary(spark, folder))
+    return spend.spend_concentration(summary_plan(spark, folder))
 
 
 def brand_vendor_performance(spark, folder):
-    return pricing.brand_vendor_performance(summary(spark, folder))
+    return pricing.brand_vendor_performance(summary_plan(spark, folder))
 
 
 def promotion_candidates(spark, folder):
-    return pricing.promotion_candidates(summary(spark, folder))
+    return pricing.promotion_candidates(summary_plan(spark, folder))
 
 
 def approx_promotion_candidates(spark, folder):
-    return pricing.promotion_candidates(summary(spark, folder), approximate=True)
+    return pricing.promotion_candidates(summary_plan(spark, folder), approximate=True)
 
 
 def bulk_price_fit(spark, folder):
@@ -291,7 +297,7 @@ def optimal_quantity_band(spark, folder):
 
 
 def vendor_turnover(spark, folder):
-    return inventory.vendor_turnover(summary(spark, folder))
+    return inventory.vendor_turnover(summary_plan(spark, folder))
 
 
 def low_turnover_vendors(spark, folder):
@@ -299,11 +305,11 @@ def low_turnover_vendors(spark, folder):
 
 
 def locked_capital(spark, folder):
-    return inventory.locked_capital(summary(spark, folder))
+    return inventory.locked_capital(summary_plan(spark, folder))
 
 
 def locked_capital_pareto(spark, folder):
-    return inventory.locked_capital_pareto(summary(spark, folder))
+    return inventory.locked_capital_pareto(summary_plan(spark, folder))
 
 
 def slow_stock_capital_review(spark, folder):
@@ -311,7 +317,7 @@ def slow_stock_capital_review(spark, folder):
 
 
 def vendor_cohorts(spark, folder):
-    return cohorts.vendor_cohorts(summary(spark, folder))
+    return cohorts.vendor_cohorts(summary_plan(spark, folder))
 
 
 def cohort_margins(spark, folder):
@@ -327,7 +333,7 @@ def margin_confidence(spark, folder):
 
 
 def concentration_report(spark, folder):
-    return reports.concentration_report(summary(spark, folder))
+    return reports.concentration_report(summary_plan(spark, folder))
 
 
 def bulk_buying_report(spark, folder):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendorlens.functions.columns import exact_sum, safe_ratio
-from vendorlens.functions.ordering import exact_quantiles, with_rank_and_running
+from vendorlens.functions.ordering import checkpointed, exact_quantiles, with_rank_and_running
 from vendorlens.operators.summary import over_summary
 
 VENDOR = ["VendorNumber", "VendorName"]
@@ -30,7 +30,7 @@ def low_turnover_vendors(summary: DataFrame, volume_q: float = 0.25, risk_q: flo
     flag those whose turnover is at or below the lower quartile of the
     kept vendors only.  Both cutoffs are exact and travel as one-row tables.
     """
-    turnover = vendor_turnover(summary)
+    turnover = checkpointed(vendor_turnover(summary))
     volume_cut = exact_quantiles(turnover, "total_purchase_qty", {"volume_cutoff": volume_q})
     kept = (turnover.crossJoin(F.broadcast(volume_cut))
             .where(F.col("total_purchase_qty") >= F.col("volume_cutoff")))
