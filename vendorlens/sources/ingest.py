@@ -62,7 +62,12 @@ def winning_extracts(spark: SparkSession, folder: str) -> dict[str, ExtractFile]
 
 def load_extract(spark: SparkSession, extract: ExtractFile, database: str | None,
                  root: str | None = None) -> tuple[int, str, str | None]:
-    """Load one file; returns (rows, status, error)."""
+    """Load one file; returns (rows, status, error).
+
+    Passes over the file: the header line, a field-count check on the raw
+    lines, type inference, and the write; the emptiness probe stops at the
+    first row and the row count is read from the written files' footers.
+    """
     try:
         path = readable_path(spark, extract.path)
         header = header_of(spark, path)
@@ -70,11 +75,11 @@ def load_extract(spark: SparkSession, extract: ExtractFile, database: str | None
             raise ValueError(f"{extract.file_name}: a row has more fields than the header "
                              f"({len(header)})")
         df = csv_scan(spark, path)
-        rows = df.count()
-        if rows == 0:
+        if df.limit(1).count() == 0:
             return 0, "empty", None
-        replace_table(df, qualified(database, extract.table_name), root)
-        return rows, "loaded", None
+        location = replace_table(df, qualified(database, extract.table_name), root)
+        # Row counts of the written version come from the Parquet footers.
+        return spark.read.parquet(location).count(), "loaded", None
     except Exception as exc:  # any failure is reported per file and the load goes on
         return 0, "failed", f"{type(exc).__name__}: {str(exc).strip().splitlines()[0][:500]}"
 
