@@ -386,6 +386,11 @@ def duplicate_line_audit(spark, folder):
         "retail_sales": (raw.sales, "SalesDollars"), "vendor_invoice": (raw.vendor_invoice, "Dollars")})
 
 
+def late_extract_lines(spark, folder):
+    raw = raw_tables_from_folder(spark, folder)
+    return audits.late_extract_lines(raw.purchases, raw.sales)
+
+
 def vendor_identity_groups(spark, folder):
     raw = raw_tables_from_folder(spark, folder)
     return identity.vendor_identity_groups(raw.purchases, raw.purchase_prices, raw.sales,
