@@ -7,8 +7,8 @@ min-label propagation: every name takes the smallest label of its numbers,
 every number the smallest label of its names, until nothing changes.
 Each round is two joins and two aggregations over the distinct
 (number, name) edges, and the labels are checkpointed so lineage stays
-short however many rounds the graph needs.  Labels only ever decrease, so
-the loop always ends.
+short however many rounds the graph needs (small label sets are kept as
+local tables instead).  Labels only ever decrease, so the loop always ends.
 """
 
 from __future__ import annotations
@@ -18,41 +18,60 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendorlens.functions.ordering import checkpointed
+from vendorlens.functions.ordering import checkpointed, materialized
 from vendorlens.functions.columns import OUTER_WHITESPACE, WHITESPACE_CLASS, normalize_name
 
 
 def vendor_name_edges(sources: Iterable[tuple[DataFrame, str]]) -> tuple[DataFrame, DataFrame]:
-    """(vendor number nodes, distinct number-name edges) from (table, number column) pairs."""
-    nodes, edges = None, None
+    """(vendor number nodes, distinct number-name edges) from (table, number column) pairs.
+
+    Rows are first reduced to distinct (number, delivered name) pairs, which
+    partial aggregation shrinks before any shuffle; names are normalised
+    only on those few pairs.
+    """
+    pairs = None
     for df, number_col in sources:
-        rows = df.where(F.col(number_col).isNotNull()).select(
-            F.col(number_col).cast("bigint").alias("num"),
-            normalize_name("VendorName").alias("name"))
-        n = rows.select("num")
-        e = rows.where(F.col("name").isNotNull() & (F.col("name") != "")).select("num", "name")
-        nodes = n if nodes is None else nodes.unionByName(n)
-        edges = e if edges is None else edges.unionByName(e)
-    return nodes.distinct(), edges.distinct()
+        p = df.where(F.col(number_col).isNotNull()).select(
+            F.col(number_col).cast("bigint").alias("num"), F.col("VendorName").alias("raw"))
+        pairs = p if pairs is None else pairs.unionByName(p)
+    pairs = materialized(pairs.distinct())
+    nodes = pairs.select("num").distinct()
+    edges = (pairs.select("num", normalize_name("raw").alias("name"))
+             .where(F.col("name").isNotNull() & (F.col("name") != "")).distinct())
+    return nodes, edges
+
 
+def connected_vendor_groups(nodes: DataFrame, edges: DataFrame,
+                            local_limit: int = 10000) -> DataFrame:
+    """Per vendor number: group_id (smallest number in its component), group_size, name_count.
 
-def connected_vendor_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per vendor number: group_id (smallest number in its component), group_size, name_count."""
-    edges = checkpointed(edges)
-    labels = checkpointed(nodes.select("num", F.col("num").alias("label")))
+    Each round's labels (one row per vendor number) are materialised: as a
+    local table after a fetch of at most ``local_limit`` rows, which also
+    tells whether any label moved, or in the checkpoint folder for larger
+    graphs.
+    """
+    spark = nodes.sparkSession
+    edges = materialized(edges, local_limit)
+    labels = materialized(nodes.select("num", F.col("num").alias("label")), local_limit)
     while True:
         by_name = (edges.join(labels, "num").groupBy("name")
                    .agg(F.min("label").alias("label")))
         from_names = (edges.join(by_name, "name").groupBy("num")
                       .agg(F.min("label").alias("via")))
-        updated = checkpointed(
-            labels.join(from_names, "num", "left")
-            .select("num", F.least("label", F.coalesce("via", "label")).alias("label"),
-                    (F.col("via") < F.col("label")).alias("moved")))
-        if updated.where(F.col("moved")).limit(1).count() == 0:
-            labels = updated.select("num", "label")
+        step = (labels.join(from_names, "num", "left")
+                .select("num", F.least("label", F.coalesce("via", "label")).alias("label"),
+                        F.coalesce(F.col("via") < F.col("label"), F.lit(False)).alias("moved")))
+        rows = step.limit(local_limit + 1).collect()
+        if len(rows) <= local_limit:
+            moved = any(r["moved"] for r in rows)
+            labels = spark.createDataFrame([(r["num"], r["label"]) for r in rows],
+                                           "num bigint, label bigint")
+        else:
+            step = checkpointed(step)
+            moved = step.where(F.col("moved")).limit(1).count() > 0
+            labels = step.select("num", "label")
+        if not moved:
             break
-        labels = updated.select("num", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     names = (edges.join(labels, "num").select("label", "name").distinct()
              .groupBy("label").agg(F.count(F.lit(1)).alias("name_count")))
