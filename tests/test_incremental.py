@@ -86,3 +86,27 @@ def test_batch_appends_resume(spark):
     table = batches.append_extract_batches(purchases, "appended_test", state)
     assert_same_rows(table, folder, "SELECT * FROM purchases")
     assert table.where(F.col("ExtractedAt").isNull()).count() == 0
+
+
+def test_new_upsert_stream_takes_over_its_tables(spark):
+    folder = data_dir(SCALE)
+    work = scratch_dir()
+    prices = read_parquet_table(spark, folder, "purchase_prices")
+    tables = summary_upsert.UpsertTables("takeover_summary", "takeover_p", "takeover_s",
+                                         "takeover_f")
+    runs = [("all", "true"), ("even", "{v} % 2 = 0")]
+    for name, cond in runs:
+        sources = {}
+        for key, table, vcol in [("purchases", "purchases", "VendorNumber"),
+                                 ("sales", "retail_sales", "VendorNo"),
+                                 ("vendor_invoice", "vendor_invoice", "VendorNumber")]:
+            rows = read_parquet_table(spark, folder, table).where(cond.format(v=vcol))
+            rows.write.parquet(f"{work}/{name}/{key}")
+            sources[key] = f"{work}/{name}/{key}"
+            if name == "even":
+                # The subset as a table folder, to state the expected result.
+                rows.write.parquet(f"{work}/even-tables/{table}.parquet")
+        result = summary_upsert.run_summary_upsert(spark, sources, prices, f"{work}/ck-{name}",
+                                                   tables)
+    prices.write.parquet(f"{work}/even-tables/purchase_prices.parquet")
+    assert_same_rows(result, f"{work}/even-tables", VENDOR_SALES_SUMMARY_SQL)

@@ -34,7 +34,8 @@ from pyspark.sql.streaming import StreamingQuery
 from vendorlens.operators.summary import (price_list_totals, priced_purchases,
                                           summary_from_totals)
 from vendorlens.schemas import PURCHASES, RETAIL_SALES, SUMMARY, VENDOR_INVOICE
-from vendorlens.sources.store import SUMMARY_TABLE, replace_table
+from vendorlens.sources.files import path_exists
+from vendorlens.sources.store import SUMMARY_TABLE, quote_name, replace_table
 from vendorlens.streaming.purchase_ingest import file_stream
 
 AMOUNT = "decimal(38,2)"
@@ -163,6 +164,15 @@ def start_summary_upsert(spark: SparkSession, sources: dict[str, str], purchase_
         folder, pattern = sources[key] if isinstance(sources[key], tuple) else (sources[key], None)
         return file_stream(spark, folder, schema, pattern, max_files_per_trigger)
 
+    if not path_exists(spark, checkpoint):
+        # A new stream owns its tables: rows merged by an earlier stream must
+        # not survive.  The tables are external, so this drops catalog entries only.
+        for table in tables:
+            if spark.catalog.tableExists(table):
+                if spark.catalog.getTable(table).tableType != "EXTERNAL":
+                    raise ValueError(f"{table} is a managed table; the upsert needs its own")
+                spark.sql(f"DROP TABLE {quote_name(table)}")
+
     events = fact_events(stream("purchases", PURCHASES), stream("sales", RETAIL_SALES),
                          stream("vendor_invoice", VENDOR_INVOICE))
     prices = price_list_totals(purchase_prices)
