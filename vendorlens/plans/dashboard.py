@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendorlens.operators import rollups
@@ -62,7 +62,10 @@ def panel_table(panels: DashboardPanels) -> DataFrame:
              ["sales_total", "gross_profit_total", "purchase_total", "avg_margin"]),
         rows(panels.leaders, "vendor leaders", F.col("rank"), F.col("VendorName"),
              ["TotalSalesDollars", "ProfitMargin"]),
-        rows(panels.brand_mix, "brand mix", F.when(F.col("is_root"), 0).otherwise(1),
+        # The mix holds at most k + 1 rows, so ranking it in one window is bounded.
+        rows(panels.brand_mix, "brand mix",
+             F.row_number().over(Window.orderBy(F.col("is_root").desc(),
+                                                F.col("TotalSalesDollars").desc(), "Brand")) - 1,
              F.coalesce(F.col("Brand").cast("string"), F.lit("root")),
              ["TotalSalesDollars", "GrossProfit"]),
         rows(panels.top_profit_brands, "top profit brands", F.col("rank"), F.col("Brand"),
