@@ -96,6 +96,15 @@ def with_rank_and_running(df: DataFrame, order: OrderSpec,
                           sums: Mapping[str, str | Column] | None = None,
                           partition_by: Iterable[str] = (), rank: str = "rank",
                           buckets: int | None = None) -> DataFrame:
+    """Add ``rank`` (1-based row number in ``order``) and running sums; see
+    ``ranked_with_totals``, which also returns the per-group totals."""
+    return ranked_with_totals(df, order, sums, partition_by, rank, buckets)[0]
+
+
+def ranked_with_totals(df: DataFrame, order: OrderSpec,
+                       sums: Mapping[str, str | Column] | None = None,
+                       partition_by: Iterable[str] = (), rank: str = "rank",
+                       buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Add ``rank`` (1-based row number in ``order``) and running sums.
 
     ``sums`` maps an output name to a numeric column; each output holds the
@@ -140,7 +149,11 @@ def with_rank_and_running(df: DataFrame, order: OrderSpec,
     for name in sums:
         key = f"__v_{name}"
         out = out.withColumn(name, F.col(f"__off{key}") + F.col(f"__run{key}"))
-    return out.select(*df.columns, rank, *sums.keys())
+    # Group totals from the per-bucket table: a few rows per group.
+    group_totals = totals.groupBy(*groups).agg(
+        F.sum("__n").alias("rows"),
+        *[F.sum(f"__tot__v_{name}").alias(name) for name in sums])
+    return out.select(*df.columns, rank, *sums.keys()), group_totals
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
@@ -160,9 +173,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     hist = (df.where(v.isNotNull())
             .groupBy(*groups, v.alias("__v"))
             .agg(F.count(F.lit(1)).alias("__c")))
-    ranked = with_rank_and_running(hist, [("__v", True)], {"__cum": "__c"}, groups,
-                                   rank="__r")
-    totals = ranked.groupBy(*groups).agg(F.sum("__c").alias("__m"))
+    ranked, group_totals = ranked_with_totals(hist, [("__v", True)], {"__cum": "__c"}, groups,
+                                              rank="__r")
+    totals = group_totals.select(*groups, F.col("__cum").alias("__m"))
     if groups:
         joined = ranked.join(totals, groups)
     else:
