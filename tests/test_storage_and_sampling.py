@@ -118,3 +118,16 @@ def test_t_critical_values(spark, dof, value):
     assert t_critical(0.975, dof) == pytest.approx(value, abs=1e-8)
     col = spark.range(1).select(t_quantile_col(0.975, F.lit(dof)).alias("t")).first().t
     assert col == pytest.approx(value, abs=1e-8)
+
+
+def test_purchase_sample_matches_population(spark):
+    purchases = read_parquet_table(spark, data_dir("sf0.01"), "purchases")
+    population = np.array([float(r.PurchasePrice) for r in
+                           pricing.purchase_lines(purchases).select("PurchasePrice").collect()])
+    for seed in (1, 42):
+        sample = np.array([float(r.PurchasePrice) for r in
+                           pricing.purchase_sample(purchases, n=2000, seed=seed).collect()])
+        # Sampling without replacement: standard error with the finite-population factor.
+        se = population.std() / np.sqrt(len(sample)) * np.sqrt(1 - len(sample) / len(population))
+        assert abs(sample.mean() - population.mean()) < 5 * se
+        assert abs(np.median(sample) - np.median(population)) < 0.1 * population.std()
