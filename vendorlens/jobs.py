@@ -272,6 +272,11 @@ def approx_promotion_candidates(spark, folder):
     return pricing.promotion_candidates(summary_plan(spark, folder), approximate=True)
 
 
+def promotion_price_share(spark, folder):
+    raw = raw_tables_from_folder(spark, folder)
+    return pricing.promotion_price_share(raw.sales, raw.purchase_prices)
+
+
 def bulk_price_fit(spark, folder):
     return pricing.bulk_price_fit(_purchases(spark, folder))
 

@@ -208,6 +208,37 @@ def optimal_quantity_band(purchases: DataFrame, q: int = 10, min_lines: int = 10
             .select("qty_band", "avg_qty", "min_qty", "max_qty", "avg_unit_price", "line_count"))
 
 
+
+def promotion_price_share(sales: DataFrame, purchase_prices: DataFrame) -> DataFrame:
+    """How much is sold below list price, per vendor and brand, and the margin given up.
+
+    The list price of a (vendor, brand) is the highest Price on its price-list
+    rows.  A sales line is promotional when its unit price is below the list
+    price; the margin given up is (list price - unit price) x units over those
+    lines.  Sales are reduced to one row per (vendor, brand, unit price)
+    before the join, so the join carries price points, not lines.
+    """
+    list_prices = (purchase_prices.groupBy("VendorNumber", "Brand")
+                   .agg(F.max("Price").alias("ListPrice"))
+                   .where(F.col("ListPrice").isNotNull()))
+    points = (sales.where(F.col("VendorNo").isNotNull())
+              .groupBy(F.col("VendorNo").alias("VendorNumber"), "Brand", "SalesPrice")
+              .agg(F.count(F.lit(1)).alias("lines"),
+                   F.sum("SalesQuantity").alias("units")))
+    priced = points.join(list_prices, ["VendorNumber", "Brand"])
+    promo = F.col("SalesPrice") < F.col("ListPrice")
+    given_up = (F.col("ListPrice") - F.col("SalesPrice")) * F.col("units")
+    return (priced.groupBy("VendorNumber", "Brand")
+            .agg(F.sum("lines").cast("bigint").alias("lines"),
+                 F.coalesce(F.sum(F.when(promo, F.col("lines"))), F.lit(0)).cast("bigint")
+                 .alias("promo_lines"),
+                 F.coalesce(F.sum(F.when(promo, F.col("units"))), F.lit(0)).cast("bigint")
+                 .alias("promo_units"),
+                 F.coalesce(F.sum(F.when(promo, given_up)), F.lit(0)).cast("double")
+                 .alias("margin_given_up"))
+            .withColumn("promo_line_share", F.col("promo_lines") / F.col("lines")))
+
+
 # DuckDB statements of the same results, used by the tests.
 _LINES = ("(SELECT Quantity, PurchasePrice FROM purchases"
           " WHERE Quantity > 0 AND PurchasePrice > 0)")
@@ -264,3 +295,17 @@ OPTIMAL_QUANTITY_BAND_SQL = f"""
 WITH bands AS ({_BANDS}), n AS (SELECT count(*) AS lines FROM {_LINES} l)
 SELECT bands.* FROM bands, n WHERE line_count >= greatest(100, floor(0.01 * lines))
 ORDER BY avg_unit_price, avg_qty LIMIT 1"""
+
+PROMOTION_PRICE_SHARE_SQL = """
+WITH lp AS (SELECT VendorNumber, Brand, max(Price) AS ListPrice FROM purchase_prices
+            GROUP BY VendorNumber, Brand HAVING max(Price) IS NOT NULL),
+s AS (SELECT r.VendorNo AS VendorNumber, r.Brand, r.SalesPrice, r.SalesQuantity, lp.ListPrice
+      FROM retail_sales r JOIN lp ON r.VendorNo = lp.VendorNumber AND r.Brand = lp.Brand)
+SELECT VendorNumber, Brand, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE SalesPrice < ListPrice) AS BIGINT) AS promo_lines,
+       CAST(coalesce(sum(SalesQuantity) FILTER (WHERE SalesPrice < ListPrice), 0) AS BIGINT)
+         AS promo_units,
+       CAST(coalesce(sum((ListPrice - SalesPrice) * SalesQuantity)
+                     FILTER (WHERE SalesPrice < ListPrice), 0) AS DOUBLE) AS margin_given_up,
+       count(*) FILTER (WHERE SalesPrice < ListPrice) / count(*) AS promo_line_share
+FROM s GROUP BY VendorNumber, Brand"""
