@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -87,3 +87,14 @@ def summed_vector(parts: DataFrame, size: int, block_size: int) -> np.ndarray:
         values = np.frombuffer(row["data"], "<f8")
         total[row["block"] * block_size:row["block"] * block_size + len(values)] = values
     return total
+
+
+def rows_where(documents: DataFrame, accepted: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose text ``accepted`` marks True, with all their columns as they are."""
+    at = documents.columns.index("text")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(accepted(batch.column(at)), pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)

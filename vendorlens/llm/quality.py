@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendorlens.llm.common import fold
+from vendorlens.llm.common import fold, rows_where
 from vendorlens.llm.samples import labelled_sample, random_texts
 from vendorlens.llm.text import Texts, slices, words
 
@@ -161,6 +161,16 @@ def score_quality(documents: DataFrame, model: QualityModel, keep: tuple[str, ..
     return kept.mapInArrow(score, f"{schema}, score double, predicted int")
 
 
+def good_documents(documents: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
+    """The documents that score ``threshold`` or more, with all their columns."""
+
+    def accepted(column: pa.Array) -> np.ndarray:
+        parts = [model.scores(shape_features(p)) for p in slices(column)]
+        return np.concatenate([*parts, np.zeros(0)]) >= threshold
+
+    return rows_where(documents, accepted)
+
+
 def quality_scores(documents: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
     """doc_id, held_out, score and predicted of every document."""
     return (score_quality(documents, fit_quality(documents, labels, folds))

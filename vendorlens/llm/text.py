@@ -107,14 +107,19 @@ class Words:
         return out
 
 
-def words(texts: Texts, between: np.ndarray = SPACES) -> Words:
-    """Find the words of each text; ``between`` marks the bytes that separate words."""
+def words(texts: Texts, between: np.ndarray = SPACES, cuts: np.ndarray | None = None) -> Words:
+    """Find the words of each text; ``between`` marks the bytes that separate words.
+
+    ``cuts`` lists places where a new word begins without such a byte.
+    """
     data, offsets = texts.data, texts.offsets
     n = len(data)
     inside = np.zeros(n + 2, bool)
     inside[1:-1] = ~between[data]
     cut = np.zeros(n + 1, bool)
     cut[offsets] = True
+    if cuts is not None:
+        cut[cuts] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
     size = 1 << max(21, int(n + 1).bit_length())

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendorlens.llm.common import fold
+from vendorlens.llm.common import fold, rows_where
 from vendorlens.llm.samples import labelled_sample
 from vendorlens.llm.text import NON_ALNUM, Texts, slices, words
 
@@ -183,6 +183,17 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: tuple[str,
     return kept.mapInArrow(score, f"{schema}, score double, predicted int")
 
 
+def civil_documents(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns."""
+    seen = model.seen()
+
+    def accepted(column: pa.Array) -> np.ndarray:
+        parts = [model.scores(part, seen) for part in slices(column)]
+        return np.concatenate([*parts, np.zeros(0)]) < threshold
+
+    return rows_where(documents, accepted)
+
+
 def toxicity_scores(documents: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
     """doc_id, held_out, score and predicted of every document."""
     return (score_toxicity(documents, fit_toxicity(documents, labels, folds))
