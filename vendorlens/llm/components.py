@@ -20,8 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stored(edges.where(F.col("a") != F.col("b"))
                    .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "edges")
-    before = None
-    while True:
+    while not _are_stars(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         larger = (both.where(F.col("b") > F.col("a")).join(least, "a")
@@ -32,9 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         smaller = (larger.join(lowest, "a")
                    .select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")))
         edges = stored(smaller.where("a != b").distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour, or only larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return (ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+            .where("smaller + larger > 1").isEmpty())

@@ -10,7 +10,7 @@ compared in full.
 Large groups of copies stay cheap.  Equal texts count once.  In each bucket
 every document is first compared with one hub, the document that lies in
 the fullest buckets; only documents that are then still in different groups
-are compared with each other.
+are compared further.
 """
 
 from __future__ import annotations
@@ -33,6 +33,16 @@ FREQUENCY_BUCKETS = 1 << 18
 # How strongly rarity counts: a shingle's weight is 1 plus this times log10(documents / frequency).
 RARITY = 0.1
 
+# Samples' lowest bits differ in a tenth of the places at a similarity of
+# 0.8, which is 4 of 40; 13 or more have a chance below one in 20,000.
+MOST_APART = 12
+# Buckets of up to this many texts are compared pair by pair.
+SMALL_BUCKET = 12
+# Members of a large group that each text outside it is compared with in one turn.
+PARTS = 8
+# Up to this many keys (8 bytes each) are sent to all executors.
+BROADCAST_KEYS = 1_000_000
+
 _SAMPLES = BANDS * BAND_ROWS
 _RNG = np.random.default_rng(41)
 _FACTORS = _RNG.integers(0, 1 << 63, _SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -178,32 +188,10 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(shared, "band"), "members")
 
-    # Links to the hub of each bucket.
-    fullness = members.groupBy("node").agg(F.sum("size").alias("fullness"))
-    hubs = (members.join(fullness, "node").groupBy("band")
-            .agg(F.max(F.struct("fullness", "node", "bits")).alias("hub")))
-    apart = F.bit_count(F.col("bits").bitwiseXOR(F.col("hub.bits")))
-    pairs = (members.join(hubs, "band").where((F.col("node") != F.col("hub.node")) & (apart <= _MOST_APART))
-             .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct())
-    links = stored(_verified(pairs, keyed, rarity, threshold), "links")
-    groups = connected_components(links.select("a", "b"))
-
-    # Links between documents of a bucket that are not in one group yet.
-    grouped = stored(members.join(groups, "node", "left").select(
-        "band", "node", "bits", F.coalesce("component", "node").alias("component")), "grouped")
-    several = (grouped.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-               .where("lo != hi").select("band"))
-    left = grouped.join(several, "band")
-    right = left.select("band", *(F.col(c).alias(f"{c}_b") for c in ("node", "bits", "component")))
-    rest = (left.join(right, "band").where(
-        (F.col("component") < F.col("component_b"))
-        & (F.bit_count(F.col("bits").bitwiseXOR(F.col("bits_b"))) <= _MOST_APART))
-        .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
-        .join(links.select("a", "b"), ["a", "b"], "left_anti"))
-    more = _verified(rest, keyed, rarity, threshold)
-    groups = connected_components(links.select("a", "b").union(more.select("a", "b")))
-
-    classes = texts.join(groups, "node", "left").select(
+    compared = stored(_texts_of(keyed, members.select("node").distinct()), "compared")
+    grouped = _grouped(members, compared, rarity, threshold)
+
+    classes = texts.join(grouped, "node", "left").select(
         "text_key", F.coalesce("component", "node").alias("component"))
     # Per text and class first, so that no group of copies meets in one task.
     firsts = rows.where("bands IS NOT NULL").groupBy("text_key").agg(
@@ -218,23 +206,83 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         (F.col("least").isNull() | (F.col("least.row_key") == F.col("row_key"))).alias("kept"))
 
 
-# Samples' lowest bits differ in a tenth of the places at a similarity of
-# 0.8, which is 4 of 40; 13 or more have a chance below one in 20,000.
-_MOST_APART = 12
+def _texts_of(keyed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, text) of the given rows; few enough keys go to the texts, not the texts to the keys."""
+    nodes = stored(nodes, "nodes")
+    if nodes.count() <= BROADCAST_KEYS:
+        nodes = F.broadcast(nodes)
+    return keyed.select(F.col("row_key").alias("node"), "text").join(nodes, "node")
 
 
-def _verified(pairs: DataFrame, keyed: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
-    """The pairs (a, b) of row keys whose texts are similar enough."""
-    pairs = stored(pairs, "pairs")
-    wanted = pairs.select("a").union(pairs.select("b")).distinct()
-    texts = stored(keyed.select(F.col("row_key").alias("a"), "text").join(wanted, "a"), "compared")
-    both = (pairs.join(texts.withColumnRenamed("text", "text_a"), "a")
-            .join(texts.select(F.col("a").alias("b"), F.col("text").alias("text_b")), "b"))
-    return (both.select("a", "b", "text_a", "text_b")
+def _verified(pairs: DataFrame, compared: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
+    """Of the pairs (a, b, group_a, group_b), the groups of those whose texts are similar enough."""
+    both = (pairs.join(compared.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(compared.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
+    return (both.select(F.col("group_a").alias("a"), F.col("group_b").alias("b"), "text_a", "text_b")
             .mapInArrow(_similarities(rarity), "a long, b long, similarity double")
             .where(F.col("similarity") >= threshold).select("a", "b").distinct())
 
 
+def _grouped(members: DataFrame, compared: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
+    """(node, component) for the nodes that share a bucket with another.
+
+    First every node is compared with its buckets' hubs.  Buckets that still
+    hold several groups are then compared pair by pair if they are small.
+    In large ones every node outside the largest group is compared with some
+    of its members and with one of the other nodes, with others each time,
+    until that links nothing more.
+    """
+    apart = F.bit_count(F.col("bits").bitwiseXOR(F.col("other.bits")))
+    pair = [F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")]
+    swapped = F.col("node") > F.col("other.node")
+
+    def pairs(candidates: DataFrame) -> DataFrame:
+        found = candidates.where((F.col("group") != F.col("other.group")) & (apart <= MOST_APART))
+        groups = [F.when(swapped, F.col("other.group")).otherwise(F.col("group")).alias("group_a"),
+                  F.when(swapped, F.col("group")).otherwise(F.col("other.group")).alias("group_b")]
+        return found.select(*pair, *groups).distinct()
+
+    def merged(links: DataFrame) -> DataFrame:
+        found = connected_components(links).withColumnRenamed("node", "group")
+        return stored(grouped.join(found, "group", "left").select(
+            "band", "node", "bits", "size", "fullness", F.coalesce("component", "group").alias("group")), "grouped")
+
+    me = F.struct("node", "bits", "group")
+    fullness = members.groupBy("node").agg(F.sum("size").alias("fullness"))
+    grouped = members.join(fullness, "node").withColumn("group", F.col("node"))
+    hubs = (grouped.groupBy("band")
+            .agg(F.max(F.struct("fullness", me.alias("other"))).alias("hub")).select("band", "hub.other"))
+    grouped = merged(_verified(pairs(grouped.join(hubs, "band")), compared, rarity, threshold))
+
+    mixed_bands = grouped.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where(
+        "lo != hi").select("band")
+    small = grouped.where(F.col("size") <= SMALL_BUCKET).join(mixed_bands, "band")
+    others = small.select("band", me.alias("other"))
+    grouped = merged(_verified(pairs(small.join(others, "band").where(F.col("node") < F.col("other.node"))),
+                               compared, rarity, threshold))
+
+    turn = 0
+    while True:
+        large = grouped.where(F.col("size") > SMALL_BUCKET)
+        sizes = large.groupBy("band", "group").agg(F.count("*").alias("n"))
+        largest = (sizes.groupBy("band").agg(F.max(F.struct("n", "group")).alias("top"), F.count("*").alias("groups"))
+                   .where("groups > 1").select("band", F.col("top.group").alias("largest")))
+        large = large.join(largest, "band")
+        outside = F.col("group") != F.col("largest")
+        # Each part of the largest group sends one member, and so do the other nodes together:
+        # first the one in the fullest buckets, then any.
+        order = F.xxhash64("node", F.lit(turn)) if turn else -F.col("fullness")
+        part = F.when(outside, -1).otherwise(F.pmod(F.xxhash64("node", F.lit(-turn - 1)), F.lit(PARTS)))
+        hubs = large.groupBy("band", part.alias("part")).agg(
+            F.min(F.struct(order.alias("order"), me.alias("other"))).alias("hub"))
+        links = stored(_verified(pairs(large.where(outside).join(hubs.select("band", "hub.other"), "band")),
+                                 compared, rarity, threshold), "links")
+        if links.isEmpty():
+            return grouped.select("node", F.col("group").alias("component")).distinct()
+        grouped = merged(links)
+        turn += 1
+
+
 def without_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One document of each class, with all columns; see ``near_duplicates``.
 
