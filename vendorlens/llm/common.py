@@ -25,7 +25,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     lost executor repeats only its own tasks.
     """
     folder = f"{ensure_checkpoint_dir(df.sparkSession)}/{name}-{unique_suffix()}"
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -45,14 +45,14 @@ _VECTOR_ARROW = pa.schema([("block", pa.int32()), ("salt", pa.int32()), ("data",
 
 
 def vector_rows(values: np.ndarray, block_size: int, salt: int = 0) -> pa.RecordBatch:
-    """A long vector as rows of ``block_size`` float64 values each; zero blocks are left out."""
+    """A long vector as rows of ``block_size`` float32 values each; zero blocks are left out."""
     blocks = [(i // block_size, values[i:i + block_size])
               for i in range(0, len(values), block_size)]
     blocks = [(i, v) for i, v in blocks if v.any()]
     return pa.RecordBatch.from_arrays(
         [pa.array([i for i, _ in blocks], pa.int32()),
          pa.array([salt] * len(blocks), pa.int32()),
-         pa.array([v.astype("<f8").tobytes() for _, v in blocks], pa.binary())],
+         pa.array([v.astype("<f4").tobytes() for _, v in blocks], pa.binary())],
         schema=_VECTOR_ARROW)
 
 
@@ -60,15 +60,15 @@ def _add_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, data in zip(batch.column(0).to_pylist(), batch.column(2)):
-            values = np.frombuffer(data.as_buffer(), "<f8")
+            values = np.frombuffer(data.as_buffer(), "<f4")
             if block in sums:
                 sums[block] += values
             else:
-                sums[block] = values.copy()
+                sums[block] = values.astype("<f8")
     if sums:
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(sums), pa.int32()), pa.array([0] * len(sums), pa.int32()),
-             pa.array([v.tobytes() for v in sums.values()], pa.binary())], schema=_VECTOR_ARROW)
+             pa.array([v.astype("<f4").tobytes() for v in sums.values()], pa.binary())], schema=_VECTOR_ARROW)
 
 
 def summed_vector(parts: DataFrame, size: int, block_size: int) -> np.ndarray:
@@ -84,7 +84,7 @@ def summed_vector(parts: DataFrame, size: int, block_size: int) -> np.ndarray:
     first = parts.repartition(width, "block", "salt").mapInArrow(_add_blocks, VECTOR_SCHEMA)
     total = np.zeros(size)
     for row in first.repartition(width, "block").mapInArrow(_add_blocks, VECTOR_SCHEMA).collect():
-        values = np.frombuffer(row["data"], "<f8")
+        values = np.frombuffer(row["data"], "<f4")
         total[row["block"] * block_size:row["block"] * block_size + len(values)] = values
     return total
 

@@ -11,9 +11,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vendorlens.llm import decontamination, near_duplicates, packing, quality, toxicity
+from vendorlens.llm import (decontamination, language_model, licences, near_duplicates, packing, quality,
+                            quality_rules, token_totals, toxicity, url_filters)
 from vendorlens.llm.common import read_table
 from vendorlens.llm.tokens import read_tokenizer
+from vendorlens.session import ensure_checkpoint_dir, unique_suffix
 
 
 def word_tokenizer(folder: str | None = None) -> str:
@@ -45,3 +47,29 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces with their place in training sequences."""
     return packing.packed(read_table(spark, folder, "documents"), word_tokenizer())
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return language_model.sequence_scores(read_table(spark, folder, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule measures of every document with the verdict on it and its source."""
+    return quality_rules.judged_by_source(read_table(spark, folder, "documents"))
+
+
+def token_totals_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """A new ledger with all documents as its first batch, and its totals."""
+    documents = read_table(spark, folder, "documents")
+    ledger = f"{ensure_checkpoint_dir(spark)}/token-ledger-{unique_suffix()}"
+    counts = token_totals.counted(documents, word_tokenizer(), "word-bpe-49k")
+    token_totals.commit(ledger, "first", token_totals.inserted(counts))
+    return token_totals.totals(spark, ledger)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    return url_filters.judged_urls(read_table(spark, folder, "pages"))
+
+
+def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return licences.licence_notices(read_table(spark, folder, "documents"))
