@@ -19,49 +19,69 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendorlens.llm.common import VECTOR_SCHEMA, fold, stored, summed_vector, vector_rows
-from vendorlens.llm.text import slices, words
+from vendorlens.llm.text import Texts, slices, words
 
 STATES = 8
 CLASSES = 1 << 14
 # Added to each word's count, and the count of a word never seen.
 ADDED = 0.1
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 8 << 20
 # Training runs over pieces of this many tokens; scoring over whole texts.
 SEGMENT = 128
 END = np.uint64(0x5EED)
 
 
+def _token_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every token of the texts, one end for each text included, and tokens per text."""
+    found = words(texts)
+    sizes = np.diff(found.bounds) + 1
+    ends = np.cumsum(sizes)
+    hashes = np.full(ends[-1], END)
+    inside = np.ones(ends[-1], bool)
+    inside[ends - 1] = False
+    hashes[inside] = found.hashes()
+    return hashes, sizes
+
+
+def _chunk(rows: pa.RecordBatch, hashes: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    held = rows.column("held_out").to_numpy(zero_copy_only=False)
+    distinct, tokens = np.unique(hashes.view(np.int64), return_inverse=True)
+    # Frequent words come first, so that most tokens are small numbers.
+    order = np.argsort(-np.bincount(tokens), kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    distinct, tokens = distinct[order], place[tokens].astype("<u4")
+    counts = np.bincount(tokens[np.repeat(~held, sizes)], minlength=len(distinct))
+    ids = rows.column("doc_id")
+    key = hash((distinct[:99].tobytes(), tokens[:9999].tobytes(), str(ids[:9]), len(tokens)))
+    values = [[key], [distinct], [counts], [ids.to_pylist()], [held], [np.cumsum(sizes)],
+              [(tokens & 0xFFFF).astype("<u2").tobytes()], [(tokens >> 16).astype("<u2").tobytes()]]
+    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()),
+             pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)],
+                                      names=["chunk", "words", "counts", "doc_ids", "held_out", "ends", "low", "high"])
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts in chunks: distinct words with their training counts, and tokens as places among them."""
-    names = ["chunk", "words", "counts", "doc_ids", "held_out", "ends", "tokens"]
     for batch in batches:
-        for texts in slices(batch.column("text"), CHUNK_BYTES):
-            found = words(texts)
-            sizes = np.diff(found.bounds) + 1
-            ends = np.cumsum(sizes)
-            hashes = np.full(ends[-1], END)
-            inside = np.ones(ends[-1], bool)
-            inside[ends - 1] = False
-            hashes[inside] = found.hashes()
-            rows = slice(texts.first, texts.first + len(texts))
-            held = batch.column("held_out")[rows].to_numpy(zero_copy_only=False)
-            distinct, tokens = np.unique(hashes.view(np.int64), return_inverse=True)
-            counts = np.bincount(tokens[np.repeat(~held, sizes)], minlength=len(distinct))
-            ids = batch.column("doc_id")[rows]
-            key = hash((distinct[:99].tobytes(), tokens[:9999].tobytes(), str(ids[:9]), len(tokens)))
-            values = [[key], [distinct], [counts], [ids.to_pylist()], [held], [ends],
-                      [tokens.astype("<u2" if len(distinct) <= 1 << 16 else "<u4").tobytes()]]
-            types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()),
-                     pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names=names)
-
-
-_CHUNK = ("chunk long, words array<long>, counts array<long>, doc_ids array<long>, held_out array<boolean>, "
-          "ends array<long>, tokens binary")
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        first = size = 0
+        for texts in slices(batch.column("text")):
+            parts.append(_token_hashes(texts))
+            size += len(texts.data)
+            end = texts.first + len(texts)
+            if size >= CHUNK_BYTES or end == len(batch):
+                yield _chunk(batch[first:end], *map(np.concatenate, zip(*parts)))
+                parts, first, size = [], end, 0
+
+
+_CHUNK = ("chunk long, words array<long>, counts array<int>, doc_ids array<long>, held_out array<boolean>, "
+          "ends array<long>, low binary, high binary")
 _SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, classes binary")
 
 
@@ -70,17 +90,15 @@ def _base_scores(total: int, distinct: int):
     scale = np.log10(total + ADDED * (distinct + 1))
 
     def run(_: tuple, chunk: pa.Table, counts: pa.Table) -> pa.Table:
-        places = counts["place"].to_numpy()
-        known = np.zeros((chunk["n_words"][0].as_py() if len(chunk) else 0) + 1, np.int64)
-        class_of = np.zeros(len(known), "<u2")
-        if len(chunk):
-            known[places] = counts["count"].to_numpy()
-            class_of[places] = counts["class"].to_numpy()
         out = []
         for row in range(len(chunk)):
+            # The chunk's own counts, replaced where other chunks have the word too.
+            known = chunk["counts"][row].values.to_numpy().astype(np.int64)
+            known[counts["place"].to_numpy()] = counts["count"].to_numpy()
+            class_of = np.where(known > 0, chunk["classes"][row].values.to_numpy(), 0).astype("<u2")
             ends = chunk["ends"][row].values.to_numpy()
-            data = chunk["tokens"][row].as_py()
-            tokens = np.frombuffer(data, "<u2" if len(data) == 2 * ends[-1] else "<u4")
+            tokens = (np.frombuffer(chunk["low"][row].as_py(), "<u2")
+                      + (np.frombuffer(chunk["high"][row].as_py(), "<u2").astype(np.int64) << 16))
             classes, seen = class_of[tokens], known[tokens]
             starts = np.concatenate([[0], ends[:-1]])
             out.append(pa.table({
@@ -246,6 +264,10 @@ def train(scored: DataFrame, share: np.ndarray, rounds: int = 4, sample: int = 1
     return model
 
 
+def _class(word: Column) -> Column:
+    return (F.pmod(word, F.lit(CLASSES - 1)) + 1).cast("int")
+
+
 def sequence_scores(documents: DataFrame, folds: int = 10) -> DataFrame:
     """log10 probabilities of every document, learnt from those outside fold 0.
 
@@ -260,17 +282,20 @@ def sequence_scores(documents: DataFrame, folds: int = 10) -> DataFrame:
     chunks = stored(rows.mapInArrow(_chunks, _CHUNK), "chunks")
     listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select(
         "chunk", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    counts = stored(listed.where("n > 0").groupBy("word").agg(F.sum("n").alias("count")), "word-counts")
+    counts = stored(listed.groupBy("word").agg(F.sum("n").alias("count"), F.count("*").alias("chunks"))
+                    .where("count > 0"), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    word_class = (F.pmod("word", F.lit(CLASSES - 1)) + 1).cast("int")
-    found = listed.join(counts, "word").select(F.col("chunk").alias("of_chunk"), "place", "count",
-                                               word_class.alias("class"))
-    texts = chunks.select("chunk", "doc_ids", "held_out", "ends", "tokens", F.size("words").alias("n_words"))
+    # A word of one chunk only has its count there already.
+    found = (chunks.select("chunk", F.posexplode("words").alias("place", "word"))
+             .join(counts.where("chunks > 1").select("word", "count"), "word")
+             .select(F.col("chunk").alias("of_chunk"), "place", "count"))
+    texts = chunks.select("chunk", "doc_ids", "held_out", "ends", "low", "high", "counts", F.transform(
+        "words", lambda w: _class(w).cast("short")).alias("classes"))
     scored = stored(texts.groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(
         _base_scores(total, distinct), _SCORED), "scored")
 
     share = np.zeros(CLASSES)
-    for row in (counts.groupBy(word_class.alias("c"))
+    for row in (counts.groupBy(_class(F.col("word")).alias("c"))
                 .agg(F.sum(F.col("count") + ADDED).alias("n")).collect()):
         share[row["c"]] = row["n"]
     model = train(scored, share) if total else None
