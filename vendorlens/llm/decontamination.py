@@ -1,6 +1,6 @@
 """Benchmark items that occur in documents, exactly or with a few edits.
 
-Texts are compared by their letters and digits only, A to Z lower-cased.
+Texts are compared by their letters and digits only, Latin ones lower-cased.
 If an item of m bytes occurs with at most k edits, the two share at least
 m - q + 1 - k * q substrings of q bytes (the q-gram lemma), all on nearly
 the same diagonal: their distance from the start of the document less that
@@ -37,7 +37,10 @@ _FILTER_BITS = 22
 def _normal(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Letters and digits of the texts, where each stood, and bounds per text."""
     at = np.flatnonzero(~NON_ALNUM[texts.data])
-    return _LOWER[texts.data[at]], at, np.searchsorted(at, texts.offsets)
+    data = _LOWER[texts.data[at]]
+    # The capitals from U+00C0 to U+00DE, whose second byte is 32 below that of the small letter.
+    data[1:][(data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)] += 32
+    return data, at, np.searchsorted(at, texts.offsets)
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
