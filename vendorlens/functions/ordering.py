@@ -70,20 +70,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
         cached.unpersist(blocking=False)
 
 
-def materialized(df: DataFrame, local_limit: int = 10000) -> DataFrame:
-    """Materialise ``df`` once: as a local table when it has at most ``local_limit`` rows,
-    else in the checkpoint folder.
-
-    Cutoff rows, per-cohort statistics and similar results are a handful of
-    rows; fetching at most ``local_limit + 1`` of them is a bounded transfer,
-    and the local table then costs nothing to broadcast or re-read.
-    """
-    rows = df.limit(local_limit + 1).collect()
-    if len(rows) <= local_limit:
-        return df.sparkSession.createDataFrame(rows, df.schema)
-    return checkpointed(df)
-
-
 def value_bounds(df: DataFrame, column: str, buckets: int) -> list:
     """Sorted distinct split points of ``column``; a bounded list of ``buckets - 1`` values."""
     probs = [i / buckets for i in range(1, buckets)]
@@ -201,8 +187,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     # One row per group: materialised so every branch that compares against
     # these cutoffs reads the same values without re-running the ranking.
     if not groups:
-        return materialized(result.select(*outputs))
-    return materialized(result.select(*groups, *outputs))
+        return checkpointed(result.select(*outputs))
+    return checkpointed(result.select(*groups, *outputs))
 
 
 def exact_quantiles_of(df: DataFrame, specs: Mapping[str, tuple[str, float]]) -> DataFrame:

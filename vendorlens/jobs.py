@@ -410,13 +410,17 @@ def append_extract_batches(spark, folder):
                                           f"{state}/state")
 
 
+def _whole_table(folder: str, name: str) -> str:
+    """A pattern for a table's path, with which a stream reads a single file or a folder of part files."""
+    return f"{folder}/{name}.parque[t]"
+
+
 def streaming_purchase_ingest(spark, folder):
     out = _scratch(spark, "purchase-stream")
     raw = raw_tables_from_folder(spark, folder)
     return purchase_ingest.run_purchase_ingest(
-        spark, folder, raw.purchase_prices,
-        purchase_ingest.IngestLocations(f"{out}/usable", f"{out}/quarantine", f"{out}/checkpoint"),
-        file_glob="purchases.parquet")
+        spark, _whole_table(folder, "purchases"), raw.purchase_prices,
+        purchase_ingest.IngestLocations(f"{out}/usable", f"{out}/quarantine", f"{out}/checkpoint"))
 
 
 def streaming_summary_upsert(spark, folder):
@@ -425,8 +429,8 @@ def streaming_summary_upsert(spark, folder):
     tables = summary_upsert.UpsertTables(
         summary="streamed_vendor_sales_summary", purchase_totals="streamed_purchase_totals",
         sales_totals="streamed_sales_totals", freight_totals="streamed_freight_totals")
-    sources = {"purchases": (folder, "purchases.parquet"),
-               "sales": (folder, "retail_sales.parquet"),
-               "vendor_invoice": (folder, "vendor_invoice.parquet")}
+    sources = {"purchases": _whole_table(folder, "purchases"),
+               "sales": _whole_table(folder, "retail_sales"),
+               "vendor_invoice": _whole_table(folder, "vendor_invoice")}
     return summary_upsert.run_summary_upsert(spark, sources, raw.purchase_prices,
                                              f"{out}/checkpoint", tables)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vendorlens.functions.columns import exact_sum
 
-from vendorlens.functions.ordering import checkpointed, exact_quantiles, materialized
+from vendorlens.functions.ordering import checkpointed, exact_quantiles
 from vendorlens.functions.stats import t_quantile_col
 from vendorlens.operators.summary import over_summary
 
@@ -33,7 +33,7 @@ def vendor_cohorts(summary: DataFrame, low_q: float = 0.25, top_q: float = 0.75)
     scored = sales.crossJoin(F.broadcast(cuts))
     top = scored.where(F.col("total_sales") >= F.col("top_cutoff")).withColumn("cohort", F.lit(TOP))
     low = scored.where(F.col("total_sales") <= F.col("low_cutoff")).withColumn("cohort", F.lit(LOW))
-    return materialized(top.unionByName(low).select("cohort", *VENDOR, "total_sales",
+    return checkpointed(top.unionByName(low).select("cohort", *VENDOR, "total_sales",
                                                     "top_cutoff", "low_cutoff"))
 
 
@@ -61,7 +61,7 @@ def margin_distribution(summary: DataFrame, points: int = 100) -> DataFrame:
         F.min("ProfitMargin").alias("lo"), F.max("ProfitMargin").alias("hi"))
     quarts = exact_quantiles(margins, "ProfitMargin", {"q1": 0.25, "median": 0.5, "q3": 0.75},
                              group_by=["cohort"])
-    stats = materialized(stats.join(quarts, "cohort").withColumn(
+    stats = checkpointed(stats.join(quarts, "cohort").withColumn(
         "h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
     smooth = (F.col("n") >= 2) & (F.col("sd") > 0)
     grid = (stats.where(smooth)

@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendorlens.functions.ordering import checkpointed, materialized
+from vendorlens.functions.ordering import checkpointed
 from vendorlens.functions.columns import OUTER_WHITESPACE, WHITESPACE_CLASS, normalize_name
 
 
@@ -34,25 +34,21 @@ def vendor_name_edges(sources: Iterable[tuple[DataFrame, str]]) -> tuple[DataFra
         p = df.where(F.col(number_col).isNotNull()).select(
             F.col(number_col).cast("bigint").alias("num"), F.col("VendorName").alias("raw"))
         pairs = p if pairs is None else pairs.unionByName(p)
-    pairs = materialized(pairs.distinct())
+    pairs = checkpointed(pairs.distinct())
     nodes = pairs.select("num").distinct()
     edges = (pairs.select("num", normalize_name("raw").alias("name"))
              .where(F.col("name").isNotNull() & (F.col("name") != "")).distinct())
     return nodes, edges
 
 
-def connected_vendor_groups(nodes: DataFrame, edges: DataFrame,
-                            local_limit: int = 10000) -> DataFrame:
+def connected_vendor_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per vendor number: group_id (smallest number in its component), group_size, name_count.
 
-    Each round's labels (one row per vendor number) are materialised: as a
-    local table after a fetch of at most ``local_limit`` rows, which also
-    tells whether any label moved, or in the checkpoint folder for larger
-    graphs.
+    Each round's labels (one row per vendor number) are kept in the
+    checkpoint folder.
     """
-    spark = nodes.sparkSession
-    edges = materialized(edges, local_limit)
-    labels = materialized(nodes.select("num", F.col("num").alias("label")), local_limit)
+    edges = checkpointed(edges)
+    labels = checkpointed(nodes.select("num", F.col("num").alias("label")))
     while True:
         by_name = (edges.join(labels, "num").groupBy("name")
                    .agg(F.min("label").alias("label")))
@@ -61,15 +57,9 @@ def connected_vendor_groups(nodes: DataFrame, edges: DataFrame,
         step = (labels.join(from_names, "num", "left")
                 .select("num", F.least("label", F.coalesce("via", "label")).alias("label"),
                         F.coalesce(F.col("via") < F.col("label"), F.lit(False)).alias("moved")))
-        rows = step.limit(local_limit + 1).collect()
-        if len(rows) <= local_limit:
-            moved = any(r["moved"] for r in rows)
-            labels = spark.createDataFrame([(r["num"], r["label"]) for r in rows],
-                                           "num bigint, label bigint")
-        else:
-            step = checkpointed(step)
-            moved = step.where(F.col("moved")).limit(1).count() > 0
-            labels = step.select("num", "label")
+        step = checkpointed(step)
+        moved = not step.where("moved").isEmpty()
+        labels = step.select("num", "label")
         if not moved:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
