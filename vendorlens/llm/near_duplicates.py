@@ -16,10 +16,11 @@ are compared further.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorlens.llm.common import stored, summed_vector, vector_rows, VECTOR_SCHEMA
@@ -223,6 +224,18 @@ def _verified(pairs: DataFrame, compared: DataFrame, rarity: np.ndarray, thresho
             .where(F.col("similarity") >= threshold).select("a", "b").distinct())
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send fewer rows to Python at once: pairs hold two texts each, often long ones."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "500")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _grouped(members: DataFrame, compared: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
     """(node, component) for the nodes that share a bucket with another.
 
@@ -243,6 +256,8 @@ def _grouped(members: DataFrame, compared: DataFrame, rarity: np.ndarray, thresh
         return found.select(*pair, *groups).distinct()
 
     def merged(links: DataFrame) -> DataFrame:
+        with _small_batches(members.sparkSession):
+            links = stored(links, "links")
         found = connected_components(links).withColumnRenamed("node", "group")
         return stored(grouped.join(found, "group", "left").select(
             "band", "node", "bits", "size", "fullness", F.coalesce("component", "group").alias("group")), "grouped")
@@ -275,8 +290,9 @@ def _grouped(members: DataFrame, compared: DataFrame, rarity: np.ndarray, thresh
         part = F.when(outside, -1).otherwise(F.pmod(F.xxhash64("node", F.lit(-turn - 1)), F.lit(PARTS)))
         hubs = large.groupBy("band", part.alias("part")).agg(
             F.min(F.struct(order.alias("order"), me.alias("other"))).alias("hub"))
-        links = stored(_verified(pairs(large.where(outside).join(hubs.select("band", "hub.other"), "band")),
-                                 compared, rarity, threshold), "links")
+        with _small_batches(members.sparkSession):
+            links = stored(_verified(pairs(large.where(outside).join(hubs.select("band", "hub.other"), "band")),
+                                     compared, rarity, threshold), "links")
         if links.isEmpty():
             return grouped.select("node", F.col("group").alias("component")).distinct()
         grouped = merged(links)

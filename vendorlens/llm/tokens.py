@@ -17,7 +17,7 @@ import pyarrow as pa
 from vendorlens.llm.text import SPACES, Texts, slices, words
 
 # Words whose ids a worker keeps; when there are more, those seen once are dropped.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 400_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
