@@ -290,9 +290,13 @@ def _grouped(members: DataFrame, compared: DataFrame, rarity: np.ndarray, thresh
         part = F.when(outside, -1).otherwise(F.pmod(F.xxhash64("node", F.lit(-turn - 1)), F.lit(PARTS)))
         hubs = large.groupBy("band", part.alias("part")).agg(
             F.min(F.struct(order.alias("order"), me.alias("other"))).alias("hub"))
+        hubs = hubs.groupBy("band").agg(F.collect_list("hub.other").alias("others"))
+        # A node meets the same hubs in several buckets: each counts once, before any pair is made.
+        candidates = (large.where(outside).join(hubs, "band").groupBy("node", "bits", "group")
+                      .agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
+                      .select("node", "bits", "group", F.explode("others").alias("other")))
         with _small_batches(members.sparkSession):
-            links = stored(_verified(pairs(large.where(outside).join(hubs.select("band", "hub.other"), "band")),
-                                     compared, rarity, threshold), "links")
+            links = stored(_verified(pairs(candidates), compared, rarity, threshold), "links")
         if links.isEmpty():
             return grouped.select("node", F.col("group").alias("component")).distinct()
         grouped = merged(links)
