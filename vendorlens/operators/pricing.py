@@ -11,8 +11,6 @@ array) followed by a ten-group aggregate.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +22,8 @@ from vendorlens.operators.rollups import analysis_rows
 from vendorlens.operators.summary import over_summary
 
 LN2 = 0.6931471805599453
+# Groups of partitions that each send their smallest keys to the last step of a sample.
+SAMPLE_GROUPS = 64
 
 
 def brand_vendor_performance(summary: DataFrame) -> DataFrame:
@@ -112,21 +112,24 @@ def purchase_sample(purchases: DataFrame, n: int = 10000, seed: int = 42) -> Dat
     """Exactly min(n, lines) lines drawn uniformly without replacement.
 
     Each line gets an independent uniform key and the n smallest keys form
-    the sample, so every subset of n lines is equally likely.  To keep the
-    final selection small on any number of partitions, only keys below a
-    threshold are considered: the threshold expects n + 10 sqrt(n) + 100
-    survivors, so fewer than n survive with probability below 1e-20; the
-    result is then checked and, failing that, the full ordering is used.
-    The sample (at most n rows) is checkpointed, so it is drawn once.
+    the sample, so every subset of n lines is equally likely.  The n smallest
+    are found within each of ``SAMPLE_GROUPS`` groups of partitions first, so
+    the last step sees a fixed number of rows however many partitions there
+    are.  The sample (at most n rows) is checkpointed, so it is drawn once.
     """
-    lines = purchase_lines(purchases).withColumn("__key", F.rand(seed))
-    total = lines.count()
-    if total <= n:
-        return lines.select("Quantity", "PurchasePrice")
-    fraction = min(1.0, (n + 10 * math.sqrt(n) + 100) / total)
-    sample = checkpointed(lines.where(F.col("__key") < fraction).orderBy("__key").limit(n))
-    if sample.count() < n:
-        sample = checkpointed(lines.orderBy("__key").limit(n))
+    spark = purchases.sparkSession
+    keyed = (purchase_lines(purchases).withColumn("__key", F.rand(seed))
+             .withColumn("__group", F.spark_partition_id() % SAMPLE_GROUPS))
+    within = Window.partitionBy("__group").orderBy("__key")
+    smallest = keyed.withColumn("__n", F.row_number().over(within)).where(F.col("__n") <= n)
+    # Up to this rank, Spark drops rows in their own partition, before the shuffle.
+    limit = "spark.sql.optimizer.windowGroupLimitThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, str(max(n, int(before))))
+    try:
+        sample = checkpointed(smallest.orderBy("__key").limit(n))
+    finally:
+        spark.conf.set(limit, before)
     return sample.select("Quantity", "PurchasePrice")
 
 
