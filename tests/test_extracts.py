@@ -112,3 +112,11 @@ def test_refresh_loads_when_missing_and_fails_naming_tables(spark, delivery):
         refresh_vendor_summary(spark, "refresh_missing", empty, table="refresh_missing_summary")
     assert err.value.missing == ["purchase_prices", "purchases", "sales", "vendor_invoice"]
     assert not spark.catalog.tableExists("refresh_missing_summary")
+
+
+def test_refresh_fails_naming_missing_columns(spark, delivery):
+    write(delivery, "vendor invoice.csv", "VendorNumber,PONumber\n1,100\n")
+    with pytest.raises(MissingTablesError) as err:
+        refresh_vendor_summary(spark, "refresh_columns", delivery, table="refresh_columns_summary")
+    assert err.value.missing == ["vendor_invoice.Freight"]
+    assert not spark.catalog.tableExists("refresh_columns.purchases")

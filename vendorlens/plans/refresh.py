@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vendorlens.operators.summary import vendor_sales_summary
-from vendorlens.sources.ingest import ingest_folder, winning_extracts
+from vendorlens.schemas import REQUIRED_COLUMNS
+from vendorlens.sources.ingest import ingest_folder, require_extract_columns, winning_extracts
 from vendorlens.sources.store import SUMMARY_TABLE, replace_table
 from vendorlens.sources.tables import (REQUIRED_TABLES, MissingTablesError, RawTables,
                                        missing_catalog_tables, raw_tables_from_catalog)
@@ -26,15 +27,15 @@ def refresh_vendor_summary(spark: SparkSession, database: str | None = None,
     """Ensure the raw tables exist, loading the extract folder when any is missing (or when
     ``force`` is set), then rebuild and store the curated summary.
 
-    Fails naming the missing tables in sorted order, before anything is
-    written, when neither the catalog nor the folder can provide them.
+    Fails naming the missing tables and columns in sorted order, before
+    anything is written, when neither the catalog nor the folder can provide
+    a table or when an extract lacks columns that the summary needs.
     """
     missing = missing_catalog_tables(spark, database, REQUIRED_TABLES)
     if (missing or force) and extract_folder:
-        offered = set(winning_extracts(spark, extract_folder))
-        unobtainable = [t for t in missing if t not in offered]
-        if unobtainable:
-            raise MissingTablesError(unobtainable)
+        loaded = {*missing, *winning_extracts(spark, extract_folder)}
+        require_extract_columns(spark, extract_folder,
+                                {t: c for t, c in REQUIRED_COLUMNS.items() if t in loaded})
         ingest_folder(spark, extract_folder, database, root)
         missing = missing_catalog_tables(spark, database, REQUIRED_TABLES)
     if missing:
