@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_dir, scratch_dir
 from vendorlens import jobs
+from vendorlens.functions.columns import normalize_name
 from vendorlens.functions.stats import t_critical
 from vendorlens.operators import pricing, profile
 from vendorlens.schemas import SUMMARY
@@ -59,6 +60,20 @@ def test_load_summary_fallback_order(spark):
     assert store.load_summary(spark, "empty_summary", folder).count() == 0
 
 
+def test_export_keeps_line_breaks_inside_names(spark):
+    # Made-up names that hold line breaks.
+    numbers = (10, 1.5, 2.25, 3, 1.0, 4, 1.0, 0.5, 0.0, 5.0, -2.5, -12.5, 0.75, 1.0)
+    df = spark.createDataFrame([(1, "Two\nlines", *numbers), (2, "Old\r\nbreak", *numbers)], SUMMARY)
+    back = store.read_summary_csv(spark, store.export_summary_csv(df, f"{scratch_dir()}/breaks"))
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_names_fold_case_in_full(spark):
+    # Made-up names.
+    df = spark.createDataFrame([("Straße Wein ",), ("STRASSE  WEIN",)], "name string")
+    assert {r[0] for r in df.select(normalize_name("name")).collect()} == {"strasse wein"}
+
+
 def test_purchase_sample_is_exact_size_and_repeatable(spark):
     purchases = read_parquet_table(spark, data_dir("sf0.01"), "purchases")
     lines = pricing.purchase_lines(purchases).count()

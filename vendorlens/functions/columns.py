@@ -26,8 +26,13 @@ def strip_unicode(c: str | Column) -> Column:
 
 
 def normalize_name(c: str | Column) -> Column:
-    """Trim outer white space, collapse inner runs to one space, fold case."""
-    inner = F.regexp_replace(strip_unicode(c), f"{WHITESPACE_CLASS}+", " ")
+    """Trim outer white space, collapse inner runs to one space, fold case.
+
+    Upper case first: it writes out letters such as the German sharp s, whose
+    lower case alone would keep two spellings of a name apart.
+    """
+    # Not one right after the other: the optimizer would drop the upper-casing.
+    inner = F.regexp_replace(F.upper(strip_unicode(c)), f"{WHITESPACE_CLASS}+", " ")
     return F.lower(inner)
 
 

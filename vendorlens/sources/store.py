@@ -84,8 +84,8 @@ def export_summary_csv(summary: DataFrame, folder: str) -> str:
 
 
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported summary back with the summary's types."""
-    return (spark.read.options(**EXPORT_OPTIONS).option("nullValue", None)
+    """Read an exported summary back with the summary's types; names may hold line breaks."""
+    return (spark.read.options(**EXPORT_OPTIONS).option("nullValue", None).option("multiLine", True)
             .schema(SUMMARY).csv(path))
 
 
