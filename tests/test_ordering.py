@@ -8,7 +8,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from vendorlens.functions.ordering import exact_quantiles, top_k, with_rank_and_running
+from vendorlens.functions.ordering import exact_quantiles, in_ranges, top_k, with_rank_and_running
 
 
 def frame(spark, values, groups=None):
@@ -22,7 +22,7 @@ def test_rank_and_running_sum_match_pandas(spark):
     # Ties, a value repeated on a third of the rows, and a few nulls.
     values = list(rng.integers(0, 50, 300).astype(float)) + [7.0] * 150 + [None] * 5
     df = frame(spark, values)
-    out = with_rank_and_running(df, [("v", False), ("id", True)], {"run": "v"}, buckets=16)
+    out = with_rank_and_running(df, [("v", False), ("id", True)], {"run": "v"}, ranges=16)
     got = out.toPandas().sort_values("rank")
     ref = df.toPandas().sort_values(["v", "id"], ascending=[False, True], na_position="last")
     assert list(got["rank"]) == list(range(1, len(values) + 1))
@@ -36,7 +36,7 @@ def test_rank_restarts_per_group(spark):
     values = [5, 3, 3, 9, 1, 1, 2]
     groups = ["a", "a", "b", "b", "b", "a", "b"]
     out = with_rank_and_running(frame(spark, values, groups), [("v", True), ("id", True)],
-                                {"run": "v"}, partition_by=["g"], buckets=3).toPandas()
+                                {"run": "v"}, partition_by=["g"], ranges=3).toPandas()
     for g, part in out.groupby("g"):
         part = part.sort_values("rank")
         assert list(part["rank"]) == list(range(1, len(part) + 1))
@@ -72,3 +72,13 @@ def test_results_survive_repartitioning(spark):
     b = with_rank_and_running(df.coalesce(1), [("v", True)], {"run": "v"}).toPandas()
     pd.testing.assert_frame_equal(a.sort_values("id").reset_index(drop=True),
                                   b.sort_values("id").reset_index(drop=True))
+
+
+def test_rows_tied_on_the_first_column_spread_over_ranges(spark):
+    df = frame(spark, [0.0] * 900 + list(range(1, 101)))
+    order = [("v", False), ("id", True)]
+    tied = in_ranges(df, order, ranges=8).where("v = 0").groupBy("__range").count().collect()
+    assert len(tied) >= 6 and max(r["count"] for r in tied) < 300
+    ranked = with_rank_and_running(df, order, {"run": "v"}, ranges=8).orderBy("rank").collect()
+    assert [r["rank"] for r in ranked] == list(range(1, 1001))
+    assert [r["id"] for r in ranked] == [*range(999, 899, -1), *range(900)]

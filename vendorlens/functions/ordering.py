@@ -1,16 +1,16 @@
 """Ranks, running sums and exact quantiles without a single-task window.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one
-task.  These helpers instead split the value range into buckets whose
-bounds come from an approximate-quantile sketch (so the buckets hold about
-equal numbers of rows), compute row numbers and running sums inside each
-bucket in parallel, and add the totals of all earlier buckets, which form a
-table of at most a few thousand rows.  The result is exact: bucket bounds
-only affect balance, never the answer.
-
-The input is checkpointed first so that the bucket statistics and the
-per-bucket windows see exactly the same rows, and so that a lost executor
-recomputes from reliable storage rather than from the raw tables.
+task.  These helpers instead range-partition the rows on all order columns,
+tag each row with its range, compute row numbers and running sums inside
+each range in parallel, and add the totals of all earlier ranges, which
+form a table of one row per range.  The result is exact: where the ranges
+begin only affects balance, never the answer.  Rows tied on the first order
+columns spread over several ranges by the later ones.
+
+The tagged rows are checkpointed so that the totals and the windows see
+exactly the same ranges, and so that a lost executor recomputes from
+reliable storage rather than from the raw tables.
 """
 
 from __future__ import annotations
@@ -27,35 +27,13 @@ from vendorlens.session import ensure_checkpoint_dir
 # nulls first when ascending, last when descending.
 OrderSpec = Sequence[tuple[str, bool]]
 
-_BUCKET = "__bucket"
+_RANGE = "__range"
 
 
 def _sort_col(name: str, ascending: bool) -> Column:
     return F.col(name).asc() if ascending else F.col(name).desc()
 
 
-def _bucket_of(value: Column, bounds: Sequence) -> Column:
-    """Index b with bounds[b-1] < value <= bounds[b], as a binary search of CASEs."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value <= F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(bounds))
-
-
-# The bucket test is a binary search written as nested CASEs; past about a
-# thousand buckets the generated code outgrows the JVM's 64 KB method limit.
-MAX_BUCKETS = 1024
-
-
-def default_bucket_count(df: DataFrame) -> int:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(2, min(4 * parts, MAX_BUCKETS))
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's reliable checkpoint folder.
 
@@ -70,72 +48,67 @@ def checkpointed(df: DataFrame) -> DataFrame:
         cached.unpersist(blocking=False)
 
 
-def value_bounds(df: DataFrame, column: str, buckets: int) -> list:
-    """Sorted distinct split points of ``column``; a bounded list of ``buckets - 1`` values."""
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(column), probs, 10000).alias("b")).first()
-    values = row["b"] if row is not None and row["b"] is not None else []
-    return sorted({v for v in values if v is not None})
+def in_ranges(df: DataFrame, order: OrderSpec, partition_by: Iterable[str] = (),
+              ranges: int | None = None) -> DataFrame:
+    """``df`` with the column ``__range``: all rows of a lower range sort before those of a higher one.
+
+    ``ranges`` defaults to the session's number of shuffle partitions.
+    """
+    count = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*[F.col(g) for g in partition_by], *[_sort_col(c, a) for c, a in order]]
+    return checkpointed(df.repartitionByRange(count, *keys).withColumn(_RANGE, F.spark_partition_id()))
 
 
 def with_rank_and_running(df: DataFrame, order: OrderSpec,
                           sums: Mapping[str, str | Column] | None = None,
                           partition_by: Iterable[str] = (), rank: str = "rank",
-                          buckets: int | None = None) -> DataFrame:
+                          ranges: int | None = None) -> DataFrame:
     """Add ``rank`` (1-based row number in ``order``) and running sums; see
     ``ranked_with_totals``, which also returns the per-group totals."""
-    return ranked_with_totals(df, order, sums, partition_by, rank, buckets)[0]
+    return ranked_with_totals(df, order, sums, partition_by, rank, ranges)[0]
 
 
 def ranked_with_totals(df: DataFrame, order: OrderSpec,
                        sums: Mapping[str, str | Column] | None = None,
                        partition_by: Iterable[str] = (), rank: str = "rank",
-                       buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
+                       ranges: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Add ``rank`` (1-based row number in ``order``) and running sums.
 
     ``sums`` maps an output name to a numeric column; each output holds the
     sum of that column over all rows up to and including this one in
     ``order``.  With ``partition_by`` the numbering restarts per group.
-    The first order column must be numeric (it defines the buckets); put a
-    unique combination of columns in ``order`` for a deterministic rank.
+    Put a unique combination of columns in ``order`` for a deterministic rank.
     """
     sums = dict(sums or {})
     groups = list(partition_by)
-    base = checkpointed(df)
-    primary, ascending = order[0]
-    bounds = value_bounds(base, primary, min(buckets or default_bucket_count(base), MAX_BUCKETS))
-    nb = len(bounds)
-    asc_bucket = _bucket_of(F.col(primary), bounds)
-    bucket = asc_bucket if ascending else F.lit(nb) - asc_bucket
-    bucket = F.when(F.col(primary).isNull(), F.lit(-1 if ascending else nb + 1)).otherwise(bucket)
-    tagged = base.withColumn(_BUCKET, bucket)
+    tagged = in_ranges(df, order, groups, ranges)
 
     value_cols = {f"__v_{name}": c if isinstance(c, Column) else F.col(c)
                   for name, c in sums.items()}
-    within = Window.partitionBy(*groups, _BUCKET).orderBy(*[_sort_col(c, a) for c, a in order])
+    within = Window.partitionBy(*groups, _RANGE).orderBy(*[_sort_col(c, a) for c, a in order])
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = tagged.withColumn("__rn", F.row_number().over(within))
     for key, c in value_cols.items():
         local = local.withColumn(f"__run{key}", F.sum(c).over(running))
 
-    totals = tagged.groupBy(*groups, _BUCKET).agg(
+    totals = tagged.groupBy(*groups, _RANGE).agg(
         F.count(F.lit(1)).alias("__n"),
         *[F.coalesce(F.sum(c), F.lit(0)).alias(f"__tot{key}") for key, c in value_cols.items()])
-    before = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(
+    before = Window.partitionBy(*groups).orderBy(_RANGE).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *groups, _BUCKET,
+        *groups, _RANGE,
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off_n"),
         *[F.coalesce(F.sum(f"__tot{key}").over(before), F.lit(0)).alias(f"__off{key}")
           for key in value_cols])
-    # Without groups the offsets table has at most nb + 2 rows: safe to broadcast.
+    # Without groups the offsets table has one row per range: safe to broadcast.
     offsets = F.broadcast(offsets) if not groups else offsets
-    out = local.join(offsets, [*groups, _BUCKET], "left")
+    out = local.join(offsets, [*groups, _RANGE], "left")
     out = out.withColumn(rank, (F.col("__off_n") + F.col("__rn")).cast("int"))
     for name in sums:
         key = f"__v_{name}"
         out = out.withColumn(name, F.col(f"__off{key}") + F.col(f"__run{key}"))
-    # Group totals from the per-bucket table: a few rows per group.
+    # Group totals from the per-range table: a few rows per group.
     group_totals = totals.groupBy(*groups).agg(
         F.sum("__n").alias("rows"),
         *[F.sum(f"__tot__v_{name}").alias(name) for name in sums])

@@ -65,7 +65,7 @@ def focus_vendor_of(view_df: DataFrame) -> tuple[int, str] | None:
 
 def focus_vendor(spark: SparkSession, folder: str) -> tuple[int, str] | None:
     """The vendor with the largest sales in the default view of ``folder``'s tables."""
-    return focus_vendor_of(view(spark, folder))
+    return focus_vendor_of(view_plan(spark, folder))
 
 
 def _purchases(spark, folder):
@@ -83,7 +83,7 @@ def build_summary_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_summary_csv(spark: SparkSession, folder: str) -> DataFrame:
-    path = store.export_summary_csv(summary(spark, folder), _scratch(spark, "summary-csv"))
+    path = store.export_summary_csv(summary_plan(spark, folder), _scratch(spark, "summary-csv"))
     return store.read_summary_csv(spark, path)
 
 
@@ -95,7 +95,7 @@ def load_summary_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_summary_types(spark: SparkSession, folder: str) -> DataFrame:
     """Store the summary with its declared types; report keys held by several rows."""
-    typed, _ = conform_summary(summary(spark, folder))
+    typed, _ = conform_summary(summary_plan(spark, folder))
     store.replace_table(typed, "vendor_sales_summary_typed")
     return conform_summary(spark.table("vendor_sales_summary_typed"))[1]
 
@@ -110,7 +110,7 @@ def sql_table_query(spark: SparkSession, folder: str) -> DataFrame:
     """Ad-hoc SQL with bound parameters over the raw tables and the curated summary."""
     for name in RAW_TABLE_NAMES:
         read_parquet_table(spark, folder, name).createOrReplaceTempView(name)
-    summary(spark, folder).createOrReplaceTempView("vendor_sales_summary_view")
+    summary_plan(spark, folder).createOrReplaceTempView("vendor_sales_summary_view")
     return table_query(spark, 
         """SELECT s.VendorNumber, s.VendorName, count(*) AS brands,
                   sum(s.TotalSalesDollars) AS sales, sum(s.GrossProfit) AS gross_profit,
@@ -306,7 +306,7 @@ def vendor_turnover(spark, folder):
 
 
 def low_turnover_vendors(spark, folder):
-    return inventory.low_turnover_vendors(summary(spark, folder))
+    return inventory.low_turnover_vendors(summary_plan(spark, folder))
 
 
 def locked_capital(spark, folder):
@@ -362,7 +362,7 @@ def price_list_join_audit(spark, folder):
 
 def unmatched_sales_audit(spark, folder):
     raw = raw_tables_from_folder(spark, folder)
-    return audits.unmatched_sales_audit(raw.sales, summary(spark, folder))
+    return audits.unmatched_sales_audit(raw.sales, summary_plan(spark, folder))
 
 
 def invoice_purchase_reconciliation(spark, folder):

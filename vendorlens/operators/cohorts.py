@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendorlens.functions.columns import exact_sum
@@ -52,8 +52,7 @@ def margin_distribution(summary: DataFrame, points: int = 100) -> DataFrame:
     """Quartiles and a Gaussian kernel density of row margins per cohort (violin plot numbers).
 
     Bandwidth is sd * n^(-1/5); the grid spans two bandwidths past the data.
-    The grid has a fixed number of points per cohort, so it is broadcast
-    to the margins and the density is an average per grid point.
+    The densities are one average per grid point, all taken in one pass over the margins.
     """
     margins = checkpointed(cohort_margins(summary).withColumnRenamed("group", "cohort"))
     stats = margins.groupBy("cohort").agg(
@@ -64,16 +63,20 @@ def margin_distribution(summary: DataFrame, points: int = 100) -> DataFrame:
     stats = checkpointed(stats.join(quarts, "cohort").withColumn(
         "h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
     smooth = (F.col("n") >= 2) & (F.col("sd") > 0)
-    grid = (stats.where(smooth)
-            .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-            .withColumn("margin", (F.col("lo") - 2 * F.col("h")) + F.col("point")
-                        * ((F.col("hi") + 2 * F.col("h")) - (F.col("lo") - 2 * F.col("h")))
-                        / F.lit(points - 1)))
-    kernel = F.exp(-F.pow((F.col("margin") - F.col("ProfitMargin")) / F.col("h"), 2) / 2) / (
-        F.col("h") * F.lit(math.sqrt(2 * math.pi)))
-    density = (margins.join(F.broadcast(grid.select("cohort", "point", "margin", "h")), "cohort")
-               .groupBy("cohort", "point", "margin").agg(F.avg(kernel).alias("density")))
-    smoothed = density.join(stats.select("cohort", "q1", "median", "q3"), "cohort")
+    low, high = F.col("lo") - 2 * F.col("h"), F.col("hi") + 2 * F.col("h")
+
+    def margin_at(point: Column) -> Column:
+        return low + point * (high - low) / F.lit(points - 1)
+
+    def kernel(point: int) -> Column:
+        apart = (margin_at(F.lit(point)) - F.col("ProfitMargin")) / F.col("h")
+        return F.exp(-F.pow(apart, 2) / 2) / (F.col("h") * F.lit(math.sqrt(2 * math.pi)))
+
+    curves = stats.where(smooth)
+    densities = (margins.join(F.broadcast(curves.select("cohort", "lo", "hi", "h")), "cohort")
+                 .groupBy("cohort").agg(F.array(*[F.avg(kernel(i)) for i in range(points)]).alias("densities")))
+    smoothed = densities.join(curves, "cohort").select(
+        "*", F.posexplode("densities").alias("point", "density")).withColumn("margin", margin_at(F.col("point")))
     flat = stats.where(~smooth | smooth.isNull()).select(
         "cohort", F.lit(None).cast("int").alias("point"), F.lit(None).cast("double").alias("margin"),
         F.lit(None).cast("double").alias("density"), "q1", "median", "q3")

@@ -3,12 +3,14 @@
 Renamed vendors and merged accounts show up as several vendor numbers that
 share a name somewhere in the extracts.  The links form a bipartite graph
 of numbers and normalized names; its connected components are found by
-min-label propagation: every name takes the smallest label of its numbers,
-every number the smallest label of its names, until nothing changes.
-Each round is two joins and two aggregations over the distinct
-(number, name) edges, and the labels are checkpointed so lineage stays
-short however many rounds the graph needs (small label sets are kept as
-local tables instead).  Labels only ever decrease, so the loop always ends.
+spreading the smallest label: every name takes the smallest label of its
+numbers, every number the smallest label of its names, and so does the
+number that was its label before.  Each number also takes its label's
+label, so distances halve and long chains of renamed vendors need few
+rounds.
+
+Each round's labels are checkpointed, so lineage stays short however many
+rounds the graph needs.  Labels only ever decrease, so the loop always ends.
 """
 
 from __future__ import annotations
@@ -54,9 +56,15 @@ def connected_vendor_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                    .agg(F.min("label").alias("label")))
         from_names = (edges.join(by_name, "name").groupBy("num")
                       .agg(F.min("label").alias("via")))
-        step = (labels.join(from_names, "num", "left")
-                .select("num", F.least("label", F.coalesce("via", "label")).alias("label"),
-                        F.coalesce(F.col("via") < F.col("label"), F.lit(False)).alias("moved")))
+        hooked = (labels.join(from_names, "num").where(F.col("via") < F.col("label"))
+                  .select(F.col("label").alias("num"), "via"))
+        jumped = labels.select("num", F.col("label").alias("at")).join(
+            labels.select(F.col("num").alias("at"), F.col("label").alias("via")), "at").select("num", "via")
+        least = (from_names.unionByName(hooked).unionByName(jumped)
+                 .groupBy("num").agg(F.min("via").alias("via")))
+        step = (labels.join(least, "num")
+                .select("num", F.least("label", "via").alias("label"),
+                        (F.col("via") < F.col("label")).alias("moved")))
         step = checkpointed(step)
         moved = not step.where("moved").isEmpty()
         labels = step.select("num", "label")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendorlens.functions.columns import exact_sum, safe_ratio
-from vendorlens.functions.ordering import checkpointed, exact_quantiles, with_rank_and_running
+from vendorlens.functions.ordering import (checkpointed, exact_quantiles, ranked_with_totals,
+                                           with_rank_and_running)
 from vendorlens.operators.summary import over_summary
 
 VENDOR = ["VendorNumber", "VendorName"]
@@ -67,9 +68,9 @@ CAPITAL_ORDER = [("locked_capital", False), ("VendorNumber", True), ("VendorName
 
 def locked_capital_pareto(summary: DataFrame) -> DataFrame:
     """Each vendor's share of locked capital, the running share and the grand total."""
-    ranked = with_rank_and_running(locked_capital(summary), CAPITAL_ORDER,
-                                   {"running": "locked_capital"})
-    total = ranked.agg(F.sum("locked_capital").alias("total_locked_capital"))
+    ranked, totals = ranked_with_totals(locked_capital(summary), CAPITAL_ORDER,
+                                        {"running": "locked_capital"})
+    total = totals.select(F.col("running").alias("total_locked_capital"))
     out = ranked.crossJoin(F.broadcast(total))
     return out.select(
         "rank", *VENDOR, "unsold_qty", "avg_unit_cost", "locked_capital",

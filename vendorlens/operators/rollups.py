@@ -126,19 +126,21 @@ def vendor_kpis(view: DataFrame, vendor_name: str) -> DataFrame:
                        "ProfitMargin", "StockTurnover")
 
 
+DETAIL_ORDER = [("TotalSalesDollars", False), ("Brand", True), ("VendorNumber", True),
+                ("TotalPurchaseDollars", True), ("GrossProfit", True)]
+
+
 def vendor_brand_detail(view: DataFrame, vendor_name: str) -> DataFrame:
     """Every brand row of the named vendor (all its numbers), ranked by sales."""
     rows = view.where(F.col("VendorName") == F.lit(vendor_name))
-    ranked = with_rank_and_running(
-        rows, [("TotalSalesDollars", False), ("Brand", True), ("VendorNumber", True),
-               ("TotalPurchaseDollars", True), ("GrossProfit", True)], rank="position")
+    ranked = with_rank_and_running(rows, DETAIL_ORDER, rank="position")
     return ranked.select("position", "Brand", "TotalPurchaseDollars", "TotalSalesDollars",
                          "GrossProfit", "ProfitMargin", "StockTurnover")
 
 
 def vendor_brand_metrics(view: DataFrame, vendor_name: str, k: int = 15) -> DataFrame:
     """The named vendor's top k brand rows in long form: sales and gross profit."""
-    detail = vendor_brand_detail(view, vendor_name).where(F.col("position") <= k)
+    detail = top_k(view.where(F.col("VendorName") == F.lit(vendor_name)), k, DETAIL_ORDER, rank="position")
     return detail.select(
         "position", "Brand",
         F.expr("stack(2, 'TotalSalesDollars', TotalSalesDollars, 'GrossProfit', GrossProfit)")

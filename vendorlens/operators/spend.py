@@ -1,7 +1,7 @@
 """Who sells the most and how concentrated purchase spend is.
 
 Spend shares need a running sum down the spend ranking.  It is computed
-after aggregating to vendors, and with the bucketed ranking of
+after aggregating to vendors, and with the range-partitioned ranking of
 ``vendorlens.functions.ordering`` so no single task holds every vendor.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vendorlens.functions.columns import EXACT_MONEY, exact_sum
 
-from vendorlens.functions.ordering import top_k, with_rank_and_running
+from vendorlens.functions.ordering import ranked_with_totals, top_k
 from vendorlens.operators.rollups import analysis_rows
 from vendorlens.operators.summary import over_summary
 
@@ -45,10 +45,10 @@ SPEND_ORDER = [("total_purchase_dollars", False), ("VendorNumber", True), ("Vend
 
 def spend_pareto(summary: DataFrame) -> DataFrame:
     """Each vendor's share of spend and the running share down the spend ranking."""
-    ranked = with_rank_and_running(
+    ranked, totals = ranked_with_totals(
         vendor_spend(summary), SPEND_ORDER,
         {"running_dollars": F.col("total_purchase_dollars").cast(EXACT_MONEY)})
-    total = ranked.agg(exact_sum("total_purchase_dollars").alias("grand_total"))
+    total = totals.select(F.col("running_dollars").cast("double").alias("grand_total"))
     out = ranked.crossJoin(F.broadcast(total))
     return out.select(
         "rank", "VendorNumber", "VendorName", "total_purchase_dollars",
@@ -64,21 +64,17 @@ def spend_concentration(summary: DataFrame, tops=(1, 3, 5, 10), threshold: float
     Vendors needed = (vendors whose running share is at most the threshold)
     + 1, so landing exactly on the threshold adds one more vendor.
     """
-    pareto = spend_pareto(summary)
-    first = pareto.agg(
+    running = F.col("cumulative_pct")
+    found = spend_pareto(summary).agg(
         F.coalesce(exact_sum("total_purchase_dollars"), F.lit(0.0)).alias("total_purchase_dollars"),
         *[F.sum(F.when(F.col("rank") <= k, F.col("purchase_share_pct"))).alias(f"top{k}_pct")
           for k in tops],
         F.count(F.lit(1)).alias("vendors"),
-        F.count_if(F.col("cumulative_pct") <= threshold).alias("under"))
+        F.count_if(running <= threshold).alias("under"),
+        F.min(F.when(running > threshold, running)).alias("vendors_for_80_pct"))
     needed = F.when(F.col("vendors") > 0, F.col("under") + 1).cast("bigint")
-    first = first.withColumn("vendors_for_80", needed)
-    share = (pareto.crossJoin(F.broadcast(first.select("vendors_for_80")))
-             .agg(F.sum(F.when(F.col("rank") <= F.col("vendors_for_80"),
-                               F.col("purchase_share_pct"))).alias("vendors_for_80_pct")))
-    return first.crossJoin(share).select(
-        "total_purchase_dollars", *[f"top{k}_pct" for k in tops], "vendors_for_80",
-        "vendors_for_80_pct")
+    return found.select("total_purchase_dollars", *[f"top{k}_pct" for k in tops],
+                        needed.alias("vendors_for_80"), "vendors_for_80_pct")
 
 
 # DuckDB statements of the same results, used by the tests.
