@@ -402,10 +402,12 @@ def vendor_identity_groups(spark, folder):
                                            raw.vendor_invoice)
 
 
-# Incremental loads.
+# Incremental loads.  ``state`` is the folder in which a job remembers what it has
+# loaded: called again with the same one, it goes on where it stopped.  Without one,
+# the job starts anew.
 
-def append_extract_batches(spark, folder):
-    state = _scratch(spark, "purchase-batches")
+def append_extract_batches(spark, folder, state=None):
+    state = state or _scratch(spark, "purchase-batches")
     return batches.append_extract_batches(_purchases(spark, folder), "purchases_appended",
                                           f"{state}/state")
 
@@ -415,22 +417,22 @@ def _whole_table(folder: str, name: str) -> str:
     return f"{folder}/{name}.parque[t]"
 
 
-def streaming_purchase_ingest(spark, folder):
-    out = _scratch(spark, "purchase-stream")
+def streaming_purchase_ingest(spark, folder, state=None):
+    """Stream purchase lines into the tables ``purchases_ingested`` and ``purchases_held``; returns the latter."""
+    out = state or _scratch(spark, "purchase-stream")
     raw = raw_tables_from_folder(spark, folder)
-    return purchase_ingest.run_purchase_ingest(
+    purchase_ingest.run_purchase_ingest(
         spark, _whole_table(folder, "purchases"), raw.purchase_prices,
         purchase_ingest.IngestLocations(f"{out}/usable", f"{out}/quarantine", f"{out}/checkpoint"))
+    store.table_over(spark, "purchases_ingested", f"{out}/usable")
+    return store.table_over(spark, "purchases_held", f"{out}/quarantine")
 
 
-def streaming_summary_upsert(spark, folder):
-    out = _scratch(spark, "summary-stream")
+def streaming_summary_upsert(spark, folder, state=None):
+    """Keep the stored summary current from streams of purchases, sales and invoices."""
+    out = state or _scratch(spark, "summary-stream")
     raw = raw_tables_from_folder(spark, folder)
-    tables = summary_upsert.UpsertTables(
-        summary="streamed_vendor_sales_summary", purchase_totals="streamed_purchase_totals",
-        sales_totals="streamed_sales_totals", freight_totals="streamed_freight_totals")
     sources = {"purchases": _whole_table(folder, "purchases"),
                "sales": _whole_table(folder, "retail_sales"),
                "vendor_invoice": _whole_table(folder, "vendor_invoice")}
-    return summary_upsert.run_summary_upsert(spark, sources, raw.purchase_prices,
-                                             f"{out}/checkpoint", tables)
+    return summary_upsert.run_summary_upsert(spark, sources, raw.purchase_prices, f"{out}/checkpoint")

@@ -63,6 +63,10 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def header_of(spark: SparkSession, path: str) -> list[str]:
+    """The extract's column names; reads its first line only, whatever the file is called."""
+    if files.is_hidden_name(path.rstrip("/").rsplit("/", 1)[-1]):
+        line = spark.sparkContext.parallelize([files.first_line(spark, path)], 1)
+        return spark.read.options(**CSV_OPTIONS).csv(line).columns
     return read_csv_text(spark, path).columns
 
 

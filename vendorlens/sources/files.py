@@ -66,6 +66,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, without reading on; empty when the file is."""
+    fs, hpath = _fs_and_path(spark, path)
+    io = spark.sparkContext._jvm.java.io
+    reader = io.BufferedReader(io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of all entries (files and folders) in ``folder``; empty when it does not exist."""
     fs, hpath = _fs_and_path(spark, folder)

@@ -58,8 +58,14 @@ def replace_table(df: DataFrame, table: str, root: str | None = None) -> str:
     return location
 
 
-def append_files(df: DataFrame, folder: str) -> None:
-    df.write.mode("append").parquet(folder)
+def table_over(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """Let ``table`` stand for the Parquet files in ``folder``; returns the table."""
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a managed table; not replacing it")
+        # Dropping an external table removes only its catalog entry, never data.
+        spark.sql(f"DROP TABLE {quote_name(table)}")
+    return spark.catalog.createTable(table, path=folder, source="parquet")
 
 
 def _plain_number(c: str) -> F.Column:

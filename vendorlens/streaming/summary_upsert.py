@@ -34,8 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vendorlens.operators.summary import (price_list_totals, priced_purchases,
                                           summary_from_totals)
 from vendorlens.schemas import PURCHASES, RETAIL_SALES, SUMMARY, VENDOR_INVOICE
-from vendorlens.sources.files import path_exists
-from vendorlens.sources.store import SUMMARY_TABLE, quote_name, replace_table
+from vendorlens.sources.store import SUMMARY_TABLE, replace_table
 from vendorlens.streaming.purchase_ingest import file_stream
 
 AMOUNT = "decimal(38,2)"
@@ -86,9 +85,9 @@ def _without_keys(rows: DataFrame, keys_of: DataFrame, keys: list[str]) -> DataF
     return rows.join(other, cond, "left_anti")
 
 
-def _upsert(changed: DataFrame, table: str, keys: list[str]) -> DataFrame:
+def _upsert(changed: DataFrame, table: str, keys: list[str], first: bool) -> DataFrame:
     spark = changed.sparkSession
-    if spark.catalog.tableExists(table):
+    if not first and spark.catalog.tableExists(table):
         kept = _without_keys(spark.table(table), changed, keys)
         merged = kept.unionByName(changed)
     else:
@@ -118,14 +117,19 @@ def _freight_rows(totals: DataFrame) -> DataFrame:
         F.col("vendor").alias("VendorNumber"), F.col("m1").alias("FreightCost"))
 
 
-def merge_batch(changed: DataFrame, price_totals: DataFrame, tables: UpsertTables) -> None:
-    """Apply one micro-batch of changed totals to the totals tables and the summary."""
+def merge_batch(changed: DataFrame, price_totals: DataFrame, tables: UpsertTables,
+                first: bool = False) -> None:
+    """Apply one micro-batch of changed totals to the totals tables and the summary.
+
+    A stream's ``first`` batch replaces what the tables held before; until
+    then readers find the earlier summary.
+    """
     changed = changed.persist()
     try:
         purchases = _upsert(_purchase_rows(changed), tables.purchase_totals,
-                            ["VendorNumber", "VendorName", "Brand"])
-        sales = _upsert(_sales_rows(changed), tables.sales_totals, ["VendorNo", "Brand"])
-        freight = _upsert(_freight_rows(changed), tables.freight_totals, ["VendorNumber"])
+                            ["VendorNumber", "VendorName", "Brand"], first)
+        sales = _upsert(_sales_rows(changed), tables.sales_totals, ["VendorNo", "Brand"], first)
+        freight = _upsert(_freight_rows(changed), tables.freight_totals, ["VendorNumber"], first)
         touched_pairs = (_purchase_rows(changed).select("VendorNumber", "Brand")
                          .unionByName(_sales_rows(changed).select(
                              F.col("VendorNo").alias("VendorNumber"), "Brand")))
@@ -136,7 +140,7 @@ def merge_batch(changed: DataFrame, price_totals: DataFrame, tables: UpsertTable
         recomputed = summary_from_totals(
             priced_purchases(affected.distinct(), price_totals), sales, freight)
         spark = changed.sparkSession
-        if spark.catalog.tableExists(tables.summary):
+        if not first and spark.catalog.tableExists(tables.summary):
             # Stored names are trimmed, so rows are replaced per (vendor, brand) pair.
             kept = _without_keys(
                 spark.table(tables.summary),
@@ -164,21 +168,12 @@ def start_summary_upsert(spark: SparkSession, sources: dict[str, str], purchase_
         folder, pattern = sources[key] if isinstance(sources[key], tuple) else (sources[key], None)
         return file_stream(spark, folder, schema, pattern, max_files_per_trigger)
 
-    if not path_exists(spark, checkpoint):
-        # A new stream owns its tables: rows merged by an earlier stream must
-        # not survive.  The tables are external, so this drops catalog entries only.
-        for table in tables:
-            if spark.catalog.tableExists(table):
-                if spark.catalog.getTable(table).tableType != "EXTERNAL":
-                    raise ValueError(f"{table} is a managed table; the upsert needs its own")
-                spark.sql(f"DROP TABLE {quote_name(table)}")
-
     events = fact_events(stream("purchases", PURCHASES), stream("sales", RETAIL_SALES),
                          stream("vendor_invoice", VENDOR_INVOICE))
     prices = price_list_totals(purchase_prices)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, prices, tables)
+        merge_batch(batch, prices, tables, first=batch_id == 0)
 
     writer = (running_totals(events).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(apply))
