@@ -45,19 +45,11 @@ def safe_ratio(numerator: str | Column, denominator: str | Column,
     return F.when(den != 0, num / den).otherwise(fallback)
 
 
-def zero_if_null(c: str | Column) -> Column:
-    return F.coalesce(col_of(c), F.lit(0))
-
-
 def sum_or_zero(c: str | Column) -> Column:
     """SUM that yields 0 instead of NULL for empty input or all-null values."""
     return F.coalesce(F.sum(col_of(c)), F.lit(0))
 
 
-def as_double(c: str | Column) -> Column:
-    return col_of(c).cast("double")
-
-
 # Money totals over the curated table are summed as decimals: the sum is then
 # exact and independent of the order in which partial sums meet, so equal
 # amounts stay equal (two spellings of a vendor with the same sales tie) and

@@ -12,9 +12,6 @@ batch already there, so nothing is written twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,16 +67,6 @@ class BatchAppender:
         if not files.rename(self.spark, staged, final) and not files.path_exists(self.spark, final):
             raise RuntimeError(f"could not publish batch {batch_id}")
 
-    def append(self, batch_id: str, df: DataFrame) -> bool:
-        """Append one batch unless it is already committed; True when written now."""
-        if batch_id in self.committed():
-            return False
-        staged = f"{self.state}/staging/{batch_id}-{unique_suffix()}"
-        df.write.mode("errorifexists").parquet(staged)
-        self.publish(batch_id, staged, self.target(df.schema))
-        self.spark.catalog.refreshTable(self.table)
-        return True
-
     def append_partitioned(self, df: DataFrame, batch_col: str) -> DataFrame:
         """Append every batch of ``df`` (one per value of ``batch_col``) in batch order.
 
@@ -103,11 +90,6 @@ class BatchAppender:
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)
 
-    def run(self, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
-        for batch_id, df in batches:
-            self.append(batch_id, df)
-        return self.spark.table(self.table)
-
 
 def utc_day(ts: str | F.Column) -> F.Column:
     """The UTC calendar day of a timestamp as 'YYYY-MM-DD', whatever the session time zone."""
@@ -116,26 +98,6 @@ def utc_day(ts: str | F.Column) -> F.Column:
     return F.date_format(F.date_from_unix_date(days), "yyyy-MM-dd")
 
 
-def extract_day_batches(purchases: DataFrame, ts_col: str = "ExtractedAt"
-                        ) -> list[tuple[str, DataFrame]]:
-    """Batches of rows sharing the UTC calendar day of ``ts_col``, in day order.
-
-    The list of days is a small driver-side value (one entry per calendar
-    day); each batch is a range filter that Parquet row-group statistics
-    can prune, since extracts arrive roughly in time order.
-    """
-    micros_per_day = 86_400_000_000
-    day = F.floor(F.unix_micros(F.col(ts_col)) / micros_per_day).cast("int")
-    days = [r[0] for r in purchases.select(day.alias("d")).distinct().orderBy("d").collect()]
-    batches = []
-    for d in days:
-        lo = F.timestamp_micros(F.lit(d * micros_per_day))
-        hi = F.timestamp_micros(F.lit((d + 1) * micros_per_day))
-        label = (date(1970, 1, 1) + timedelta(days=d)).isoformat()
-        batches.append((label, purchases.where((F.col(ts_col) >= lo) & (F.col(ts_col) < hi))))
-    return batches
-
-
 def append_extract_batches(purchases: DataFrame, table: str, state_folder: str,
                            root: str | None = None, ts_col: str = "ExtractedAt") -> DataFrame:
     """Append each UTC day of extracts to ``table`` exactly once; resumable after a stop."""
