@@ -34,6 +34,15 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert found == {i: min(j for j, p in enumerate(parent) if p == parent[i]) for i, _ in rows}
 
 
+def test_copies_among_many_pages_of_one_template(spark):
+    # Made-up pages: two of a pair are copies, and all others share only the template with them.
+    template = prose(1, 400)
+    rows = [(i, f"{template} {prose(1000 + i // 2, 20)} {prose(2000 + i, 30)}") for i in range(240)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates(documents).collect()}
+    assert found == {i: i - i % 2 for i, _ in rows}
+
+
 def test_samples_agree_with_the_weighted_jaccard_similarity():
     rng = np.random.default_rng(5)
     same = 0

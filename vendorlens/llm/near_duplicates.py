@@ -10,7 +10,9 @@ compared in full.
 Large groups of copies stay cheap.  Equal texts count once.  In each bucket
 every document is first compared with one hub, the document that lies in
 the fullest buckets; only documents that are then still in different groups
-are compared further.
+are compared further.  What large buckets still hold apart after that is
+joined on its rarest shingles, which finds every similar pair without
+making all pairs.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ SMALL_BUCKET = 12
 PARTS = 8
 # Up to this many keys (8 bytes each) are sent to all executors.
 BROADCAST_KEYS = 1_000_000
+# Bounds on sums of weights give way by this share, for rounding.
+ROUNDING = 1e-6
 
 _SAMPLES = BANDS * BAND_ROWS
 _RNG = np.random.default_rng(41)
@@ -81,10 +85,15 @@ def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
     yield vector_rows(counts, FREQUENCY_BUCKETS // 16, int(counts[:99].sum()) % 32)
 
 
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    """The document frequency of each shingle bucket, and the number of documents."""
+    return summed_vector(texts.select("text").mapInArrow(_document_frequencies, VECTOR_SCHEMA),
+                         FREQUENCY_BUCKETS + 1, FREQUENCY_BUCKETS // 16)
+
+
 def rarity_weights(texts: DataFrame) -> np.ndarray:
     """The weight of each shingle bucket, from its document frequency over all texts."""
-    counts = summed_vector(texts.select("text").mapInArrow(_document_frequencies, VECTOR_SCHEMA),
-                           FREQUENCY_BUCKETS + 1, FREQUENCY_BUCKETS // 16)
+    counts = _frequencies(texts)
     ratio = (counts[-1] + 1) / (np.minimum(counts[:-1], counts[-1]) + 1)
     return (1 + RARITY * np.log10(ratio)).astype(np.float32)
 
@@ -224,6 +233,58 @@ def _verified(pairs: DataFrame, compared: DataFrame, rarity: np.ndarray, thresho
             .where(F.col("similarity") >= threshold).select("a", "b").distinct())
 
 
+def _rarest_shingles(rarity: np.ndarray, frequencies: np.ndarray, threshold: float):
+    """Each text's shingles, rarest first, as long as they and the rest weigh ``threshold`` of the text.
+
+    ``rest`` is the weight of a shingle and all more frequent ones.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch.column("text")):
+                elements, counts, starts = _weighted_shingles(texts)
+                row = np.repeat(np.arange(len(texts)), np.diff(starts))
+                order = np.lexsort((elements, frequencies[_bucket(elements)], row))
+                elements, weights = elements[order], (counts * rarity[_bucket(elements)])[order]
+                sums = np.concatenate([[0], np.cumsum(weights)])
+                rest = sums[starts[1:]][row] - sums[:-1]
+                weight = np.diff(sums[starts])[row]
+                first = np.flatnonzero(rest >= threshold * weight * (1 - ROUNDING))
+                own = pa.array(texts.first + row[first])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("node").take(own), batch.column("group").take(own),
+                     pa.array(elements[first].view(np.int64)), pa.array(rest[first]), pa.array(weight[first])],
+                    names=["node", "group", "shingle", "rest", "weight"])
+    return run
+
+
+def _similar_pairs(nodes: DataFrame, compared: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
+    """Pairs (a, b, group_a, group_b) of ``nodes`` (node, group) from different groups that can be similar.
+
+    No pair with a similarity of ``threshold`` is missing.  What two such
+    texts share weighs at least ``threshold`` of each, so the rarest shingle
+    they share is among the rarest of both; and it weighs no more than that
+    shingle and all more frequent ones do in either text.
+    """
+    texts = stored(nodes.join(compared, "node"), "apart")
+    rarest = stored(texts.select("node", "group", "text").mapInArrow(
+        _rarest_shingles(rarity, _frequencies(texts), threshold),
+        "node long, group long, shingle long, rest double, weight double"), "rarest")
+    sizes = rarest.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+    largest = (sizes.groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("top"), F.count("*").alias("groups"))
+               .where("groups > 1").select("shingle", F.col("top.group").alias("largest")))
+    rarest = rarest.join(largest, "shingle")
+    others = rarest.select("shingle", F.struct("node", "group", "rest", "weight").alias("other"))
+    # Of each pair from two groups, one text at least is outside the shingle's largest group.
+    both = rarest.where(F.col("group") != F.col("largest")).join(others, "shingle")
+    least = threshold / (1 + threshold) * (1 - ROUNDING)
+    found = both.where((F.col("group") != F.col("other.group")) & (
+        F.least("rest", "other.rest") >= (F.col("weight") + F.col("other.weight")) * least))
+    ends = F.array_sort(F.array(F.struct("node", "group"), F.struct("other.node", "other.group")))
+    return found.select(ends.alias("ends")).distinct().select(
+        F.col("ends")[0]["node"].alias("a"), F.col("ends")[1]["node"].alias("b"),
+        F.col("ends")[0]["group"].alias("group_a"), F.col("ends")[1]["group"].alias("group_b"))
+
+
 @contextmanager
 def _small_batches(spark: SparkSession) -> Iterator[None]:
     """Send fewer rows to Python at once: pairs hold two texts each, often long ones."""
@@ -243,7 +304,8 @@ def _grouped(members: DataFrame, compared: DataFrame, rarity: np.ndarray, thresh
     hold several groups are then compared pair by pair if they are small.
     In large ones every node outside the largest group is compared with some
     of its members and with one of the other nodes, with others each time,
-    until that links nothing more.
+    until that links nothing more.  This only gathers large groups cheaply:
+    all nodes still apart are then compared with every one that is similar.
     """
     apart = F.bit_count(F.col("bits").bitwiseXOR(F.col("other.bits")))
     pair = [F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")]
@@ -298,9 +360,12 @@ def _grouped(members: DataFrame, compared: DataFrame, rarity: np.ndarray, thresh
         with _small_batches(members.sparkSession):
             links = stored(_verified(pairs(candidates), compared, rarity, threshold), "links")
         if links.isEmpty():
-            return grouped.select("node", F.col("group").alias("component")).distinct()
+            break
         grouped = merged(links)
         turn += 1
+    apart_still = large.select("node", "group").distinct()
+    grouped = merged(_verified(_similar_pairs(apart_still, compared, rarity, threshold), compared, rarity, threshold))
+    return grouped.select("node", F.col("group").alias("component")).distinct()
 
 
 def without_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
