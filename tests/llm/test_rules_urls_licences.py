@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import re
+import textwrap
 from collections import Counter
 
 from tests.llm.conftest import prose
-from vendorlens.llm.licences import licence_notices
+from vendorlens.llm.licences import NOTICES, licence_notices
 from vendorlens.llm.quality_rules import judged_by_source
 from vendorlens.llm.url_filters import judged_urls
 
@@ -66,3 +67,15 @@ def test_licences(spark, odd, empty):
     assert found[3][1:] == (0, None, None, "", "mit")
     assert found[4][4:] == ("cc-by", "cc-by,cc-by-nc") and found[5][1] == 0
     assert licence_notices(odd).count() == odd.count() and licence_notices(empty).count() == 0
+
+
+def test_notices_wrapped_over_lines(spark):
+    wrapped = [f"{prose(1, 30)}\n" + "".join(f"{sign}{line}\n" for line in textwrap.wrap(notice, 40)) + prose(2, 30)
+               for notice, _ in NOTICES for sign in ("", " * ", "# ")]
+    # The same words far apart are no notice.
+    apart = "\n".join(f"{word} {prose(i, 5)}" for i, word in enumerate(NOTICES[3][0].split()))
+    documents = spark.createDataFrame(list(enumerate([*wrapped, apart])), "doc_id long, text string")
+    found = {r["doc_id"]: (r["labels"].split(","), r["score"]) for r in licence_notices(documents).collect()}
+    for i in range(len(wrapped)):
+        assert NOTICES[i // 3][1] in found[i][0] and found[i][1] == 1
+    assert found[len(wrapped)] == ([""], 0)

@@ -1,4 +1,4 @@
-"""Licence notices in documents: short phrases, and lines that contain a known notice.
+"""Licence notices in documents: short phrases, and passages that contain a known notice.
 
 A line contains a notice if it has at least a given share of the notice's
 distinct words, in any order.  To find every such line without comparing
@@ -6,6 +6,10 @@ each with every notice, the words of a notice are ordered by how often they
 occur in the corpus: a line that has enough of them has at least one of the
 rarest few (the prefix).  The line's length, and how many rarer words it
 already lacks, rule out more before the words are counted.
+
+Notices are often wrapped over several lines.  So a run of consecutive words
+about as long as the notice contains it on the same terms, whatever line
+breaks and comment signs lie between the words.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +71,7 @@ class Notice:
     label: str
     words: np.ndarray  # rarest first
     needed: int
+    length: int  # of the longest run of words that counts as one notice
 
     @property
     def prefix(self) -> np.ndarray:
@@ -74,12 +80,13 @@ class Notice:
 
 def indexed_notices(documents: DataFrame, notices: Iterable[tuple[str, str]], share: float) -> list[Notice]:
     """The notices with their words ordered by frequency over all documents."""
-    sets = [(label, np.unique(_hashes(text))) for text, label in notices]
-    vocabulary = np.unique(np.concatenate([own for _, own in sets]))
+    sets = [(label, np.unique(own), math.ceil(len(own) / share - 1e-9))
+            for own, label in ((_hashes(text), label) for text, label in notices)]
+    vocabulary = np.unique(np.concatenate([own for _, own, _ in sets]))
     counts = summed_vector(documents.select("text").mapInArrow(_word_counts(vocabulary), VECTOR_SCHEMA),
                            len(vocabulary), len(vocabulary))
     return [Notice(label, own[np.argsort(counts[np.searchsorted(vocabulary, own)], kind="stable")],
-                   math.ceil(share * len(own) - 1e-9)) for label, own in sets]
+                   math.ceil(share * len(own) - 1e-9), length) for label, own, length in sets]
 
 
 def _contained(notices: list[Notice], found: Words, hashes: np.ndarray,
@@ -105,6 +112,36 @@ def _contained(notices: list[Notice], found: Words, hashes: np.ndarray,
                 yield int(first), notice.label, shared / len(notice.words)
 
 
+def _contained_in_runs(notices: list[Notice], hashes: np.ndarray,
+                       row: np.ndarray) -> Iterator[tuple[int, str, float]]:
+    """(first word, label, share of the notice's words) for each run of words with a notice."""
+    vocabulary = np.unique(np.concatenate([n.words for n in notices]))
+    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+    known = np.flatnonzero(vocabulary[at] == hashes)
+    at = at[known]
+    for notice in notices:
+        size = len(notice.words)
+        numbers = np.full(len(vocabulary), size)
+        numbers[np.searchsorted(vocabulary, notice.words)] = np.arange(size)
+        own = numbers[at] < size
+        place, number = known[own], numbers[at[own]]
+        # Enough words of the notice, repeated ones included, must lie close together.
+        ends = place[notice.needed - 1:]
+        begins = place[:len(ends)]
+        starts = np.flatnonzero((ends - begins < notice.length) & (row[ends] == row[begins]))
+        for i in range(0, len(starts), 4096):
+            first = starts[i:i + 4096, None]
+            run = first + np.arange(notice.length)
+            inside = run < len(place)
+            run = np.minimum(run, len(place) - 1)
+            inside &= (place[run] - place[first] < notice.length) & (row[place[run]] == row[place[first]])
+            seen = np.zeros((len(first), size + 1), bool)
+            seen[np.arange(len(first))[:, None], np.where(inside, number[run], size)] = True
+            shared = seen[:, :size].sum(1)
+            for k in np.flatnonzero(shared >= notice.needed):
+                yield int(place[first[k, 0]]), notice.label, int(shared[k]) / size
+
+
 def _scan(texts: Texts, phrases: list[tuple[np.ndarray, str]], notices: list[Notice]) -> Iterator[tuple]:
     found = words(texts, NON_ALNUM)
     hashes, bounds = found.hashes(), found.bounds
@@ -123,7 +160,9 @@ def _scan(texts: Texts, phrases: list[tuple[np.ndarray, str]], notices: list[Not
     line = np.searchsorted(breaks, found.starts, "right")
     labels: dict[int, set[str]] = {}
     scores: dict[int, float] = {}
-    for first, label, score in _contained(notices, found, hashes, line) if len(hashes) else ():
+    contained = chain(_contained(notices, found, hashes, line),
+                      _contained_in_runs(notices, hashes, row)) if len(hashes) else ()
+    for first, label, score in contained:
         labels.setdefault(int(row[first]), set()).add(label)
         scores[int(row[first])] = max(score, scores.get(int(row[first]), 0.0))
     for i, n in enumerate(np.diff(bounds).tolist()):
@@ -139,7 +178,7 @@ def licence_notices(documents: DataFrame, notices: Iterable[tuple[str, str]] = N
     Columns: doc_id, n_words, n_base (places of phrases), first_word and
     last_word (their least and greatest start), base_labels, labels (those
     of notices too) and score: 1 with a phrase, else the largest share of a
-    notice's words that a line has.  Null texts are empty; repeated rows are
+    notice's words that a line or a run of words has.  Null texts are empty; repeated rows are
     reported each on their own.
     """
     indexed = indexed_notices(documents, notices, share)
