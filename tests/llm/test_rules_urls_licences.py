@@ -55,6 +55,13 @@ def test_urls(spark):
     assert judged_urls(pages.limit(0)).count() == 0
 
 
+def test_distrust_passes_between_a_site_and_its_subdomains(spark):
+    urls = ["http://www.site.org/ads/1", "http://site.org/", "http://blog.site.org/", "http://a.b.site.org/", "http://other.org/"]
+    pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["verdict"] for r in judged_urls(pages, [("block", "www.site.org", "/ads/")]).collect()}
+    assert found == {0: "block", 1: "block", 2: "block", 3: "block", 4: "allow"}
+
+
 def test_licences(spark, odd, empty):
     texts = ["Released under the MIT License.", "so gnu\ngeneral public license, gnu general public license", None,
              "permission hereby granted free of charge to any person obtaining a copy of this software and associated files documentation is",

@@ -3,7 +3,8 @@
 Rules decide the urls they fit.  For all others the host decides: trust
 flows from hosts with allowed pages along links (personalised PageRank),
 distrust flows from hosts with blocked pages against them, to the hosts
-that link there.  A subdomain and the domain above it are linked both ways.
+that link there.  A subdomain is linked both ways with the domain above it
+and with the nearest domain above it that has pages.
 """
 
 from __future__ import annotations
@@ -44,6 +45,18 @@ def _rule(rules: Sequence[tuple[str, str, str]]) -> Column:
                   F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
+def _nearest_above(hosts: DataFrame) -> DataFrame:
+    """(a, b): each host and the nearest domain above it among ``hosts``, top-level domains left out."""
+    labels = F.split("host", r"\.")
+    names = F.transform(F.sequence(F.lit(2), F.size(labels) - 1),
+                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    # Longer names than 253 characters are no host names.
+    above = hosts.where((F.size(labels) > 2) & (F.length("host") <= 253)).select(
+        F.col("host").alias("a"), F.explode(names).alias("b"))
+    return (above.join(hosts.select(F.col("host").alias("b")), "b")
+            .groupBy("a").agg(F.max_by("b", F.length("b")).alias("b")))
+
+
 def host_links(pages: DataFrame) -> DataFrame:
     """(a, b): distinct links between hosts, from absolute links in pages and between subdomains."""
     link = r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
@@ -52,7 +65,7 @@ def host_links(pages: DataFrame) -> DataFrame:
                      .alias("b")).select("a", ascii_lower(F.col("b")).alias("b")))
     hosts = pages.select("host").distinct()
     above = hosts.select(F.col("host").alias("a"), F.regexp_extract("host", r"^[^.]+\.(.+\..+\..+)$", 1).alias("b"))
-    above = above.where("b != ''")
+    above = above.where("b != ''").union(_nearest_above(hosts))
     return links.union(above).union(above.select("b", "a")).where("a != b").distinct()
 
 
