@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import random
 import re
 import textwrap
 from collections import Counter
 
 from tests.llm.conftest import prose
-from vendorlens.llm.licences import NOTICES, licence_notices
+from vendorlens.llm.licences import NOTICES, PHRASES, licence_notices
 from vendorlens.llm.quality_rules import judged_by_source
 from vendorlens.llm.url_filters import judged_urls
 
@@ -86,3 +87,32 @@ def test_notices_wrapped_over_lines(spark):
     for i in range(len(wrapped)):
         assert NOTICES[i // 3][1] in found[i][0] and found[i][1] == 1
     assert found[len(wrapped)] == ([""], 0)
+
+
+def test_licence_phrases_match_a_plain_search(spark):
+    rng = random.Random(7)
+    vocabulary = ["gnu", "GNU", "general", "public", "license", "apache", "cc", "by", "mit", "x"]
+    texts = ["GNU General", "", "gnu", *(rng.choice([" ", "\n", "-"]).join(rng.choices(vocabulary, k=rng.randint(0, 40)))
+                                        for _ in range(300))]
+
+    def wanted(text):
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = [(i, label) for phrase, label in PHRASES for i in range(len(own))
+                  if own[i:i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places]
+        return (len(own), len(places), min(starts, default=None), max(starts, default=None),
+                ",".join(sorted({label for _, label in places})))
+
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: tuple(r)[1:6] for r in licence_notices(documents).collect()}
+    assert found == {i: wanted(text) for i, text in enumerate(texts)}
+    # Alone and before a long text, two words are no phrase.
+    for alone in (["GNU General"], ["gnu general", prose(1, 20_000)]):
+        rows = licence_notices(spark.createDataFrame(list(enumerate(alone)), "doc_id long, text string").coalesce(1))
+        assert [r["n_base"] for r in rows.collect()] == [0] * len(alone)
+
+
+def test_words_of_a_notice_scattered_over_one_line_are_no_notice(spark):
+    scattered = " ".join(f"{word} {prose(i, 5)}" for i, word in enumerate(NOTICES[-1][0].split()))
+    row = licence_notices(spark.createDataFrame([(1, scattered)], "doc_id long, text string")).first()
+    assert (row["labels"], row["score"]) == ("", 0)

@@ -1,15 +1,13 @@
 """Licence notices in documents: short phrases, and passages that contain a known notice.
 
-A line contains a notice if it has at least a given share of the notice's
-distinct words, in any order.  To find every such line without comparing
-each with every notice, the words of a notice are ordered by how often they
-occur in the corpus: a line that has enough of them has at least one of the
-rarest few (the prefix).  The line's length, and how many rarer words it
-already lacks, rule out more before the words are counted.
-
-Notices are often wrapped over several lines.  So a run of consecutive words
-about as long as the notice contains it on the same terms, whatever line
-breaks and comment signs lie between the words.
+A run of consecutive words, about as long as a notice, contains it if the run
+has at least a given share of the notice's distinct words, in any order and
+whatever line breaks and comment signs lie between them.  To find every such
+run without comparing each with every notice, the words of a notice are
+ordered by how often they occur in the corpus: a run that has enough of them
+has at least one of the rarest few (the prefix).  Runs without one, and runs
+in which the notice's words lie too far apart, are ruled out before the
+distinct words are counted.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +71,9 @@ class Notice:
     length: int  # of the longest run of words that counts as one notice
 
     @property
-    def prefix(self) -> np.ndarray:
-        return self.words[:len(self.words) - self.needed + 1]
+    def prefix(self) -> int:
+        """How many of the rarest words there are of which a run with the notice has one."""
+        return len(self.words) - self.needed + 1
 
 
 def indexed_notices(documents: DataFrame, notices: Iterable[tuple[str, str]], share: float) -> list[Notice]:
@@ -89,31 +87,8 @@ def indexed_notices(documents: DataFrame, notices: Iterable[tuple[str, str]], sh
                    math.ceil(share * len(own) - 1e-9), length) for label, own, length in sets]
 
 
-def _contained(notices: list[Notice], found: Words, hashes: np.ndarray,
-               line: np.ndarray) -> Iterator[tuple[int, str, float]]:
-    """(first word of the line, label, share of the notice's words) for each line with a notice."""
-    prefixes = np.unique(np.concatenate([n.prefix for n in notices]))
-    at = np.minimum(np.searchsorted(prefixes, hashes), len(prefixes) - 1)
-    hits = np.flatnonzero(prefixes[at] == hashes)
-    for number in np.unique(line[hits]):
-        first, last = np.searchsorted(line, [number, number + 1])
-        if last - first < min(n.needed for n in notices):
-            continue
-        own = np.unique(hashes[first:last])
-        for notice in notices:
-            if len(own) < notice.needed:
-                continue
-            rare = np.flatnonzero(np.isin(notice.prefix, own, assume_unique=True))
-            # All words before the first shared one are missing.
-            if not len(rare) or len(notice.words) - rare[0] < notice.needed:
-                continue
-            shared = int(np.isin(notice.words, own, assume_unique=True).sum())
-            if shared >= notice.needed:
-                yield int(first), notice.label, shared / len(notice.words)
-
-
-def _contained_in_runs(notices: list[Notice], hashes: np.ndarray,
-                       row: np.ndarray) -> Iterator[tuple[int, str, float]]:
+def _contained(notices: list[Notice], hashes: np.ndarray,
+               row: np.ndarray) -> Iterator[tuple[int, str, float]]:
     """(first word, label, share of the notice's words) for each run of words with a notice."""
     vocabulary = np.unique(np.concatenate([n.words for n in notices]))
     at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
@@ -128,7 +103,10 @@ def _contained_in_runs(notices: list[Notice], hashes: np.ndarray,
         # Enough words of the notice, repeated ones included, must lie close together.
         ends = place[notice.needed - 1:]
         begins = place[:len(ends)]
-        starts = np.flatnonzero((ends - begins < notice.length) & (row[ends] == row[begins]))
+        near = (ends - begins < notice.length) & (row[ends] == row[begins])
+        rare = np.concatenate([[0], np.cumsum(number < notice.prefix)])
+        last = np.searchsorted(place, begins + notice.length)
+        starts = np.flatnonzero(near & (rare[last] > rare[:len(begins)]))
         for i in range(0, len(starts), 4096):
             first = starts[i:i + 4096, None]
             run = first + np.arange(notice.length)
@@ -149,20 +127,15 @@ def _scan(texts: Texts, phrases: list[tuple[np.ndarray, str]], notices: list[Not
     places: dict[int, list[int]] = {}
     base: dict[int, set[str]] = {}
     for phrase, label in phrases:
-        at = np.flatnonzero(hashes[:len(hashes) - len(phrase) + 1] == phrase[0])
+        at = np.flatnonzero(hashes[:max(0, len(hashes) - len(phrase) + 1)] == phrase[0])
         for i in range(1, len(phrase)):
             at = at[(hashes[at + i] == phrase[i]) & (row[at + i] == row[at])]
         for place in at.tolist():
             places.setdefault(int(row[place]), []).append(place - int(bounds[row[place]]))
             base.setdefault(int(row[place]), set()).add(label)
-    # Lines are numbered over all texts; a text begins a new one.
-    breaks = np.union1d(np.flatnonzero(texts.data == 10), texts.offsets)
-    line = np.searchsorted(breaks, found.starts, "right")
     labels: dict[int, set[str]] = {}
     scores: dict[int, float] = {}
-    contained = chain(_contained(notices, found, hashes, line),
-                      _contained_in_runs(notices, hashes, row)) if len(hashes) else ()
-    for first, label, score in contained:
+    for first, label, score in _contained(notices, hashes, row) if len(hashes) else ():
         labels.setdefault(int(row[first]), set()).add(label)
         scores[int(row[first])] = max(score, scores.get(int(row[first]), 0.0))
     for i, n in enumerate(np.diff(bounds).tolist()):
@@ -178,8 +151,8 @@ def licence_notices(documents: DataFrame, notices: Iterable[tuple[str, str]] = N
     Columns: doc_id, n_words, n_base (places of phrases), first_word and
     last_word (their least and greatest start), base_labels, labels (those
     of notices too) and score: 1 with a phrase, else the largest share of a
-    notice's words that a line or a run of words has.  Null texts are empty; repeated rows are
-    reported each on their own.
+    notice's words that a run of words has.  Null texts are empty; repeated
+    rows are reported each on their own.
     """
     indexed = indexed_notices(documents, notices, share)
     phrases = [(_hashes(text), label) for text, label in PHRASES]
