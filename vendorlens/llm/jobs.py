@@ -1,8 +1,9 @@
 """Corpus jobs over a folder of tables, with the settings used in production.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars),
-``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text) and
-``pages`` (page_id, url, html) as ``<name>.parquet``.
+``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text),
+``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label)
+as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vendorlens.llm import (decontamination, language_model, licences, near_duplicates, packing, quality,
-                            quality_rules, token_totals, toxicity, url_filters)
+from vendorlens.llm import (byte_pairs, decontamination, language_model, licences, near_duplicates, packing, quality,
+                            quality_rules, token_totals, toxicity, url_filters, vector_codes)
 from vendorlens.llm.common import read_table
 from vendorlens.llm.tokens import read_tokenizer
 from vendorlens.session import ensure_checkpoint_dir, unique_suffix
@@ -73,3 +75,23 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
     return licences.licence_notices(read_table(spark, folder, "documents"))
+
+
+def byte_pair_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Number and digest of each document's byte-level BPE ids, and the digest of the bytes decoded from them.
+
+    Two copies of a corpus, or two versions of the encoder, can be compared
+    by these without storing all ids.
+    """
+    ranks = byte_pairs.read_ranks(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"],
+                                               "byte_bpe_50k.tiktoken"))
+    tokens = byte_pairs.decoded(byte_pairs.encoded(read_table(spark, folder, "documents"), ranks), ranks)
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                         F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding in hexadecimal, with its error and that of its label."""
+    codes = vector_codes.with_label_errors(vector_codes.vector_codes(read_table(spark, folder, "embeddings")))
+    return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256")
