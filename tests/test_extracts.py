@@ -120,3 +120,13 @@ def test_refresh_fails_naming_missing_columns(spark, delivery):
         refresh_vendor_summary(spark, "refresh_columns", delivery, table="refresh_columns_summary")
     assert err.value.missing == ["vendor_invoice.Freight"]
     assert not spark.catalog.tableExists("refresh_columns.purchases")
+
+
+def test_failed_refresh_leaves_every_table_as_it_was(spark, delivery):
+    write(delivery, "sales.csv", SALES.splitlines()[0] + "\n")
+    os.remove(os.path.join(delivery, "SALES.csv"))
+    spark.sql("CREATE DATABASE refresh_kept")
+    with pytest.raises(MissingTablesError) as err:
+        refresh_vendor_summary(spark, "refresh_kept", delivery, table="refresh_kept_summary")
+    assert err.value.missing == ["sales"]
+    assert not spark.catalog.listTables("refresh_kept")

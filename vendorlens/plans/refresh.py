@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vendorlens.operators.summary import vendor_sales_summary
 from vendorlens.schemas import REQUIRED_COLUMNS
-from vendorlens.sources.ingest import ingest_folder, require_extract_columns, winning_extracts
+from vendorlens.sources.ingest import require_extract_columns, show_staged, stage_folder, winning_extracts
 from vendorlens.sources.store import SUMMARY_TABLE, replace_table
 from vendorlens.sources.tables import (REQUIRED_TABLES, MissingTablesError, RawTables,
                                        missing_catalog_tables, raw_tables_from_catalog)
 
 
 def build_vendor_sales_summary(raw: RawTables, table: str = SUMMARY_TABLE,
-                               root: str | None = None) -> DataFrame:
+                               root: str | None = None, made_from: str | None = None) -> DataFrame:
     """Build the curated summary from ``raw`` and replace the stored ``table`` whole."""
     summary = vendor_sales_summary(raw.purchases, raw.purchase_prices, raw.sales,
                                    raw.vendor_invoice)
-    replace_table(summary, table, root)
+    replace_table(summary, table, root, made_from)
     return summary.sparkSession.table(table)
 
 
@@ -27,17 +27,20 @@ def refresh_vendor_summary(spark: SparkSession, database: str | None = None,
     """Ensure the raw tables exist, loading the extract folder when any is missing (or when
     ``force`` is set), then rebuild and store the curated summary.
 
-    Fails naming the missing tables and columns in sorted order, before
-    anything is written, when neither the catalog nor the folder can provide
-    a table or when an extract lacks columns that the summary needs.
+    Fails naming the missing tables and columns in sorted order when neither
+    the catalog nor the folder can provide a table, or when an extract lacks
+    columns that the summary needs.  All files are staged before any table
+    changes, so a failed refresh leaves every table as it was.
     """
     missing = missing_catalog_tables(spark, database, REQUIRED_TABLES)
     if (missing or force) and extract_folder:
         loaded = {*missing, *winning_extracts(spark, extract_folder)}
         require_extract_columns(spark, extract_folder,
                                 {t: c for t, c in REQUIRED_COLUMNS.items() if t in loaded})
-        ingest_folder(spark, extract_folder, database, root)
-        missing = missing_catalog_tables(spark, database, REQUIRED_TABLES)
+        staged = stage_folder(spark, extract_folder, database, root)
+        missing = sorted(set(missing) - {s.extract.table_name for s in staged if s.location})
+        if not missing:
+            show_staged(spark, staged)
     if missing:
         raise MissingTablesError(missing)
     return build_vendor_sales_summary(raw_tables_from_catalog(spark, database), table, root)

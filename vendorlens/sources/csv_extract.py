@@ -5,7 +5,7 @@ which commas are kept and a doubled quote stands for one quote.  Values keep
 their spaces, case and Unicode.  A field equal to one of the missing-value
 tokens (or empty) is null.  Column types are then inferred from the
 non-null values: integers become bigint, other numbers double, anything
-else (dates included) stays text.
+else (dates included) stays text.  A column without any value is double.
 
 Spark's CSV reader does the parsing, so files split across tasks.  It reads
 every field as text with a single null marker, so the token list is applied
@@ -15,7 +15,7 @@ column, the values that fail to read as an integer or as a number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,19 +76,26 @@ def null_tokens_to_null(df: DataFrame) -> DataFrame:
                        .otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns])
 
 
+def reads_as_integer(text: Column) -> Column:
+    return text.rlike(INTEGER_PATTERN) & F.trim(text).try_cast("bigint").isNotNull()
+
+
+def reads_as_number(text: Column) -> Column:
+    return text.rlike(NUMBER_PATTERN)
+
+
 def infer_column_types(df: DataFrame) -> dict[str, T.DataType]:
-    """bigint when every non-null value is an integer, else double when all are numbers."""
+    """bigint when every non-null value is an integer, double when all are numbers or there are none."""
     aggs = []
     for i, c in enumerate(df.columns):
         v = F.col(f"`{c}`")
-        is_int = v.rlike(INTEGER_PATTERN) & F.trim(v).try_cast("bigint").isNotNull()
-        is_num = v.rlike(NUMBER_PATTERN)
-        aggs += [F.count_if(v.isNotNull() & ~is_int).alias(f"i{i}"),
-                 F.count_if(v.isNotNull() & ~is_num).alias(f"n{i}")]
+        aggs += [F.count_if(v.isNotNull() & ~reads_as_integer(v)).alias(f"i{i}"),
+                 F.count_if(v.isNotNull() & ~reads_as_number(v)).alias(f"n{i}"),
+                 F.count(v).alias(f"values{i}")]
     row = df.agg(*aggs).first()
     types = {}
     for i, c in enumerate(df.columns):
-        if row[f"i{i}"] == 0:
+        if row[f"i{i}"] == 0 and row[f"values{i}"] > 0:
             types[c] = T.LongType()
         elif row[f"n{i}"] == 0:
             types[c] = T.DoubleType()
@@ -97,11 +104,10 @@ def infer_column_types(df: DataFrame) -> dict[str, T.DataType]:
     return types
 
 
-def _cast(c: str, dtype: T.DataType) -> Column:
-    v = F.col(f"`{c}`")
-    if isinstance(dtype, T.StringType):
-        return v.alias(c)
-    return F.trim(v).cast(dtype).alias(c)
+def typed_columns(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
+    """Text columns read as the given types."""
+    return df.select(*[F.col(f"`{c}`") if isinstance(t, T.StringType) else F.trim(F.col(f"`{c}`")).cast(t).alias(c)
+                       for c, t in types.items()])
 
 
 def csv_scan(spark: SparkSession, path: str, schema: dict[str, T.DataType] | None = None
@@ -111,17 +117,43 @@ def csv_scan(spark: SparkSession, path: str, schema: dict[str, T.DataType] | Non
     known = dict(schema or {})
     unknown = [c for c in text.columns if c not in known]
     inferred = infer_column_types(text.select(*[f"`{c}`" for c in unknown])) if unknown else {}
-    types = {**inferred, **known}
-    return text.select(*[_cast(c, types[c]) for c in text.columns])
+    return typed_columns(text, {c: {**inferred, **known}[c] for c in text.columns})
+
+
+# A field with the comma before it: in quotes (with whatever follows them), with a quote
+# that never closes, or plain.  A quote within a plain field is an ordinary character.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|"(?:[^"]++|"")*+$|[^,]*+)'
 
 
-def field_count(line: Column) -> Column:
-    """Number of fields in a CSV line: commas outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "")
-    return F.size(F.split(unquoted, ",", -1))
+def line_fields(line: Column) -> Column:
+    """The fields of a CSV line as they stand there, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN))
+
+
+def field_value(field: Column) -> Column:
+    """A field's text without its quotes; null for an empty field and the missing-value tokens."""
+    inner = F.regexp_replace(F.regexp_replace(field, r'^"((?:[^"]++|"")*+)"?', "$1"), '""', '"')
+    text = F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(~text.isin("", *NULL_TOKENS), text)
 
 
 def overlong_rows(spark: SparkSession, path: str, header_fields: int) -> DataFrame:
     """Data lines carrying more fields than the header (the CSV reader would drop the extras)."""
     lines = spark.read.text(path)
-    return lines.where((F.length("value") > 0) & (field_count(F.col("value")) > header_fields))
+    return lines.where((F.length("value") > 0) & (F.size(line_fields(F.col("value"))) > header_fields))
+
+
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(line_no, line): the file's lines, numbered from 1.
+
+    Tasks read blocks of the file.  A line's number is its place within its
+    block plus the lines of all blocks before, of which there is one row per
+    block.
+    """
+    lines = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_block_start").alias("block"),
+                                         F.monotonically_increasing_id().alias("place"))
+    blocks = lines.groupBy("block").agg(F.count("*").alias("lines"), F.min("place").alias("first"))
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("block", (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first")).alias("offset"))
+    return lines.join(F.broadcast(offsets), "block").select(
+        (F.col("place") + F.col("offset") + 1).alias("line_no"), "line")

@@ -9,10 +9,15 @@ fields than its header fails; a header-only file is reported as empty and
 leaves any existing table alone; a failure never stops the other files and
 never touches the existing table, because each table is replaced only by
 swapping to a fully written new version.
+
+The catalog takes only letters, digits and underscores in names.  Any other
+character of a table's name is written there as its code point: the table
+``sales.2024`` is stored as ``sales_x2e_2024``.
 """
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +26,7 @@ from pyspark.sql import types as T
 from vendorlens.schemas import REQUIRED_COLUMNS
 from vendorlens.sources.csv_extract import csv_scan, header_of, overlong_rows, readable_path
 from vendorlens.sources.files import list_files
-from vendorlens.sources.store import replace_table
+from vendorlens.sources.store import show_version, write_version
 from vendorlens.sources.tables import MissingTablesError, qualified
 
 REPORT_SCHEMA = T.StructType([
@@ -60,14 +65,36 @@ def winning_extracts(spark: SparkSession, folder: str) -> dict[str, ExtractFile]
     return winners
 
 
-def load_extract(spark: SparkSession, extract: ExtractFile, database: str | None,
-                 root: str | None = None) -> tuple[int, str, str | None]:
-    """Load one file; returns (rows, status, error).
+def catalog_name(table_name: str) -> str:
+    """The name under which the catalog holds a table."""
+    return re.sub(r"[^A-Za-z0-9_]", lambda c: f"_x{ord(c[0]):x}_", table_name)
+
+
+class StagedExtract(NamedTuple):
+    """What became of one file.  ``location`` holds its rows, which readers see once shown."""
+
+    extract: ExtractFile
+    table: str
+    rows: int = 0
+    status: str = "failed"
+    error: str | None = None
+    location: str | None = None
+
+    def failed(self, error: Exception) -> StagedExtract:
+        text = str(error).strip().splitlines() or [""]
+        return self._replace(rows=0, status="failed", location=None,
+                             error=f"{type(error).__name__}: {text[0][:500]}")
+
+
+def stage_extract(spark: SparkSession, extract: ExtractFile, database: str | None,
+                  root: str | None = None) -> StagedExtract:
+    """Write one file's rows as a new version of its table, which readers don't see yet.
 
     Passes over the file: the header line, a field-count check on the raw
     lines, type inference, and the write; the emptiness probe stops at the
     first row and the row count is read from the written files' footers.
     """
+    staged = StagedExtract(extract, qualified(database, catalog_name(extract.table_name)))
     try:
         path = readable_path(spark, extract.path)
         header = header_of(spark, path)
@@ -76,12 +103,35 @@ def load_extract(spark: SparkSession, extract: ExtractFile, database: str | None
                              f"({len(header)})")
         df = csv_scan(spark, path)
         if df.limit(1).count() == 0:
-            return 0, "empty", None
-        location = replace_table(df, qualified(database, extract.table_name), root)
+            return staged._replace(status="empty")
+        location = write_version(df, staged.table, root)
         # Row counts of the written version come from the Parquet footers.
-        return spark.read.parquet(location).count(), "loaded", None
+        return staged._replace(rows=spark.read.parquet(location).count(), status="loaded", location=location)
     except Exception as exc:  # any failure is reported per file and the load goes on
-        return 0, "failed", f"{type(exc).__name__}: {str(exc).strip().splitlines()[0][:500]}"
+        return staged.failed(exc)
+
+
+def show_extract(spark: SparkSession, staged: StagedExtract) -> StagedExtract:
+    """Let the file's table show its rows; a file without any leaves its table as it was."""
+    try:
+        if staged.location:
+            show_version(spark, staged.table, staged.location)
+        return staged
+    except Exception as exc:
+        return staged.failed(exc)
+
+
+def stage_folder(spark: SparkSession, folder: str, database: str | None = None,
+                 root: str | None = None) -> list[StagedExtract]:
+    """Every CSV extract of ``folder``, written but not yet shown."""
+    return [stage_extract(spark, extract, database, root) for extract in csv_extracts(spark, folder)]
+
+
+def show_staged(spark: SparkSession, staged: list[StagedExtract]) -> DataFrame:
+    """Replace the tables of all staged files, in their order; one report row per file."""
+    shown = [show_extract(spark, s) for s in staged]
+    return spark.createDataFrame([(s.extract.file_name, s.extract.table_name, s.rows, s.status, s.error)
+                                  for s in shown], REPORT_SCHEMA)
 
 
 def ingest_folder(spark: SparkSession, folder: str, database: str | None = None,
@@ -89,11 +139,7 @@ def ingest_folder(spark: SparkSession, folder: str, database: str | None = None,
     """Load every CSV extract of ``folder``; one report row per CSV file."""
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    report = []
-    for extract in csv_extracts(spark, folder):
-        rows, status, error = load_extract(spark, extract, database, root)
-        report.append((extract.file_name, extract.table_name, rows, status, error))
-    return spark.createDataFrame(report, REPORT_SCHEMA)
+    return show_staged(spark, stage_folder(spark, folder, database, root))
 
 
 CHECK_SCHEMA = T.StructType([

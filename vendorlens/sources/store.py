@@ -19,6 +19,8 @@ from vendorlens.session import unique_suffix, warehouse_root
 from vendorlens.sources.files import path_exists
 
 SUMMARY_TABLE = "vendor_sales_summary"
+# Table property that names the source of a table's rows.
+MADE_FROM = "made_from"
 
 
 def table_folder(spark: SparkSession, table: str, root: str | None = None) -> str:
@@ -30,34 +32,60 @@ def quote_name(table: str) -> str:
     return ".".join(f"`{part}`" for part in table.split("."))
 
 
-def replace_table(df: DataFrame, table: str, root: str | None = None) -> str:
-    """Write ``df`` as a new version of ``table`` and swap the catalog entry to it.
+def write_version(df: DataFrame, table: str, root: str | None = None) -> str:
+    """Write ``df`` as a new version of ``table``, which readers don't see yet; returns its folder."""
+    location = f"{table_folder(df.sparkSession, table, root)}/v-{unique_suffix()}"
+    df.write.mode("errorifexists").parquet(location)
+    return location
+
+
+def show_version(spark: SparkSession, table: str, location: str, made_from: str | None = None) -> None:
+    """Let readers of ``table`` see the version in ``location`` from now on.
 
     With an unchanged schema the swap is one location change.  When the
     columns differ, the catalog entry of the (external) table is dropped and
     re-created over the new version, which leaves a moment without the table.
     """
-    spark = df.sparkSession
-    location = f"{table_folder(spark, table, root)}/v-{unique_suffix()}"
-    df.write.mode("errorifexists").parquet(location)
     name = quote_name(table)
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
-    if spark.catalog.tableExists(table):
-        current = spark.table(table)
-        if [(f.name, f.dataType) for f in current.schema.fields] == [
-                (f.name, f.dataType) for f in spark.read.parquet(location).schema.fields]:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-            spark.catalog.refreshTable(table)
-            return location
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is a managed table with other columns; not replacing it")
-        # Dropping an external table removes only its catalog entry, never data.
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    exists = spark.catalog.tableExists(table)
+    if exists and [(f.name, f.dataType) for f in spark.table(table).schema.fields] == [
+            (f.name, f.dataType) for f in spark.read.parquet(location).schema.fields]:
+        # The note on where the old version came from goes first: it must never describe the new one.
+        spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('{MADE_FROM}')")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        if exists:
+            if spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} is a managed table with other columns; not replacing it")
+            # Dropping an external table removes only its catalog entry, never data.
+            spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    if made_from:
+        value = made_from.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{MADE_FROM}' = '{value}')")
+
+
+def replace_table(df: DataFrame, table: str, root: str | None = None, made_from: str | None = None) -> str:
+    """Write ``df`` as a new version of ``table`` and swap the catalog entry to it.
+
+    ``made_from`` notes which source the rows come from; see ``is_made_from``.
+    """
+    location = write_version(df, table, root)
+    show_version(df.sparkSession, table, location, made_from)
     return location
 
 
+def is_made_from(spark: SparkSession, table: str, source: str) -> bool:
+    """Whether ``table`` exists and was noted to come from ``source``."""
+    if not spark.catalog.tableExists(table):
+        return False
+    noted = spark.sql(f"SHOW TBLPROPERTIES {quote_name(table)}").where(F.col("key") == MADE_FROM).first()
+    return noted is not None and noted["value"] == source
+
+
 def table_over(spark: SparkSession, table: str, folder: str) -> DataFrame:
     """Let ``table`` stand for the Parquet files in ``folder``; returns the table."""
     if spark.catalog.tableExists(table):
