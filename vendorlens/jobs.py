@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vendorlens.functions.ordering import checkpointed, top_k
-from vendorlens.operators import (audits, cohorts, identity, inventory, pricing, profile,
-                                  reports, rollups, spend)
+from vendorlens.operators import (audits, bridge, cohorts, freight, identity, inventory, price_moves, pricing,
+                                  profile, reports, rollups, segments, spend, stock_costs)
 from vendorlens.operators.summary import conform_summary, over_summary, vendor_sales_summary
-from vendorlens.plans import dashboard, notebook
+from vendorlens.plans import dashboard, notebook, saved_views
 from vendorlens.plans.refresh import build_vendor_sales_summary
 from vendorlens.session import unique_suffix, warehouse_root
 from vendorlens.sources import store
@@ -79,7 +79,14 @@ def _scratch(spark: SparkSession, what: str) -> str:
 # The curated table and its storage.
 
 def build_summary_table(spark: SparkSession, folder: str) -> DataFrame:
-    return build_vendor_sales_summary(raw_tables_from_folder(spark, folder))
+    return build_vendor_sales_summary(raw_tables_from_folder(spark, folder), made_from=folder)
+
+
+def stored_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored summary; built first when there is none made from ``folder``'s tables."""
+    if store.is_made_from(spark, store.SUMMARY_TABLE, folder):
+        return spark.table(store.SUMMARY_TABLE)
+    return build_summary_table(spark, folder)
 
 
 def export_summary_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,6 +245,20 @@ def vendor_dashboard_session(spark, folder):
     return dashboard.vendor_dashboard_session(s, focus_vendor=vendor[1] if vendor else None)
 
 
+def saved_view_dashboards(spark, folder, views=None):
+    """Answer saved views from the stored summary: by default everything, spirits only and wine only."""
+    if views is None:
+        prices = read_parquet_table(spark, folder, "purchase_prices")
+        views = [saved_views.SavedView("all"), *(
+            saved_views.SavedView(name, brands=prices.where(prices["Classification"] == kind).select("Brand"))
+            for name, kind in (("spirits", 1), ("wine", 2)))]
+    return saved_views.saved_view_dashboards(stored_summary(spark, folder), views)
+
+
+def vendor_segments(spark, folder):
+    return segments.vendor_segments(rollups.vendor_rollup(view_plan(spark, folder)))
+
+
 # The twelve questions.
 
 def top_vendor_sales(spark, folder):
@@ -353,8 +374,40 @@ def vendor_performance_notebook(spark, folder):
     return notebook.vendor_performance_notebook(summary(spark, folder), _purchases(spark, folder))
 
 
+# Costs and prices.
+
+def fifo_cost_of_sales(spark, folder):
+    """Cost of sales per vendor, brand and month; the stock left over goes to the table ``closing_stock``."""
+    raw = raw_tables_from_folder(spark, folder)
+    costs, closing = stock_costs.fifo_cost_of_sales(raw.purchases, raw.sales)
+    store.replace_table(closing, "closing_stock", made_from=folder)
+    return costs
+
+
+def freight_landed_cost(spark, folder):
+    raw = raw_tables_from_folder(spark, folder)
+    return freight.freight_landed_cost(raw.purchases, raw.vendor_invoice)
+
+
+def purchase_price_trend(spark, folder):
+    return price_moves.purchase_price_trend(_purchases(spark, folder))
+
+
+def vendor_switch_savings(spark, folder):
+    return price_moves.vendor_switch_savings(_purchases(spark, folder))
+
+
+def retail_price_advice(spark, folder):
+    raw = raw_tables_from_folder(spark, folder)
+    return price_moves.retail_price_advice(raw.purchases, raw.sales)
+
+
 # Audits.
 
+def summary_total_bridge(spark, folder):
+    return bridge.summary_total_bridge(*raw_tables_from_folder(spark, folder), summary(spark, folder))
+
+
 def price_list_join_audit(spark, folder):
     raw = raw_tables_from_folder(spark, folder)
     return audits.price_list_join_audit(raw.purchases, raw.purchase_prices)
