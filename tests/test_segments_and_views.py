@@ -1,4 +1,4 @@
-"""Vendor segments and saved dashboard views. All vendors are made up for the tests."""
+"""Vendor segments, saved dashboard views and choices of jobs. All vendors are made up for the tests."""
 
 from __future__ import annotations
 
@@ -87,3 +87,15 @@ def test_the_summary_is_built_only_when_there_is_none_for_the_tables(spark, monk
         patched.setattr(jobs, "build_vendor_sales_summary", lambda *a, **k: pytest.fail("built again"))
         assert sorted(jobs.saved_view_dashboards(spark, folder).collect()) == sorted(first)
     assert sorted(jobs.saved_view_dashboards(spark, other).collect()) != sorted(first)
+
+
+def test_jobs_take_choices_and_a_built_summary(spark):
+    summary = summary_rows(spark, [(1, "A", 1, 9, 50, 5, 90), (2, "B", 1, 4, 10, 3, 60), (2, "B", 2, 4, 50, 3, 60)])
+    # The folder is never read.
+    nowhere = "/nowhere"
+    assert jobs.kpi_totals(spark, nowhere, curated=summary, vendors=["B"]).first().sales_total == 120
+    assert jobs.kpi_totals(spark, nowhere, curated=summary, brands=[1], min_margin=60).first().sales_total == 60
+    assert jobs.vendor_kpis(spark, nowhere, curated=summary).first().VendorName == "B"
+    assert jobs.vendor_brand_detail(spark, nowhere, "A", curated=summary).count() == 1
+    assert jobs.spend_pareto(spark, nowhere, summary).count() == 2
+    assert jobs.vendor_dashboard_session(spark, nowhere, summary, vendors=["A"]).where("label = 'A'").count() > 0

@@ -49,13 +49,13 @@ def test_lines_are_loaded_or_set_aside(spark, delivery):
 
 def test_missing_columns_leave_every_table_as_it_was(spark, delivery):
     load_validated_delivery(spark, delivery, "kept_load")
-    before = {t.name: spark.table(f"kept_load.{t.name}").count() for t in spark.catalog.listTables("kept_load")}
+    before = {t.name: spark.table(f"kept_load.{t.name}").count() for t in spark.catalog.listTables("kept_load") if not t.isTemporary}
     write(delivery, "purchases.csv", PURCHASES.replace("Dollars", "Cost") + "9,N,9,1,1,1\n")
     os.remove(os.path.join(delivery, "sales.csv"))
     with pytest.raises(MissingTablesError) as err:
         load_validated_delivery(spark, delivery, "kept_load")
     assert err.value.missing == ["purchases.Dollars", "sales"]
-    assert before == {t.name: spark.table(f"kept_load.{t.name}").count() for t in spark.catalog.listTables("kept_load")}
+    assert before == {t.name: spark.table(f"kept_load.{t.name}").count() for t in spark.catalog.listTables("kept_load") if not t.isTemporary}
 
 
 def test_line_numbers_over_many_blocks(spark):

@@ -45,6 +45,15 @@ def safe_ratio(numerator: str | Column, denominator: str | Column,
     return F.when(den != 0, num / den).otherwise(fallback)
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_month(timestamp: str | Column) -> Column:
+    """The first day of a timestamp's UTC month, whatever the session time zone."""
+    day = F.floor(F.unix_micros(col_of(timestamp)) / MICROS_PER_DAY).cast("int")
+    return F.trunc(F.date_from_unix_date(day), "month")
+
+
 def sum_or_zero(c: str | Column) -> Column:
     """SUM that yields 0 instead of NULL for empty input or all-null values."""
     return F.coalesce(F.sum(col_of(c)), F.lit(0))

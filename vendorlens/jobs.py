@@ -6,9 +6,14 @@ and returns a lazy DataFrame (the caller decides when to run it).  Jobs
 that store tables or files write below the session's warehouse folder,
 in a fresh version folder per run.
 
-Where a job needs one vendor (drill-downs, spot checks) it takes the
-vendor with the largest sales in the dashboard view (ties to the smaller
-vendor number), found with Spark from the same tables.
+Jobs over the curated summary also take one that is already built, such as
+``stored_summary``, as ``curated``; they then read no raw lines.  Dashboard
+jobs take the user's choices as well: ``vendors``, ``brands`` and
+``min_margin``.
+
+Where a job needs one vendor (drill-downs, spot checks) it takes the named
+one, or else the vendor with the largest sales in the dashboard view (ties to
+the smaller vendor number), found with Spark from the same tables.
 """
 
 from __future__ import annotations
@@ -28,13 +33,15 @@ from vendorlens.sources.tables import (RAW_TABLE_NAMES, raw_tables_from_folder,
 from vendorlens.streaming import batches, purchase_ingest, summary_upsert
 
 
-def summary_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The curated summary over the raw tables in ``folder``, as a lazy plan."""
+def summary_plan(spark: SparkSession, folder: str, curated: DataFrame | None = None) -> DataFrame:
+    """The curated summary over the raw tables in ``folder``, as a lazy plan; or ``curated`` where given."""
+    if curated is not None:
+        return curated
     raw = raw_tables_from_folder(spark, folder)
     return vendor_sales_summary(raw.purchases, raw.purchase_prices, raw.sales, raw.vendor_invoice)
 
 
-def summary(spark: SparkSession, folder: str) -> DataFrame:
+def summary(spark: SparkSession, folder: str, curated: DataFrame | None = None) -> DataFrame:
     """The curated summary, materialised once in the checkpoint folder.
 
     Jobs that read the curated table several times (cutoffs and the rows
@@ -42,17 +49,20 @@ def summary(spark: SparkSession, folder: str) -> DataFrame:
     raw extracts are scanned and aggregated once per job, as with a stored
     curated table.  Jobs that read it once use ``summary_plan``.
     """
-    return checkpointed(summary_plan(spark, folder))
+    return checkpointed(summary_plan(spark, folder)) if curated is None else curated
 
 
-def view(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's default view: the summary without rows below -100% margin."""
-    return rollups.filter_summary(summary(spark, folder))
+def view(spark: SparkSession, folder: str, curated: DataFrame | None = None, **choices) -> DataFrame:
+    """The user's choice of summary rows; by default all but those below -100% margin.
+
+    ``choices`` are those of ``rollups.filter_summary``: vendors, brands and min_margin.
+    """
+    return rollups.filter_summary(summary(spark, folder, curated), **choices)
 
 
-def view_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The default view over the lazy summary plan, for jobs that read it once."""
-    return rollups.filter_summary(summary_plan(spark, folder))
+def view_plan(spark: SparkSession, folder: str, curated: DataFrame | None = None, **choices) -> DataFrame:
+    """The same choice over the lazy summary plan, for jobs that read it once."""
+    return rollups.filter_summary(summary_plan(spark, folder, curated), **choices)
 
 
 def focus_vendor_of(view_df: DataFrame) -> tuple[int, str] | None:
@@ -181,68 +191,70 @@ def brand_catalog_purchase_totals(spark: SparkSession, folder: str) -> DataFrame
 
 # Dashboard views.
 
-def analysis_rows(spark, folder):
-    return rollups.analysis_rows(summary_plan(spark, folder))
+def _focus_name(view_df: DataFrame) -> str:
+    best = focus_vendor_of(view_df)
+    return best[1] if best else ""
+
+
+def analysis_rows(spark, folder, curated=None):
+    return rollups.analysis_rows(summary_plan(spark, folder, curated))
 
 
-def filter_summary(spark, folder):
-    return view_plan(spark, folder)
+def filter_summary(spark, folder, **choices):
+    return view_plan(spark, folder, **choices)
 
 
-def kpi_totals(spark, folder):
-    return rollups.kpi_totals(view_plan(spark, folder))
+def kpi_totals(spark, folder, **choices):
+    return rollups.kpi_totals(view_plan(spark, folder, **choices))
 
 
-def vendor_rollup(spark, folder):
-    return rollups.vendor_rollup(view_plan(spark, folder))
+def vendor_rollup(spark, folder, **choices):
+    return rollups.vendor_rollup(view_plan(spark, folder, **choices))
 
 
-def brand_rollup(spark, folder):
-    return rollups.brand_rollup(view_plan(spark, folder))
+def brand_rollup(spark, folder, **choices):
+    return rollups.brand_rollup(view_plan(spark, folder, **choices))
 
 
-def vendor_leaders(spark, folder):
-    return rollups.vendor_leaders(view_plan(spark, folder))
+def vendor_leaders(spark, folder, **choices):
+    return rollups.vendor_leaders(view_plan(spark, folder, **choices))
 
 
-def brand_mix(spark, folder):
-    return rollups.brand_mix(view_plan(spark, folder))
+def brand_mix(spark, folder, **choices):
+    return rollups.brand_mix(view_plan(spark, folder, **choices))
 
 
-def top_profit_brands(spark, folder):
-    return rollups.top_profit_brands(view_plan(spark, folder))
+def top_profit_brands(spark, folder, **choices):
+    return rollups.top_profit_brands(view_plan(spark, folder, **choices))
 
 
-def vendor_kpis(spark, folder):
-    v = view(spark, folder)
-    vendor = focus_vendor_of(v)
-    return rollups.vendor_kpis(v, vendor[1] if vendor else "")
+def vendor_kpis(spark, folder, vendor=None, **choices):
+    v = view(spark, folder, **choices)
+    return rollups.vendor_kpis(v, vendor or _focus_name(v))
 
 
-def vendor_brand_detail(spark, folder):
-    v = view(spark, folder)
-    vendor = focus_vendor_of(v)
-    return rollups.vendor_brand_detail(v, vendor[1] if vendor else "")
+def vendor_brand_detail(spark, folder, vendor=None, **choices):
+    v = view(spark, folder, **choices)
+    return rollups.vendor_brand_detail(v, vendor or _focus_name(v))
 
 
-def vendor_brand_metrics(spark, folder):
-    v = view(spark, folder)
-    vendor = focus_vendor_of(v)
-    return rollups.vendor_brand_metrics(v, vendor[1] if vendor else "")
+def vendor_brand_metrics(spark, folder, vendor=None, **choices):
+    v = view(spark, folder, **choices)
+    return rollups.vendor_brand_metrics(v, vendor or _focus_name(v))
 
 
-def audit_table(spark, folder):
-    return rollups.audit_table(view_plan(spark, folder))
+def audit_table(spark, folder, **choices):
+    return rollups.audit_table(view_plan(spark, folder, **choices))
 
 
-def vendor_profit_ranking(spark, folder):
-    return rollups.vendor_profit_ranking(summary_plan(spark, folder))
+def vendor_profit_ranking(spark, folder, curated=None):
+    return rollups.vendor_profit_ranking(summary_plan(spark, folder, curated))
 
 
-def vendor_dashboard_session(spark, folder):
-    s = summary(spark, folder)
-    vendor = focus_vendor_of(rollups.filter_summary(s))
-    return dashboard.vendor_dashboard_session(s, focus_vendor=vendor[1] if vendor else None)
+def vendor_dashboard_session(spark, folder, curated=None, vendor=None, **choices):
+    s = summary(spark, folder, curated)
+    vendor = vendor or _focus_name(rollups.filter_summary(s, **choices)) or None
+    return dashboard.vendor_dashboard_session(s, focus_vendor=vendor, **choices)
 
 
 def saved_view_dashboards(spark, folder, views=None):
@@ -255,42 +267,42 @@ def saved_view_dashboards(spark, folder, views=None):
     return saved_views.saved_view_dashboards(stored_summary(spark, folder), views)
 
 
-def vendor_segments(spark, folder):
-    return segments.vendor_segments(rollups.vendor_rollup(view_plan(spark, folder)))
+def vendor_segments(spark, folder, k=4, **choices):
+    return segments.vendor_segments(rollups.vendor_rollup(view_plan(spark, folder, **choices)), k)
 
 
 # The twelve questions.
 
-def top_vendor_sales(spark, folder):
-    return spend.top_vendor_sales(summary_plan(spark, folder))
+def top_vendor_sales(spark, folder, curated=None):
+    return spend.top_vendor_sales(summary_plan(spark, folder, curated))
 
 
-def top_brand_sales(spark, folder):
-    return spend.top_brand_sales(summary_plan(spark, folder))
+def top_brand_sales(spark, folder, curated=None):
+    return spend.top_brand_sales(summary_plan(spark, folder, curated))
 
 
-def vendor_spend(spark, folder):
-    return spend.vendor_spend(summary_plan(spark, folder))
+def vendor_spend(spark, folder, curated=None):
+    return spend.vendor_spend(summary_plan(spark, folder, curated))
 
 
-def spend_pareto(spark, folder):
-    return spend.spend_pareto(summary_plan(spark, folder))
+def spend_pareto(spark, folder, curated=None):
+    return spend.spend_pareto(summary_plan(spark, folder, curated))
 
 
-def spend_concentration(spark, folder):
-    return spend.spend_concentration(summary_plan(spark, folder))
+def spend_concentration(spark, folder, curated=None):
+    return spend.spend_concentration(summary_plan(spark, folder, curated))
 
 
-def brand_vendor_performance(spark, folder):
-    return pricing.brand_vendor_performance(summary_plan(spark, folder))
+def brand_vendor_performance(spark, folder, curated=None):
+    return pricing.brand_vendor_performance(summary_plan(spark, folder, curated))
 
 
-def promotion_candidates(spark, folder):
-    return pricing.promotion_candidates(summary_plan(spark, folder))
+def promotion_candidates(spark, folder, curated=None):
+    return pricing.promotion_candidates(summary_plan(spark, folder, curated))
 
 
-def approx_promotion_candidates(spark, folder):
-    return pricing.promotion_candidates(summary_plan(spark, folder), approximate=True)
+def approx_promotion_candidates(spark, folder, curated=None):
+    return pricing.promotion_candidates(summary_plan(spark, folder, curated), approximate=True)
 
 
 def promotion_price_share(spark, folder):
@@ -322,56 +334,56 @@ def optimal_quantity_band(spark, folder):
     return pricing.optimal_quantity_band(_purchases(spark, folder))
 
 
-def vendor_turnover(spark, folder):
-    return inventory.vendor_turnover(summary_plan(spark, folder))
+def vendor_turnover(spark, folder, curated=None):
+    return inventory.vendor_turnover(summary_plan(spark, folder, curated))
 
 
-def low_turnover_vendors(spark, folder):
-    return inventory.low_turnover_vendors(summary_plan(spark, folder))
+def low_turnover_vendors(spark, folder, curated=None):
+    return inventory.low_turnover_vendors(summary_plan(spark, folder, curated))
 
 
-def locked_capital(spark, folder):
-    return inventory.locked_capital(summary_plan(spark, folder))
+def locked_capital(spark, folder, curated=None):
+    return inventory.locked_capital(summary_plan(spark, folder, curated))
 
 
-def locked_capital_pareto(spark, folder):
-    return inventory.locked_capital_pareto(summary_plan(spark, folder))
+def locked_capital_pareto(spark, folder, curated=None):
+    return inventory.locked_capital_pareto(summary_plan(spark, folder, curated))
 
 
-def slow_stock_capital_review(spark, folder):
-    return inventory.slow_stock_capital_review(summary(spark, folder))
+def slow_stock_capital_review(spark, folder, curated=None):
+    return inventory.slow_stock_capital_review(summary(spark, folder, curated))
 
 
-def vendor_cohorts(spark, folder):
-    return cohorts.vendor_cohorts(summary_plan(spark, folder))
+def vendor_cohorts(spark, folder, curated=None):
+    return cohorts.vendor_cohorts(summary_plan(spark, folder, curated))
 
 
-def cohort_margins(spark, folder):
-    return cohorts.cohort_margins(summary(spark, folder))
+def cohort_margins(spark, folder, curated=None):
+    return cohorts.cohort_margins(summary(spark, folder, curated))
 
 
-def margin_distribution(spark, folder):
-    return cohorts.margin_distribution(summary(spark, folder))
+def margin_distribution(spark, folder, curated=None):
+    return cohorts.margin_distribution(summary(spark, folder, curated))
 
 
-def margin_confidence(spark, folder):
-    return cohorts.margin_confidence(summary(spark, folder))
+def margin_confidence(spark, folder, curated=None):
+    return cohorts.margin_confidence(summary(spark, folder, curated))
 
 
-def concentration_report(spark, folder):
-    return reports.concentration_report(summary_plan(spark, folder))
+def concentration_report(spark, folder, curated=None):
+    return reports.concentration_report(summary_plan(spark, folder, curated))
 
 
 def bulk_buying_report(spark, folder):
     return reports.bulk_buying_report(_purchases(spark, folder))
 
 
-def vendor_scorecard(spark, folder):
-    return reports.vendor_scorecard(summary(spark, folder))
+def vendor_scorecard(spark, folder, curated=None):
+    return reports.vendor_scorecard(summary(spark, folder, curated))
 
 
-def vendor_performance_notebook(spark, folder):
-    return notebook.vendor_performance_notebook(summary(spark, folder), _purchases(spark, folder))
+def vendor_performance_notebook(spark, folder, curated=None):
+    return notebook.vendor_performance_notebook(summary(spark, folder, curated), _purchases(spark, folder))
 
 
 # Costs and prices.
@@ -424,11 +436,11 @@ def invoice_purchase_reconciliation(spark, folder):
 
 
 def purchase_line_validation(spark, folder):
-    """Split lines into usable and quarantined tables; returns the quarantined lines."""
+    """Split lines into the tables ``purchases_usable`` and ``purchases_quarantine``; returns the latter."""
     raw = raw_tables_from_folder(spark, folder)
-    usable, quarantined = audits.purchase_line_validation(raw.purchases, raw.purchase_prices)
-    store.replace_table(usable, "purchases_usable")
-    store.replace_table(quarantined, "purchases_quarantine")
+    lines = audits.purchase_line_validation(raw.purchases, raw.purchase_prices)
+    store.replace_tables_by(lines, "usable", {"true": ("purchases_usable", raw.purchases.columns),
+                                              "false": ("purchases_quarantine", [*raw.purchases.columns, "reasons"])})
     return spark.table("purchases_quarantine")
 
 

@@ -42,23 +42,37 @@ def low_turnover_vendors(summary: DataFrame, volume_q: float = 0.25, risk_q: flo
                     "volume_cutoff", "turnover_cutoff"))
 
 
+def vendor_stock(summary: DataFrame) -> DataFrame:
+    """Totals per vendor, with its unsold units and what its bought units cost.
+
+    Unsold units are floored at zero per brand; costs leave out brands
+    without positive purchases.
+    """
+    sums = {c: exact_sum(c) for c in ("TotalSalesDollars", "TotalPurchaseDollars", "GrossProfit")}
+    sums |= {c: F.sum(c) for c in ("TotalSalesQuantity", "TotalPurchaseQuantity")}
+    totals = [total.alias(c) for c, total in sums.items()]
+    bought = F.col("TotalPurchaseQuantity")
+    # Grouping by vendor and brand first: a brand's several rows offset each other.
+    return summary.groupBy(*VENDOR, "Brand").agg(*totals).groupBy(*VENDOR).agg(
+        *totals,
+        F.sum(F.greatest(bought - F.col("TotalSalesQuantity"), F.lit(0))).cast("bigint").alias("unsold_qty"),
+        F.sum(F.when(bought > 0, F.col("TotalPurchaseDollars"))).alias("cost_dollars"),
+        F.sum(F.when(bought > 0, bought)).alias("cost_units"))
+
+
 def locked_capital(summary: DataFrame) -> DataFrame:
     """Unsold units times the vendor-wide average unit cost, per vendor with unsold stock.
 
-    Unsold units are floored at zero per brand; the unit cost is the
-    vendor's dollars over units across brands with positive purchases.
-    The result is therefore not a sum of per-brand values.
+    The unit cost is the vendor's dollars over units, so the result is not a
+    sum of per-brand values.
     """
-    per_brand = summary.groupBy(*VENDOR, "Brand").agg(
-        F.sum("TotalPurchaseQuantity").alias("pq"),
-        F.sum("TotalSalesQuantity").alias("sq"),
-        exact_sum("TotalPurchaseDollars").alias("pd"))
-    per_vendor = per_brand.groupBy(*VENDOR).agg(
-        F.sum(F.greatest(F.col("pq") - F.col("sq"), F.lit(0))).cast("bigint").alias("unsold_qty"),
-        F.sum(F.when(F.col("pq") > 0, F.col("pd"))).alias("cost_dollars"),
-        F.sum(F.when(F.col("pq") > 0, F.col("pq"))).alias("cost_units"))
+    return capital_of(vendor_stock(summary))
+
+
+def capital_of(stock: DataFrame) -> DataFrame:
+    """Locked capital from the totals of ``vendor_stock``."""
     cost = safe_ratio("cost_dollars", "cost_units")
-    return (per_vendor.where(F.col("unsold_qty") > 0)
+    return (stock.where(F.col("unsold_qty") > 0)
             .select(*VENDOR, "unsold_qty", cost.alias("avg_unit_cost"))
             .withColumn("locked_capital", F.col("unsold_qty") * F.col("avg_unit_cost")))
 

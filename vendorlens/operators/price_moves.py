@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vendorlens.functions.columns import utc_month
+
 # Vendors whose unit costs differ by no more than this are equally cheap.
 SAME_COST = 0.0001
 
@@ -26,7 +28,7 @@ def purchase_price_trend(purchases: DataFrame) -> DataFrame:
     So ``price_index`` (100 is usual) moves with prices, not with what was
     bought, and over all months actual and usual cost have the same sum.
     """
-    months = _costed(purchases).groupBy("VendorNumber", "Brand", F.trunc("PODate", "month").alias("month")).agg(
+    months = _costed(purchases).groupBy("VendorNumber", "Brand", utc_month("PODate").alias("month")).agg(
         F.sum("Quantity").alias("units"), F.sum("cost").alias("cost"))
     # One row per month for each vendor and brand.
     pair = Window.partitionBy("VendorNumber", "Brand")

@@ -22,8 +22,6 @@ from vendorlens.operators.rollups import analysis_rows
 from vendorlens.operators.summary import over_summary
 
 LN2 = 0.6931471805599453
-# Groups of partitions that each send their smallest keys to the last step of a sample.
-SAMPLE_GROUPS = 64
 
 
 def brand_vendor_performance(summary: DataFrame) -> DataFrame:
@@ -112,24 +110,18 @@ def purchase_sample(purchases: DataFrame, n: int = 10000, seed: int = 42) -> Dat
     """Exactly min(n, lines) lines drawn uniformly without replacement.
 
     Each line gets an independent uniform key and the n smallest keys form
-    the sample, so every subset of n lines is equally likely.  The n smallest
-    are found within each of ``SAMPLE_GROUPS`` groups of partitions first, so
-    the last step sees a fixed number of rows however many partitions there
+    the sample, so every subset of n lines is equally likely.  Keys are spread
+    evenly, so the number of lines tells below which key the n smallest lie;
+    only those few lines are sorted.  Should fewer than n lie there, all lines
     are.  The sample (at most n rows) is checkpointed, so it is drawn once.
     """
-    spark = purchases.sparkSession
-    keyed = (purchase_lines(purchases).withColumn("__key", F.rand(seed))
-             .withColumn("__group", F.spark_partition_id() % SAMPLE_GROUPS))
-    within = Window.partitionBy("__group").orderBy("__key")
-    smallest = keyed.withColumn("__n", F.row_number().over(within)).where(F.col("__n") <= n)
-    # Up to this rank, Spark drops rows in their own partition, before the shuffle.
-    limit = "spark.sql.optimizer.windowGroupLimitThreshold"
-    before = spark.conf.get(limit)
-    spark.conf.set(limit, str(max(n, int(before))))
-    try:
-        sample = checkpointed(smallest.orderBy("__key").limit(n))
-    finally:
-        spark.conf.set(limit, before)
+    keyed = purchase_lines(purchases).withColumn("__key", F.rand(seed))
+    lines = keyed.count()
+    # Ten standard deviations more than n lines are expected below this key.
+    below = (n + 10 * n ** 0.5 + 100) / max(lines, 1)
+    sample = checkpointed(keyed.where(F.col("__key") <= below).orderBy("__key").limit(n))
+    if sample.count() < min(n, lines):
+        sample = checkpointed(keyed.orderBy("__key").limit(n))
     return sample.select("Quantity", "PurchasePrice")
 
 
@@ -203,15 +195,19 @@ def optimal_quantity_band(purchases: DataFrame, q: int = 10, min_lines: int = 10
                           min_share: float = 0.01) -> DataFrame:
     """The band with the lowest mean price among bands with at least
     max(min_lines, floor(min_share * lines)) lines; ties go to the smaller mean quantity."""
-    bands = quantity_bands(purchases, q)
-    total = purchase_lines(purchases).agg(F.count(F.lit(1)).alias("__n"))
-    need = F.greatest(F.lit(min_lines), F.floor(F.col("__n") * F.lit(min_share)))
-    eligible = bands.crossJoin(F.broadcast(total)).where(F.col("line_count") >= need)
+    return best_band(quantity_bands(purchases, q), min_lines, min_share)
+
+
+def best_band(bands: DataFrame, min_lines: int = 100, min_share: float = 0.01) -> DataFrame:
+    """The best of the bands that ``quantity_bands`` returned."""
+    # The bands hold all lines between them, and there are few bands.
+    lines = F.sum("line_count").over(Window.partitionBy())
+    need = F.greatest(F.lit(min_lines), F.floor(lines * F.lit(min_share)))
+    eligible = bands.withColumn("__need", need).where(F.col("line_count") >= F.col("__need"))
     return (eligible.orderBy("avg_unit_price", "avg_qty").limit(1)
             .select("qty_band", "avg_qty", "min_qty", "max_qty", "avg_unit_price", "line_count"))
 
 
-
 def promotion_price_share(sales: DataFrame, purchase_prices: DataFrame) -> DataFrame:
     """How much is sold below list price, per vendor and brand, and the margin given up.
 

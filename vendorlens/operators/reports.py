@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendorlens.functions import formatting as fmt
-from vendorlens.functions.columns import exact_sum, safe_ratio
+from vendorlens.functions.columns import safe_ratio
+from vendorlens.functions.ordering import checkpointed
 from vendorlens.operators.cohorts import LOW, TOP, vendor_cohorts
-from vendorlens.operators.inventory import locked_capital
+from vendorlens.operators.inventory import capital_of, vendor_stock
 from vendorlens.operators.pricing import bulk_price_fit, optimal_quantity_band
 from vendorlens.operators import cohorts, inventory, pricing, spend
 from vendorlens.operators.spend import spend_concentration, spend_pareto
@@ -48,8 +49,12 @@ def concentration_report(summary: DataFrame) -> DataFrame:
 
 def bulk_buying_report(purchases: DataFrame) -> DataFrame:
     """Six lines on whether bulk buying lowers unit cost, with the best quantity band."""
-    fit = bulk_price_fit(purchases)
-    band = optimal_quantity_band(purchases).select(
+    return bulk_buying_lines(bulk_price_fit(purchases), optimal_quantity_band(purchases))
+
+
+def bulk_buying_lines(fit: DataFrame, band: DataFrame) -> DataFrame:
+    """The same report from a fit and a band that are already there."""
+    band = band.select(
         "min_qty", "max_qty", "avg_unit_price", F.col("line_count").alias("line_count_band"))
     one = fit.join(band, F.lit(True), "left")
     entries = [
@@ -68,22 +73,20 @@ def bulk_buying_report(purchases: DataFrame) -> DataFrame:
 def vendor_scorecard(summary: DataFrame) -> DataFrame:
     """One row per vendor joining sales, spend, profit, turnover, spend rank and share,
     locked capital and cohort flags."""
-    base = summary.groupBy(*VENDOR).agg(
-        exact_sum("TotalSalesDollars").alias("sales"),
-        exact_sum("TotalPurchaseDollars").alias("spend"),
-        exact_sum("GrossProfit").alias("gross_profit"),
-        F.sum("TotalSalesQuantity").alias("sq"), F.sum("TotalPurchaseQuantity").alias("pq"))
-    pareto = spend_pareto(summary).select(*VENDOR, F.col("rank").alias("spend_rank"),
-                                          F.col("purchase_share_pct").alias("spend_share_pct"))
-    capital = locked_capital(summary).select(*VENDOR, "locked_capital")
-    flags = vendor_cohorts(summary).groupBy(*VENDOR).agg(
+    # The summary is added up once; ranks and cohorts start from these few rows.
+    base = checkpointed(vendor_stock(summary))
+    pareto = spend_pareto(base).select(*VENDOR, F.col("rank").alias("spend_rank"),
+                                       F.col("purchase_share_pct").alias("spend_share_pct"))
+    capital = capital_of(base).select(*VENDOR, "locked_capital")
+    flags = vendor_cohorts(base).groupBy(*VENDOR).agg(
         F.max(F.col("cohort") == TOP).alias("is_top"), F.max(F.col("cohort") == LOW).alias("is_low"))
     out = (base.join(pareto, VENDOR, "left").join(capital, VENDOR, "left")
            .join(flags, VENDOR, "left"))
     return out.select(
-        *VENDOR, "sales", "spend", "gross_profit",
-        (safe_ratio("gross_profit", "sales") * 100).alias("margin_pct"),
-        safe_ratio("sq", "pq", None).alias("turnover"),
+        *VENDOR, F.col("TotalSalesDollars").alias("sales"), F.col("TotalPurchaseDollars").alias("spend"),
+        F.col("GrossProfit").alias("gross_profit"),
+        (safe_ratio("GrossProfit", "TotalSalesDollars") * 100).alias("margin_pct"),
+        safe_ratio("TotalSalesQuantity", "TotalPurchaseQuantity", None).alias("turnover"),
         F.col("spend_rank").cast("int").alias("spend_rank"), "spend_share_pct",
         F.coalesce("locked_capital", F.lit(0.0)).alias("locked_capital"),
         F.coalesce("is_top", F.lit(False)).alias("is_top"),

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vendorlens.functions.columns import utc_month
 from vendorlens.functions.ordering import checkpointed, with_rank_and_running
 
 PAIR = ["VendorNumber", "Brand"]
@@ -41,7 +42,7 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
     """Units and dollars sold per vendor, brand and month, with the month's stretch of units (begins, ends)."""
     months = (sales.where(F.col("VendorNo").isNotNull() & (F.col("SalesQuantity") > 0))
               .groupBy(F.col("VendorNo").alias("VendorNumber"), "Brand",
-                       F.trunc("SalesDate", "month").alias("month"))
+                       utc_month("SalesDate").alias("month"))
               .agg(F.sum("SalesQuantity").alias("units_sold"),
                    F.coalesce(F.sum("SalesDollars"), F.lit(0)).cast("decimal(38,2)").alias("sales_dollars")))
     # A vendor and brand has one row per month here, whatever it sells.

@@ -1,8 +1,8 @@
 """One dashboard interaction: load the summary, filter, and compute every panel.
 
 The interactive front end is out of scope; this job computes the data of
-each panel for a given filter selection.  The filtered view is cached
-because every panel reads it; all panels are small aggregates.
+each panel for a given filter selection.  Every panel reads the filtered view,
+so the summary should be a stored one; all panels are small aggregates.
 """
 
 from __future__ import annotations
@@ -28,10 +28,8 @@ class DashboardPanels(NamedTuple):
 
 
 def dashboard_panels(summary: DataFrame, vendors=(), brands=(), min_margin: float | None = -100.0,
-                     focus_vendor: str | None = None, cache: bool = True) -> DashboardPanels:
+                     focus_vendor: str | None = None) -> DashboardPanels:
     view = rollups.filter_summary(summary, vendors, brands, min_margin)
-    if cache:
-        view = view.persist()
     return DashboardPanels(
         view=view,
         kpis=rollups.kpi_totals(view),

@@ -1,53 +1,84 @@
 """The twelve-question vendor performance analysis as one job.
 
-``vendor_performance_analysis`` returns every answer as a lazy DataFrame;
-``analysis_digest`` condenses them into one long table of labelled findings
-that a report or a notebook can print.  Only the digest's few rows ever
-reach the driver.
+``VendorPerformance`` gives every answer as a DataFrame; ``analysis_digest``
+condenses them into one long table of labelled findings that a report or a
+notebook can print.  Only the digest's few rows ever reach the driver.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendorlens.functions.ordering import checkpointed
 from vendorlens.operators import cohorts, inventory, pricing, profile, reports, spend
 
 
-class VendorPerformance(NamedTuple):
-    quality: DataFrame           # size and totals before and after the analysis filter
-    top_vendors: DataFrame       # Q1
-    top_brands: DataFrame        # Q1
-    spend_pareto: DataFrame      # Q2, Q3
-    concentration: DataFrame     # Q3, Q4
-    promotion: DataFrame         # Q5
-    bulk_fit: DataFrame          # Q6
-    quantity_bands: DataFrame    # Q7
-    optimal_band: DataFrame      # Q7
-    low_turnover: DataFrame      # Q8
-    locked_capital: DataFrame    # Q9, Q10
-    cohorts: DataFrame           # Q11
-    margin_confidence: DataFrame  # Q12
-
-
-def vendor_performance_analysis(summary: DataFrame, purchases: DataFrame) -> VendorPerformance:
-    return VendorPerformance(
-        quality=profile.quality_snapshot(summary),
-        top_vendors=spend.top_vendor_sales(summary),
-        top_brands=spend.top_brand_sales(summary),
-        spend_pareto=spend.spend_pareto(summary),
-        concentration=reports.concentration_report(summary),
-        promotion=pricing.promotion_candidates(summary),
-        bulk_fit=pricing.bulk_price_fit(purchases),
-        quantity_bands=pricing.quantity_bands(purchases),
-        optimal_band=pricing.optimal_quantity_band(purchases),
-        low_turnover=inventory.low_turnover_vendors(summary),
-        locked_capital=inventory.locked_capital_pareto(summary),
-        cohorts=cohorts.vendor_cohorts(summary),
-        margin_confidence=cohorts.margin_confidence(summary),
-    )
+class VendorPerformance:
+    """The answers, each made when first asked for and then kept."""
+
+    def __init__(self, summary: DataFrame, purchases: DataFrame):
+        self.summary = summary
+        self.purchases = purchases
+
+    @cached_property
+    def quality(self) -> DataFrame:
+        """Size and totals before and after the analysis filter."""
+        return profile.quality_snapshot(self.summary)
+
+    @cached_property
+    def top_vendors(self) -> DataFrame:
+        return spend.top_vendor_sales(self.summary)
+
+    @cached_property
+    def top_brands(self) -> DataFrame:
+        return spend.top_brand_sales(self.summary)
+
+    @cached_property
+    def spend_pareto(self) -> DataFrame:
+        return spend.spend_pareto(self.summary)
+
+    @cached_property
+    def concentration(self) -> DataFrame:
+        return reports.concentration_report(self.summary)
+
+    @cached_property
+    def promotion(self) -> DataFrame:
+        return pricing.promotion_candidates(self.summary)
+
+    @cached_property
+    def bulk_fit(self) -> DataFrame:
+        return pricing.bulk_price_fit(self.purchases)
+
+    @cached_property
+    def quantity_bands(self) -> DataFrame:
+        return checkpointed(pricing.quantity_bands(self.purchases))
+
+    @cached_property
+    def optimal_band(self) -> DataFrame:
+        return pricing.best_band(self.quantity_bands)
+
+    @cached_property
+    def bulk_buying(self) -> DataFrame:
+        return reports.bulk_buying_lines(self.bulk_fit, self.optimal_band)
+
+    @cached_property
+    def low_turnover(self) -> DataFrame:
+        return inventory.low_turnover_vendors(self.summary)
+
+    @cached_property
+    def locked_capital(self) -> DataFrame:
+        return inventory.locked_capital_pareto(self.summary)
+
+    @cached_property
+    def cohorts(self) -> DataFrame:
+        return cohorts.vendor_cohorts(self.summary)
+
+    @cached_property
+    def margin_confidence(self) -> DataFrame:
+        return cohorts.margin_confidence(self.summary)
 
 
 def _section(df: DataFrame, section: str, metric: F.Column, value: F.Column,
@@ -56,7 +87,7 @@ def _section(df: DataFrame, section: str, metric: F.Column, value: F.Column,
                      metric.cast("string").alias("metric"), value.cast("string").alias("value"))
 
 
-def analysis_digest(result: VendorPerformance, purchases: DataFrame) -> DataFrame:
+def analysis_digest(result: VendorPerformance) -> DataFrame:
     """One long table (section, position, metric, value) of the headline findings."""
     q = result.quality
     parts = [
@@ -75,7 +106,7 @@ def analysis_digest(result: VendorPerformance, purchases: DataFrame) -> DataFram
                  F.col("Value"), F.col("position")),
         _section(result.promotion.agg(F.count(F.lit(1)).alias("n")), "promotion candidates",
                  F.lit("brand and vendor pairs"), F.col("n"), F.lit(1)),
-        _section(reports.bulk_buying_report(purchases), "bulk buying", F.col("Metric"),
+        _section(result.bulk_buying, "bulk buying", F.col("Metric"),
                  F.col("Value"), F.col("position")),
         _section(result.low_turnover.agg(F.count(F.lit(1)).alias("n")), "slow-moving stock",
                  F.lit("vendors flagged"), F.col("n"), F.lit(1)),
@@ -96,4 +127,4 @@ def analysis_digest(result: VendorPerformance, purchases: DataFrame) -> DataFram
 
 def vendor_performance_notebook(summary: DataFrame, purchases: DataFrame) -> DataFrame:
     """Run the whole analysis and return its digest."""
-    return analysis_digest(vendor_performance_analysis(summary, purchases), purchases)
+    return analysis_digest(VendorPerformance(summary, purchases))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from vendorlens.schemas import SUMMARY
 from vendorlens.session import unique_suffix, warehouse_root
-from vendorlens.sources.files import path_exists
+from vendorlens.sources.files import make_dirs, path_exists
 
 SUMMARY_TABLE = "vendor_sales_summary"
 # Table property that names the source of a table's rows.
@@ -39,19 +39,22 @@ def write_version(df: DataFrame, table: str, root: str | None = None) -> str:
     return location
 
 
-def show_version(spark: SparkSession, table: str, location: str, made_from: str | None = None) -> None:
+def show_version(spark: SparkSession, table: str, location: str, made_from: str | None = None,
+                 schema: T.StructType | None = None) -> None:
     """Let readers of ``table`` see the version in ``location`` from now on.
 
     With an unchanged schema the swap is one location change.  When the
     columns differ, the catalog entry of the (external) table is dropped and
     re-created over the new version, which leaves a moment without the table.
+    ``schema`` is that of the files unless given.
     """
     name = quote_name(table)
+    schema = schema or spark.read.parquet(location).schema
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
     exists = spark.catalog.tableExists(table)
     if exists and [(f.name, f.dataType) for f in spark.table(table).schema.fields] == [
-            (f.name, f.dataType) for f in spark.read.parquet(location).schema.fields]:
+            (f.name, f.dataType) for f in schema.fields]:
         # The note on where the old version came from goes first: it must never describe the new one.
         spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('{MADE_FROM}')")
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
@@ -62,7 +65,7 @@ def show_version(spark: SparkSession, table: str, location: str, made_from: str
                 raise ValueError(f"{table} is a managed table with other columns; not replacing it")
             # Dropping an external table removes only its catalog entry, never data.
             spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
     if made_from:
         value = made_from.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{MADE_FROM}' = '{value}')")
@@ -78,6 +81,22 @@ def replace_table(df: DataFrame, table: str, root: str | None = None, made_from:
     return location
 
 
+def replace_tables_by(df: DataFrame, column: str, tables: dict[str, tuple[str, list[str]]],
+                      root: str | None = None) -> None:
+    """Write ``df`` once and let a table show the rows of each value of ``column``.
+
+    ``tables`` maps the value, as text, to a table and its columns.
+    """
+    spark = df.sparkSession
+    location = f"{table_folder(spark, next(iter(tables.values()))[0], root)}/v-{unique_suffix()}"
+    df.write.mode("errorifexists").partitionBy(column).parquet(location)
+    for value, (table, columns) in tables.items():
+        part = f"{location}/{column}={value}"
+        # A value without rows has no folder yet.
+        make_dirs(spark, part)
+        show_version(spark, table, part, schema=df.select(*columns).schema)
+
+
 def is_made_from(spark: SparkSession, table: str, source: str) -> bool:
     """Whether ``table`` exists and was noted to come from ``source``."""
     if not spark.catalog.tableExists(table):
