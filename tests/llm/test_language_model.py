@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import itertools
 import math
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -53,3 +55,17 @@ def test_scores(spark, odd, empty):
     assert nothing["n_tokens"] == 1 and nothing["base_score"] == pytest.approx(
         next(r for r in found if r["doc_id"] == 5)["base_score"]) and nothing["base_score"] > math.log10(1 / total)
     assert lm.sequence_scores(empty).count() == 0
+
+
+def test_base_columns_equal_plain_python(spark):
+    rows = [(i, text) for i, text in enumerate(["A a b", "", None, *(prose(i % 9, i % 30) for i in range(90))])]
+    found = {r["doc_id"]: r for r in lm.sequence_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    tokens = {i: [*(text or "").lower().split(), None] for i, text in rows}
+    held = {i: zlib.crc32(str(i).encode()) % 10 == 0 for i, _ in rows}
+    counts = Counter(t for i, own in tokens.items() if not held[i] for t in own)
+    total = sum(counts.values())
+    for i, own in tokens.items():
+        base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in own)
+        assert (found[i]["held_out"], found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"]) == (
+            held[i], len(own), sum(counts[t] > 0 for t in own), total)
+        assert found[i]["base_score"] == pytest.approx(base, abs=1e-6)

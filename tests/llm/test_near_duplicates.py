@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 
 from tests.llm.conftest import prose
+from vendorlens.llm import near_duplicates as near_duplicates_module
 from vendorlens.llm.components import connected_components
 from vendorlens.llm.near_duplicates import consistent_samples, near_duplicates, without_near_duplicates
 
@@ -70,3 +71,13 @@ def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (51, 50), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
     assert found == {**{i: 1 for i in range(1, 41)}, 50: 50, 51: 50}
+
+
+def test_equal_rows_share_one_text(spark):
+    texts = [prose(1, 80), f"{prose(1, 80)} end"]
+    documents = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] * 50, "doc_id long, text string")
+    keyed = near_duplicates_module._with_keys(documents)
+    nodes = keyed.selectExpr("row_key AS node", "true AS copied").distinct()
+    assert near_duplicates_module._texts_of(keyed, nodes).count() == 2
+    assert {r["class_id"] for r in near_duplicates(documents).collect()} == {0}
+    assert without_near_duplicates(documents).count() == 1

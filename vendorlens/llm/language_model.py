@@ -14,6 +14,7 @@ words once, gets their counts back, and only then scores its texts.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -32,6 +33,8 @@ ADDED = 0.1
 CHUNK_BYTES = 8 << 20
 # Training runs over pieces of this many tokens; scoring over whole texts.
 SEGMENT = 128
+# Tokens of each passage that the first model is made from.
+PASSAGE = 512
 END = np.uint64(0x5EED)
 
 
@@ -236,15 +239,27 @@ def _classes(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(b, "<u2") for b in column.to_pylist()]
 
 
+def _passages(level: int):
+    """Passages of the texts, wherever they stand, that a hash of their words puts below ``level`` of 2^32."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [own for text in batch.column(0).to_pylist() for at in range(0, len(text), 2 * PASSAGE)
+                     if zlib.crc32(own := text[at:at + 2 * PASSAGE]) < level]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["classes"])
+    return run
+
+
 def train(scored: DataFrame, share: np.ndarray, rounds: int = 4, sample: int = 1000) -> HiddenStates:
-    """Baum-Welch over all training texts, begun from a model of ``sample`` of them.
+    """Baum-Welch over all training texts, begun from a model of about ``sample`` passages of them.
 
-    Each task sums the counts of its texts; the sums of all tasks give the
-    next model, whose size is fixed.
+    The passages are drawn from all places of all texts by a hash of their
+    words, so the order of rows doesn't matter; copies count once.  Each task sums the counts of
+    its texts; the sums of all tasks give the next model, whose size is fixed.
     """
     texts = scored.where("NOT held_out").select("classes")
-    first = texts.limit(sample).collect()
-    model = _first_model([np.frombuffer(r["classes"], "<u2")[:2000] for r in first], share)
+    passages = texts.agg(F.sum(F.ceil(F.octet_length("classes") / (2 * PASSAGE)))).first()[0] or 1
+    first = texts.mapInArrow(_passages(int(min(1.0, sample / passages) * (1 << 32))), "classes binary").distinct().collect()
+    model = _first_model([np.frombuffer(r["classes"], "<u2") for r in first], share)
     size = STATES + STATES ** 2 + CLASSES * STATES
 
     def counts_under(model: HiddenStates):

@@ -192,14 +192,14 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         _signatures(rarity), "doc_id long, row_key long, text_key string, bands array<long>, bits long"),
         "signatures")
     texts = stored(rows.where("bands IS NOT NULL").groupBy("text_key").agg(
-        F.min(F.struct("row_key", "bits", "bands")).alias("r")).select(
-        "text_key", F.col("r.row_key").alias("node"), "r.bits", "r.bands"), "texts")
-    members = texts.select("node", "bits", F.explode("bands").alias("band"))
+        F.min(F.struct("row_key", "bits", "bands")).alias("r"), (F.count("*") > 1).alias("copied")).select(
+        "text_key", F.col("r.row_key").alias("node"), "r.bits", "r.bands", "copied"), "texts")
+    members = texts.select("node", "bits", "copied", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(shared, "band"), "members")
 
-    compared = stored(_texts_of(keyed, members.select("node").distinct()), "compared")
-    grouped = _grouped(members, compared, rarity, threshold)
+    compared = stored(_texts_of(keyed, members.select("node", "copied").distinct()), "compared")
+    grouped = _grouped(members.drop("copied"), compared, rarity, threshold)
 
     classes = texts.join(grouped, "node", "left").select(
         "text_key", F.coalesce("component", "node").alias("component"))
@@ -217,11 +217,17 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _texts_of(keyed: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, text) of the given rows; few enough keys go to the texts, not the texts to the keys."""
+    """(node, text) of the given rows; few enough keys go to the texts, not the texts to the keys.
+
+    Rows that are equal in id and text share a node, which keeps one text.
+    Only texts with copies can have such rows, so only they are looked through.
+    """
     nodes = stored(nodes, "nodes")
     if nodes.count() <= BROADCAST_KEYS:
         nodes = F.broadcast(nodes)
-    return keyed.select(F.col("row_key").alias("node"), "text").join(nodes, "node")
+    found = keyed.select(F.col("row_key").alias("node"), "text").join(nodes, "node")
+    return (found.where("NOT copied").unionByName(found.where("copied").dropDuplicates(["node"]))
+            .select("node", "text"))
 
 
 def _verified(pairs: DataFrame, compared: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:

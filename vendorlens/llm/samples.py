@@ -34,8 +34,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
 
 
 def random_texts(documents: DataFrame, rows: int) -> DataFrame:
-    """About ``rows`` texts, whatever their labels, picked by a hash of id and length."""
+    """About ``rows`` texts, whatever their labels; each row is drawn on its own, equal ones too."""
     total = max(1, documents.count())
-    level = int(min(1.0, rows / total) * (1 << 30))
-    key = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30))
-    return documents.where(key <= level).select("text")
+    return documents.select("text").where(F.rand(20) <= rows / total)

@@ -115,6 +115,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 5, per_cl
 
     Features are the words and word beginnings whose frequency differs most
     between the classes (at least threefold, in five documents or more).
+    ``max_features`` of them are used: the fit solves equations with one
+    unknown for each, and with at most twice ``per_class`` examples many more
+    would follow single texts.
     Without labels of both classes the model scores every text the same.
     """
     rows = labelled_sample(documents, labels, "toxic", per_class, folds).mapInArrow(
