@@ -48,10 +48,14 @@ def safe_ratio(numerator: str | Column, denominator: str | Column,
 MICROS_PER_DAY = 86_400_000_000
 
 
+def utc_day(timestamp: str | Column) -> Column:
+    """The number of a timestamp's UTC day, from 1970 on, whatever the session time zone."""
+    return F.floor(F.unix_micros(col_of(timestamp)) / MICROS_PER_DAY).cast("int")
+
+
 def utc_month(timestamp: str | Column) -> Column:
     """The first day of a timestamp's UTC month, whatever the session time zone."""
-    day = F.floor(F.unix_micros(col_of(timestamp)) / MICROS_PER_DAY).cast("int")
-    return F.trunc(F.date_from_unix_date(day), "month")
+    return F.trunc(F.date_from_unix_date(utc_day(timestamp)), "month")
 
 
 def sum_or_zero(c: str | Column) -> Column:

@@ -19,13 +19,14 @@ the smaller vendor number), found with Spark from the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vendorlens.functions.ordering import checkpointed, top_k
-from vendorlens.operators import (audits, bridge, cohorts, freight, identity, inventory, price_moves, pricing,
-                                  profile, reports, rollups, segments, spend, stock_costs)
+from vendorlens.operators import (audits, bridge, cohorts, freight, identity, inventory, planning, price_moves, pricing,
+                                  profile, reports, rollups, segments, spend, stock_costs, summary_checks, suppliers)
 from vendorlens.operators.summary import conform_summary, over_summary, vendor_sales_summary
 from vendorlens.plans import dashboard, notebook, saved_views
-from vendorlens.plans.refresh import build_vendor_sales_summary
+from vendorlens.plans.refresh import build_vendor_sales_summary, publish_checked_summary
 from vendorlens.session import unique_suffix, warehouse_root
 from vendorlens.sources import store
 from vendorlens.sources.tables import (RAW_TABLE_NAMES, raw_tables_from_folder, read_parquet_table,
@@ -99,6 +100,21 @@ def stored_summary(spark: SparkSession, folder: str) -> DataFrame:
     return build_summary_table(spark, folder)
 
 
+def summary_quality_gate(spark, folder, max_failed_pct=5.0):
+    """Check the new summary and store it only when it passes; returns the outcome of each check."""
+    return publish_checked_summary(raw_tables_from_folder(spark, folder), max_failed_pct, made_from=folder)
+
+
+def summary_change_report(spark, folder, old=None, new=None, before="2026-01-01T00:00:00Z"):
+    """What changed since an ``old`` summary; by default the one from lines exported ``before`` a time."""
+    raw = raw_tables_from_folder(spark, folder)
+    if old is None:
+        known = F.col("ExtractedAt") < F.to_timestamp(F.lit(before))
+        old = vendor_sales_summary(raw.purchases.where(known), raw.purchase_prices, raw.sales.where(known),
+                                   raw.vendor_invoice)
+    return summary_checks.summary_change_report(old, summary_plan(spark, folder, new))
+
+
 def export_summary_csv(spark: SparkSession, folder: str) -> DataFrame:
     path = store.export_summary_csv(summary_plan(spark, folder), _scratch(spark, "summary-csv"))
     return store.read_summary_csv(spark, path)
@@ -414,6 +430,33 @@ def retail_price_advice(spark, folder):
     return price_moves.retail_price_advice(raw.purchases, raw.sales)
 
 
+# Planning and suppliers.
+
+def store_reorder_points(spark, folder):
+    raw = raw_tables_from_folder(spark, folder)
+    return planning.store_reorder_points(raw.purchases, raw.sales)
+
+
+def weekly_demand_forecast(spark, folder):
+    return planning.weekly_demand_forecast(read_parquet_table(spark, folder, "retail_sales"))
+
+
+def vendor_delivery_performance(spark, folder):
+    raw = raw_tables_from_folder(spark, folder)
+    return suppliers.vendor_delivery_performance(raw.purchases, raw.vendor_invoice)
+
+
+def profit_change_drivers(spark, folder):
+    raw = raw_tables_from_folder(spark, folder)
+    return suppliers.profit_change_drivers(raw.purchases, raw.sales)
+
+
+def vendor_loss_impact(spark, folder):
+    raw = raw_tables_from_folder(spark, folder)
+    return suppliers.vendor_loss_impact(raw.purchases, raw.purchase_prices, raw.sales,
+                                        identity.vendor_identity_groups(*raw))
+
+
 # Audits.
 
 def summary_total_bridge(spark, folder):
