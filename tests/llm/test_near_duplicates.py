@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
 from vendorlens.llm import near_duplicates as near_duplicates_module
@@ -60,7 +61,7 @@ def test_odd_documents(odd, empty):
     assert len(rows) == odd.count()
     by_id = {r["doc_id"]: r["class_id"] for r in rows if r["doc_id"] in (1, 2, 4, 5, 6, 7)}
     assert by_id == {1: 1, 2: 1, 4: 4, 5: 5, 6: 6, 7: 6}
-    kept = without_near_duplicates(odd)
+    kept = without_near_duplicates(odd.withColumn("row_key", F.lit(1)).withColumn("__row_key", F.lit(2))).drop("row_key", "__row_key")
     assert kept.columns == odd.columns
     ids = [r["doc_id"] for r in kept.collect()]
     assert ids.count(1) == 1 and 2 not in ids and 7 not in ids and {4, 5, 6, 8} <= set(ids)

@@ -382,8 +382,9 @@ def without_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> Dat
     """
     kept = near_duplicates(documents, threshold).where("kept").select("row_key").distinct()
     key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
-    rows = documents.withColumn("__row_key", key).join(
-        kept.withColumnRenamed("row_key", "__row_key"), "__row_key", "left_semi")
+    # A name that no column of the documents has.
+    own = "row_key" + "_" * max((len(c) for c in documents.columns), default=0)
+    rows = documents.withColumn(own, key).join(kept.withColumnRenamed("row_key", own), own, "left_semi")
     has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    single = rows.where(has_words).dropDuplicates(["__row_key"])
-    return single.unionByName(rows.where(~F.coalesce(has_words, F.lit(False)))).drop("__row_key")
+    single = rows.where(has_words).dropDuplicates([own])
+    return single.unionByName(rows.where(~F.coalesce(has_words, F.lit(False)))).drop(own)

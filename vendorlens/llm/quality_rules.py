@@ -58,9 +58,9 @@ def judged_by_source(documents: DataFrame, most_failures: float = 0.5) -> DataFr
     """The measures of each document with base_failed, source_rate and kept.
 
     A document fails with fewer than 20 words or more than 30% of them in
-    repeated windows; symbols for more than a tenth of its words, or repeats
-    for a third of its lines' worth of words, count against its source as
-    well.  ``kept`` is false for failed documents and for all documents of
+    repeated windows.  Symbols for more than half of its words, or repeated
+    lines for more than an eighth of them, count against its source as well.
+    ``kept`` is false for failed documents and for all documents of
     sources whose shrunk failure rate exceeds ``most_failures``.  Documents
     without a source count as one source.  Repeated rows count each.
     """

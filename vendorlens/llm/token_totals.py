@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorlens.llm.tokens import encoder
+from vendorlens.session import unique_suffix
+from vendorlens.sources import files
 
 KEYS = ["source", "lang", "tokenizer_version"]
 _LEDGER = "source string, lang string, tokenizer_version string, documents long, tokens long"
@@ -57,17 +58,16 @@ def commit(ledger: str, batch: str, changes: DataFrame) -> bool:
     step, so a job that fails half-way leaves the totals as they were.
     """
     spark = changes.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    final = path(f"{ledger}/committed/batch={batch}")
-    files = final.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(final):
+    final = f"{ledger}/committed/batch={batch}"
+    if files.path_exists(spark, final):
         return False
     sums = changes.groupBy(*KEYS).agg(F.sum("sign").cast("long").alias("documents"),
                                       F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
-    attempt = f"{ledger}/attempts/{batch}-{np.random.default_rng().integers(1 << 62):x}"
+    attempt = f"{ledger}/attempts/{batch}-{unique_suffix()}"
     sums.write.parquet(attempt)
-    files.mkdirs(final.getParent())
-    return bool(not files.exists(final) and files.rename(path(attempt), final))
+    files.make_dirs(spark, f"{ledger}/committed")
+    # Of several writers of one batch, the first wins.
+    return files.rename(spark, attempt, final)
 
 
 def totals(spark: SparkSession, ledger: str) -> DataFrame:
