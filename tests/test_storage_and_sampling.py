@@ -12,7 +12,7 @@ from vendorlens.functions.columns import normalize_name
 from vendorlens.functions.stats import t_critical
 from vendorlens.operators import pricing, profile
 from vendorlens.schemas import SUMMARY
-from vendorlens.sources import store
+from vendorlens.sources import files, store
 from vendorlens.sources.tables import read_parquet_table
 
 
@@ -146,3 +146,11 @@ def test_purchase_sample_matches_population(spark):
         se = population.std() / np.sqrt(len(sample)) * np.sqrt(1 - len(sample) / len(population))
         assert abs(sample.mean() - population.mean()) < 5 * se
         assert abs(np.median(sample) - np.median(population)) < 0.1 * population.std()
+
+
+def test_a_rename_never_lands_inside_its_target(spark, tmp_path):
+    for name in ("first", "second"):
+        (tmp_path / name / "part").mkdir(parents=True)
+    assert files.rename(spark, str(tmp_path / "first"), str(tmp_path / "batch"))
+    assert not files.rename(spark, f"file://{tmp_path}/second", f"file://{tmp_path}/batch")
+    assert [p.name for p in (tmp_path / "batch").iterdir()] == ["part"] and (tmp_path / "second").exists()

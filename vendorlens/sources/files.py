@@ -6,6 +6,7 @@ folder, HDFS or an object store, whatever the cluster's paths point at.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -40,10 +41,24 @@ def make_dirs(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> bool:
-    """Move ``source`` to ``target``; a single atomic rename on HDFS and local disks."""
+    """Move ``source`` to ``target``; False if the target exists, which then stays as it is.
+
+    On HDFS that is one atomic step: of several writers that want the same
+    target, one succeeds.
+    """
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
     fs, src = _fs_and_path(spark, source)
-    _, dst = _fs_and_path(spark, target)
-    return bool(fs.rename(src, dst))
+    options = sc._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.NONE
+    try:
+        hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration()).rename(
+            src, hadoop.Path(target), options)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+            return False
+        raise
+    return True
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
