@@ -54,3 +54,9 @@ def test_documents_round_trip(odd, empty, ranks, plain):
     assert sorted(((r["doc_id"], bytes(r["data"])) for r in rows), key=str) == sorted(wanted, key=str)
     assert all(r["ids"] == plain.encode_ordinary(bytes(r["data"]).decode()) for r in rows)
     assert decoded(encoded(empty, ranks), ranks).count() == 0
+
+
+def test_only_empty_texts(spark, ranks):
+    documents = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string").coalesce(1)
+    rows = decoded(encoded(documents, ranks), ranks).collect()
+    assert [(r["ids"], bytes(r["data"])) for r in rows] == [([], b"")] * 2
