@@ -69,3 +69,31 @@ def test_base_columns_equal_plain_python(spark):
         assert (found[i]["held_out"], found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"]) == (
             held[i], len(own), sum(counts[t] > 0 for t in own), total)
         assert found[i]["base_score"] == pytest.approx(base, abs=1e-6)
+
+
+def test_word_probabilities_add_up_to_one_in_every_state(spark):
+    rng = np.random.default_rng(3)
+    model = lm.HiddenStates(np.full(lm.STATES, 1 / lm.STATES), np.full((lm.STATES, lm.STATES), 1 / lm.STATES),
+                            np.tile(rng.random((lm.CLASSES, 1)) + 0.1, lm.STATES))
+    # A frequent word of the first state, one that the first two share, and rare ones.
+    rows = [(-7, 900, 3, 127), (12, 60, 2, 64 | 63 << 7), *((w, 1 + w % 4, 1, -1) for w in range(100, 160))]
+    counts = spark.createDataFrame(rows, "word long, count long, chunks long, shares long")
+    factors = lm.fit_word_factors(counts, model, np.full(lm.STATES, 1 / lm.STATES))
+    word, count, _, shares = np.array(rows).T
+    found = factors.of(lm._classes_of(word), count, shares)
+    assert np.allclose((count + lm.ADDED) @ found / (count + lm.ADDED).sum(), 1)
+    assert found[0, 0] / found[0, 1] > 10 * found[1, 0] / found[1, 1]
+    assert (found[1, :2] / found[2, :2] > found[1, 2:].max() / found[2, 2:].max()).all()
+    assert (factors.of(np.array([5]), np.array([0]), np.array([-1])) == 1).all()
+
+
+def test_every_word_is_counted_with_its_states(spark):
+    # Made-up words of two kinds, 40 of each, and the end of a text.
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{(i * 7 + j * j) % 40}" for j in range(60))) for i in range(200)]
+    chunks = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
+        "doc_id", "false AS held_out", "text").mapInArrow(lm._chunks, lm._CHUNK)
+    factor = np.ones((lm.CLASSES, lm.STATES))
+    model = lm.HiddenStates(np.full(lm.STATES, 1 / lm.STATES), np.eye(lm.STATES) * 0.9 + 0.0125, factor)
+    counts = lm.word_counts(chunks, model).collect()
+    assert len(counts) == 81 and sum(r["count"] for r in counts) == 200 * 61
+    assert all(r["shares"] >= 0 for r in counts)

@@ -2,14 +2,20 @@
 
 Latent states follow each other from word to word, and each state prefers
 some words.  The probability of a word in a state is its overall probability
-times a factor for its class; words fall into classes by their hash, so the
-model has a fixed size whatever the vocabulary.  The probability of a text
-is then that of its words taken one by one, times the exact sum over all
-state sequences of the factors met on the way.
-
-Word counts cover all training texts and can exceed any one machine's
-memory.  They are joined to texts in chunks: each chunk lists its distinct
-words once, gets their counts back, and only then scores its texts.
+times a factor.  The probability of a text is then that of its words taken
+one by one, times the exact sum over all state sequences of the factors met
+on the way.
+
+Training finds the states first, with words in classes by their hash, so that
+each round's sums have a fixed size.  One more pass over the corpus then adds
+up, for every single word, how often each state is expected to have produced
+it, and gives the word factors of its own.  Only rare words keep those of
+their class.
+
+Counts and factors of words cover all training texts and can exceed any one
+machine's memory.  They are joined to texts in chunks: each chunk lists its
+distinct words once, gets their counts and factors back, and only then scores
+its texts.
 """
 
 from __future__ import annotations
@@ -17,6 +23,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +35,10 @@ from vendorlens.llm.text import Texts, slices, words
 
 STATES = 8
 CLASSES = 1 << 14
+# Words with fewer training tokens have the factors of their class.
+RARE = 5
+# The class's factors count like this many tokens of the word.
+CLASS_TOKENS = 4
 # Added to each word's count, and the count of a word never seen.
 ADDED = 0.1
 CHUNK_BYTES = 8 << 20
@@ -85,48 +96,44 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 _CHUNK = ("chunk long, words array<long>, counts array<int>, doc_ids array<long>, held_out array<boolean>, "
           "ends array<long>, low binary, high binary")
-_SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, classes binary")
+_SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+_SCORED_TYPES = {"doc_id": pa.int64(), "held_out": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(),
+                 "base_score": pa.float64(), "score": pa.float64()}
 
 
-def _base_scores(total: int, distinct: int):
-    """Scores by word counts alone, and each token's class: 0 if no training text has the word."""
-    scale = np.log10(total + ADDED * (distinct + 1))
+def _classes_of(words: np.ndarray) -> np.ndarray:
+    return words % (CLASSES - 1) + 1
 
-    def run(_: tuple, chunk: pa.Table, counts: pa.Table) -> pa.Table:
-        out = []
-        for row in range(len(chunk)):
-            # The chunk's own counts, replaced where other chunks have the word too.
-            known = chunk["counts"][row].values.to_numpy().astype(np.int64)
-            known[counts["place"].to_numpy()] = counts["count"].to_numpy()
-            class_of = np.where(known > 0, chunk["classes"][row].values.to_numpy(), 0).astype("<u2")
-            ends = chunk["ends"][row].values.to_numpy()
-            tokens = (np.frombuffer(chunk["low"][row].as_py(), "<u2")
-                      + (np.frombuffer(chunk["high"][row].as_py(), "<u2").astype(np.int64) << 16))
-            classes, seen = class_of[tokens], known[tokens]
-            starts = np.concatenate([[0], ends[:-1]])
-            out.append(pa.table({
-                "doc_id": chunk["doc_ids"][row].values, "held_out": chunk["held_out"][row].values,
-                "n_tokens": ends - starts, "n_known": np.add.reduceat((seen > 0).astype(np.int64), starts),
-                "base_score": np.add.reduceat(np.log10(seen + ADDED) - scale, starts),
-                "classes": pa.array([classes[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())}))
-        return pa.concat_tables(out) if out else pa.table(
-            {n: pa.array([], t) for n, t in (("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
-                                             ("n_known", pa.int64()), ("base_score", pa.float64()),
-                                             ("classes", pa.binary()))})
-    return run
+
+def _class(word: Column) -> Column:
+    return (F.pmod(word, F.lit(CLASSES - 1)) + 1).cast("int")
+
+
+def _tokens(low: pa.Scalar, high: pa.Scalar) -> np.ndarray:
+    """Every token of a chunk as the place of its word."""
+    return (np.frombuffer(low.as_buffer(), "<u2")
+            + (np.frombuffer(high.as_buffer(), "<u2").astype(np.int64) << 16))
+
+
+def _training_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """The distinct words of each chunk, and its training texts as places among them."""
+    for batch in batches:
+        for words_of, held, ends, low, high in zip(*map(batch.column, ("words", "held_out", "ends", "low", "high"))):
+            texts = np.split(_tokens(low, high), ends.values.to_numpy()[:-1])
+            yield words_of.values.to_numpy(), [t for t, h in zip(texts, held.values.to_pylist()) if not h]
 
 
 @dataclass
 class HiddenStates:
     start: np.ndarray  # (states)
     move: np.ndarray  # (states, states)
-    factor: np.ndarray  # (classes, states); class 0, of unknown words, is always 1
+    factor: np.ndarray  # (classes or words, states); class 0, of unknown words, is always 1
 
     def log10_factors(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 of the summed factors of each text, by the scaled forward recursion."""
         sizes = np.array([len(t) for t in texts], np.int64)
         order = np.argsort(-sizes, kind="stable")
-        flat = np.concatenate([*texts, np.zeros(0, np.uint16)])
+        flat = np.concatenate([*texts, np.zeros(0, np.int64)])
         first = (np.cumsum(sizes) - sizes)[order]
         active = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")
         total = np.zeros(len(texts))
@@ -143,7 +150,7 @@ class HiddenStates:
 
 
 def expected_counts(model: HiddenStates, texts: list[np.ndarray]) -> np.ndarray:
-    """Baum-Welch counts of starts, moves and (class, state) pairs, in one vector.
+    """Baum-Welch counts of starts, moves and (factor row, state) pairs, in one vector.
 
     Texts are cut into segments, which all run through the recursions at once.
     """
@@ -166,7 +173,6 @@ def expected_counts(model: HiddenStates, texts: list[np.ndarray]) -> np.ndarray:
         now = forward[step - 1, :n] @ move if step else np.tile(model.start.astype(np.float32), (n, 1))
         now = now * factor[segments[:n, step]]
         forward[step, :n] = now / np.maximum(now.sum(1, keepdims=True), 1e-30)
-    seen = np.zeros((len(factor), states))
     moves = np.zeros((states, states))
     back = np.ones((len(segments), states), np.float32)
     for step in range(SEGMENT - 1, -1, -1):
@@ -174,10 +180,8 @@ def expected_counts(model: HiddenStates, texts: list[np.ndarray]) -> np.ndarray:
         if not n:
             continue
         now = forward[step, :n] * back[:n]
-        now /= np.maximum(now.sum(1, keepdims=True), 1e-30)
-        forward[step, :n] = now if step == 0 else forward[step, :n]
-        for s in range(states):
-            seen[:, s] += np.bincount(segments[:n, step], now[:, s], minlength=len(factor))
+        # The place of the forward shares, no longer needed, takes the expected ones.
+        forward[step, :n] = now / np.maximum(now.sum(1, keepdims=True), 1e-30)
         if step:
             ahead = back[:n] * factor[segments[:n, step]]
             before = forward[step - 1, :n]
@@ -185,7 +189,9 @@ def expected_counts(model: HiddenStates, texts: list[np.ndarray]) -> np.ndarray:
             moves += (before * weight).T @ ahead
             back[:n] = ahead @ move.T
             back[:n] /= np.maximum(back[:n].max(1, keepdims=True), 1e-30)
-    starts = forward[0, :active[0]].sum(0) if len(segments) else np.zeros(states)
+    starts = forward[0].sum(0)
+    tokens = segments.T.ravel()
+    seen = np.stack([np.bincount(tokens, forward[:, :, s].ravel(), len(factor)) for s in range(states)], 1)
     return np.concatenate([starts, (moves * move).ravel(), seen.ravel()])
 
 
@@ -235,30 +241,29 @@ def _first_model(sample: list[np.ndarray], share: np.ndarray) -> HiddenStates:
     return model
 
 
-def _classes(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(b, "<u2") for b in column.to_pylist()]
-
-
 def _passages(level: int):
-    """Passages of the texts, wherever they stand, that a hash of their words puts below ``level`` of 2^32."""
+    """Passages of the training texts, wherever they stand, that a hash of their words puts below ``level`` of 2^32."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [own for text in batch.column(0).to_pylist() for at in range(0, len(text), 2 * PASSAGE)
-                     if zlib.crc32(own := text[at:at + 2 * PASSAGE]) < level]
+        for words_of, texts in _training_texts(batches):
+            classes = _classes_of(words_of).astype("<u2")
+            found = [own for text in texts for at in range(0, len(text), PASSAGE)
+                     if zlib.crc32(own := classes[text[at:at + PASSAGE]].tobytes()) < level]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["classes"])
     return run
 
 
-def train(scored: DataFrame, share: np.ndarray, rounds: int = 4, sample: int = 1000) -> HiddenStates:
+def train(chunks: DataFrame, share: np.ndarray, tokens: int, rounds: int = 4,
+          sample: int = 1000) -> tuple[HiddenStates, np.ndarray]:
     """Baum-Welch over all training texts, begun from a model of about ``sample`` passages of them.
 
-    The passages are drawn from all places of all texts by a hash of their
-    words, so the order of rows doesn't matter; copies count once.  Each task sums the counts of
-    its texts; the sums of all tasks give the next model, whose size is fixed.
+    Returns the model, with factors for classes of words, and each state's
+    share of all ``tokens``.  The passages are drawn from all places of all
+    texts by a hash of their words, so the order of rows doesn't matter;
+    copies count once.  Each task sums the counts of its texts; the sums of
+    all tasks give the next model, whose size is fixed.
     """
-    texts = scored.where("NOT held_out").select("classes")
-    passages = texts.agg(F.sum(F.ceil(F.octet_length("classes") / (2 * PASSAGE)))).first()[0] or 1
-    first = texts.mapInArrow(_passages(int(min(1.0, sample / passages) * (1 << 32))), "classes binary").distinct().collect()
+    level = min(1.0, sample * PASSAGE / tokens) * (1 << 32)
+    first = chunks.mapInArrow(_passages(int(level)), "classes binary").distinct().collect()
     model = _first_model([np.frombuffer(r["classes"], "<u2") for r in first], share)
     size = STATES + STATES ** 2 + CLASSES * STATES
 
@@ -266,21 +271,111 @@ def train(scored: DataFrame, share: np.ndarray, rounds: int = 4, sample: int = 1
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(size)
             salt = 0
-            for batch in batches:
-                salt += len(batch)
-                for at in range(0, len(batch), 500):
-                    total += expected_counts(model, _classes(batch.column(0)[at:at + 500]))
+            for words_of, texts in _training_texts(batches):
+                salt += len(words_of)
+                classes = _classes_of(words_of)
+                for at in range(0, len(texts), 500):
+                    total += expected_counts(model, [classes[t] for t in texts[at:at + 500]])
             yield vector_rows(total, CLASSES, salt % 32)
         return run
 
     for _ in range(rounds):
-        counts = summed_vector(texts.mapInArrow(counts_under(model), VECTOR_SCHEMA), size, CLASSES)
+        counts = summed_vector(chunks.mapInArrow(counts_under(model), VECTOR_SCHEMA), size, CLASSES)
         model = updated(counts, share)
-    return model
+    in_state = counts[STATES + STATES ** 2:].reshape(-1, STATES).sum(0) + 1
+    return model, in_state / in_state.sum()
 
 
-def _class(word: Column) -> Column:
-    return (F.pmod(word, F.lit(CLASSES - 1)) + 1).cast("int")
+def word_counts(chunks: DataFrame, model: HiddenStates) -> DataFrame:
+    """(word, count, chunks, shares) of every word in training texts; ``chunks`` counts those with held-out texts too.
+
+    ``shares`` holds how much of the word's tokens each state is expected to
+    have produced, in 127ths and seven bits a state; rare words have -1.
+    """
+    states = [f"s{i}" for i in range(STATES)]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words_of, texts in _training_texts(batches):
+            by_word = HiddenStates(model.start, model.move, model.factor[_classes_of(words_of)])
+            seen = np.zeros((len(words_of), STATES))
+            for at in range(0, len(texts), 500):
+                seen += expected_counts(by_word, texts[at:at + 500])[STATES + STATES ** 2:].reshape(-1, STATES)
+            count = np.bincount(np.concatenate([*texts, np.zeros(0, np.int64)]), minlength=len(words_of))
+            # In 16ths: small whole numbers take little room in a shuffle.
+            seen = np.round(seen * 16).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words_of), pa.array(count), *map(pa.array, seen.T)], names=["word", "n", *states])
+
+    sums = (chunks.mapInArrow(run, "word long, n long, " + ", ".join(f"{s} long" for s in states))
+            .groupBy("word").agg(F.sum("n").alias("count"), F.count("*").alias("chunks"),
+                                 *(F.sum(s).alias(s) for s in states)).where("count > 0"))
+    every = F.greatest(sum(map(F.col, states)), F.lit(1))
+    shares = reduce(Column.bitwiseOR, (F.shiftleft(F.round(F.col(s) * 127 / every).cast("long"), 7 * i)
+                                       for i, s in enumerate(states)))
+    return sums.select("word", "count", "chunks", F.when(F.col("count") >= RARE, shares).otherwise(-1).alias("shares"))
+
+
+@dataclass
+class WordFactors:
+    by_class: np.ndarray  # (classes, states)
+    in_state: np.ndarray  # each state's share of all tokens
+    scale: np.ndarray  # (states)
+
+    def of(self, classes: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Factors by word and state; 1 for words without a count."""
+        own = (shares[:, None] >> (7 * np.arange(STATES)) & 127).astype(float)
+        own /= np.maximum(own.sum(1, keepdims=True), 1) * self.in_state
+        weight = np.where(shares >= 0, counts, 0)[:, None]
+        factors = (own * weight + self.by_class[classes] * CLASS_TOKENS) / (weight + CLASS_TOKENS) * self.scale
+        factors[counts == 0] = 1
+        return factors
+
+
+def fit_word_factors(counts: DataFrame, model: HiddenStates, in_state: np.ndarray) -> WordFactors:
+    """Factors scaled so that in every state the probabilities of all words add up to one."""
+    plain = WordFactors(model.factor, in_state, np.ones(STATES))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(STATES + 1)
+        for batch in batches:
+            word, count, shares = (batch.column(i).to_numpy() for i in range(3))
+            total[:STATES] += (count + ADDED) @ plain.of(_classes_of(word), count, shares)
+            total[STATES] += (count + ADDED).sum()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(STATES + 1)), pa.array(total)], names=["at", "total"])
+
+    sums = counts.select("word", "count", "shares").mapInArrow(run, "at long, total double")
+    total = np.array([r[1] for r in sums.groupBy("at").agg(F.sum("total")).orderBy("at").collect()])
+    plain.scale = total[STATES] / total[:STATES]
+    return plain
+
+
+def _scores(total: int, distinct: int, model: HiddenStates | None, factors: WordFactors | None):
+    """Scores of a chunk's texts by word counts alone and by the model."""
+    scale = np.log10(total + ADDED * (distinct + 1))
+
+    def run(_: tuple, chunk: pa.Table, found: pa.Table) -> pa.Table:
+        out = [pa.table([pa.array([], t) for t in _SCORED_TYPES.values()], names=list(_SCORED_TYPES))]
+        for row in range(len(chunk)):
+            # The chunk's own counts, replaced where more is known of a word.
+            known = chunk["counts"][row].values.to_numpy().astype(np.int64)
+            shares = np.full(len(known), -1)
+            known[found["place"].to_numpy()] = found["count"].to_numpy()
+            shares[found["place"].to_numpy()] = found["shares"].to_numpy()
+            ends = chunk["ends"][row].values.to_numpy()
+            starts = np.concatenate([[0], ends[:-1]])
+            tokens = _tokens(chunk["low"][row], chunk["high"][row])
+            seen = known[tokens]
+            base = np.add.reduceat(np.log10(seen + ADDED) - scale, starts)
+            more = 0
+            if model:
+                by_word = factors.of(chunk["classes"][row].values.to_numpy(), known, shares)
+                more = HiddenStates(model.start, model.move, by_word).log10_factors(np.split(tokens, starts[1:]))
+            out.append(pa.table({
+                "doc_id": chunk["doc_ids"][row].values, "held_out": chunk["held_out"][row].values,
+                "n_tokens": ends - starts, "n_known": np.add.reduceat((seen > 0).astype(np.int64), starts),
+                "base_score": base, "score": base + more}))
+        return pa.concat_tables(out)
+    return run
 
 
 def sequence_scores(documents: DataFrame, folds: int = 10) -> DataFrame:
@@ -295,33 +390,25 @@ def sequence_scores(documents: DataFrame, folds: int = 10) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                             (fold("doc_id", folds) == 0).alias("held_out"), "text")
     chunks = stored(rows.mapInArrow(_chunks, _CHUNK), "chunks")
-    listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select(
-        "chunk", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    counts = stored(listed.groupBy("word").agg(F.sum("n").alias("count"), F.count("*").alias("chunks"))
-                    .where("count > 0"), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    # A word of one chunk only has its count there already.
-    found = (chunks.select("chunk", F.posexplode("words").alias("place", "word"))
-             .join(counts.where("chunks > 1").select("word", "count"), "word")
-             .select(F.col("chunk").alias("of_chunk"), "place", "count"))
-    texts = chunks.select("chunk", "doc_ids", "held_out", "ends", "low", "high", "counts", F.transform(
-        "words", lambda w: _class(w).cast("short")).alias("classes"))
-    scored = stored(texts.groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(
-        _base_scores(total, distinct), _SCORED), "scored")
-
     share = np.zeros(CLASSES)
-    for row in (counts.groupBy(_class(F.col("word")).alias("c"))
-                .agg(F.sum(F.col("count") + ADDED).alias("n")).collect()):
+    for row in (chunks.select(F.explode(F.arrays_zip("words", "counts")).alias("w"))
+                .groupBy(_class(F.col("w.words")).alias("c")).agg(F.sum("w.counts").alias("n")).collect()):
         share[row["c"]] = row["n"]
-    model = train(scored, share) if total else None
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            base = batch.column("base_score").to_numpy()
-            more = model.log10_factors(_classes(batch.column("classes"))) if model else 0
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(base + more)],
-                                             names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
-
-    return (scored.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                    "base_score", "score"))
+    total, distinct, model, factors = int(share.sum()), 0, None, None
+    texts = chunks.select("chunk", "doc_ids", "held_out", "ends", "low", "high", "counts", F.transform(
+        "words", lambda w: _class(w).cast("short")).alias("classes"))
+    found = chunks.sparkSession.createDataFrame([], "of_chunk long, place int, count long, shares long")
+    if total:
+        learnt = chunks.select("words", "held_out", "ends", "low", "high")
+        model, in_state = train(learnt, share, total)
+        counts = stored(word_counts(learnt, model), "word-counts")
+        distinct = counts.count()
+        factors = fit_word_factors(counts, model, in_state)
+        # Of a rare word in one chunk, that chunk knows all there is.
+        found = (chunks.select("chunk", F.posexplode("words").alias("place", "word"))
+                 .join(counts.where(f"chunks > 1 OR count >= {RARE}").select("word", "count", "shares"), "word")
+                 .select(F.col("chunk").alias("of_chunk"), "place", "count", "shares"))
+    scored = texts.groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(
+        _scores(total, distinct, model, factors), _SCORED)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known",
+                         F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
