@@ -140,7 +140,7 @@ class HiddenStates:
         state = np.tile(self.start, (len(texts), 1))
         for step, n in enumerate(active.tolist()):
             now = state[:n] if step == 0 else state[:n] @ self.move
-            now = now * self.factor[flat[first[:n] + step]]
+            now = now * self.factor.take(flat.take(first[:n] + step), 0)
             scale = now.sum(1)
             state[:n] = now / scale[:, None]
             total[:n] += np.log10(scale)
@@ -165,33 +165,36 @@ def expected_counts(model: HiddenStates, texts: list[np.ndarray]) -> np.ndarray:
             sizes[at] = len(own)
             at += 1
     order = np.argsort(-sizes, kind="stable")
-    segments, sizes = segments[order], sizes[order]
+    sizes = sizes[order]
+    # The tokens of each step, one after the other.
+    tokens = np.ascontiguousarray(segments[order].T)
     active = np.searchsorted(-sizes, -np.arange(SEGMENT), "left")
     factor, move = model.factor.astype(np.float32), model.move.astype(np.float32)
-    forward = np.zeros((SEGMENT, len(segments), states), np.float32)
+    # A product with ones is the quickest sum over so few states.
+    ones = np.ones((states, 1), np.float32)
+    forward = np.zeros((SEGMENT, len(sizes), states), np.float32)
     for step, n in enumerate(active):
         now = forward[step - 1, :n] @ move if step else np.tile(model.start.astype(np.float32), (n, 1))
-        now = now * factor[segments[:n, step]]
-        forward[step, :n] = now / np.maximum(now.sum(1, keepdims=True), 1e-30)
+        now *= factor.take(tokens[step, :n], 0)
+        np.divide(now, np.maximum(now @ ones, 1e-30), out=forward[step, :n])
     moves = np.zeros((states, states))
-    back = np.ones((len(segments), states), np.float32)
+    back = np.ones((len(sizes), states), np.float32)
     for step in range(SEGMENT - 1, -1, -1):
         n = active[step]
         if not n:
             continue
         now = forward[step, :n] * back[:n]
         # The place of the forward shares, no longer needed, takes the expected ones.
-        forward[step, :n] = now / np.maximum(now.sum(1, keepdims=True), 1e-30)
+        np.divide(now, np.maximum(now @ ones, 1e-30), out=forward[step, :n])
         if step:
-            ahead = back[:n] * factor[segments[:n, step]]
+            ahead = back[:n] * factor.take(tokens[step, :n], 0)
             before = forward[step - 1, :n]
-            weight = 1 / np.maximum(((before @ move) * ahead).sum(1, keepdims=True), 1e-30)
+            behind = ahead @ move.T
+            weight = 1 / np.maximum((before * behind) @ ones, 1e-30)
             moves += (before * weight).T @ ahead
-            back[:n] = ahead @ move.T
-            back[:n] /= np.maximum(back[:n].max(1, keepdims=True), 1e-30)
+            np.divide(behind, np.maximum(behind @ ones, 1e-30), out=back[:n])
     starts = forward[0].sum(0)
-    tokens = segments.T.ravel()
-    seen = np.stack([np.bincount(tokens, forward[:, :, s].ravel(), len(factor)) for s in range(states)], 1)
+    seen = np.stack([np.bincount(tokens.ravel(), forward[:, :, s].ravel(), len(factor)) for s in range(states)], 1)
     return np.concatenate([starts, (moves * move).ravel(), seen.ravel()])
 
 
