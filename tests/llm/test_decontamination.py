@@ -1,7 +1,12 @@
 from __future__ import annotations
 
+import random
+
+import pyarrow as pa
+
 from tests.llm.conftest import prose
-from vendorlens.llm.decontamination import aligned, contaminated_regions, without_contamination
+from vendorlens.llm.decontamination import Regions, _normal, aligned, contaminated_regions, without_contamination
+from vendorlens.llm.text import slices
 
 
 def test_items_are_found_with_edits_and_clean_documents_left(spark):
@@ -37,6 +42,25 @@ def test_alignment_equals_the_edit_distance_to_all_substrings():
             assert found[2] == best == distance(item, text[found[0]:found[1]])
 
 
+def test_counted_bands_miss_no_occurrence_within_the_edits():
+    rng = random.Random(6)
+    items = [prose(i, 12 + 6 * i) for i in range(8)]
+    texts = [prose(99, 40)]
+    for turn in range(80):
+        own = list(rng.choice(items))
+        for _ in range(turn % 12):
+            at = rng.randrange(len(own))
+            own[at:at + 1] = rng.choice(["", "x", own[at] + "y"])
+        texts.append(f"{prose(turn, rng.randrange(30))} {''.join(own)} {prose(turn + 1, 9)}")
+    regions = Regions(enumerate(items))
+    data, _, bounds = _normal(next(slices(pa.array(texts))))
+    counted = {(row, region) for row, region, _ in regions.candidates(data, bounds).tolist()}
+    occurring = {(row, i) for row in range(len(texts)) for i, r in enumerate(regions.regions)
+                 if aligned(r.text, data[bounds[row]:bounds[row + 1]].tobytes(), r.edits)}
+    assert len(occurring) > 40 and occurring <= counted
+    assert not any(row == 0 for row, _ in counted)
+
+
 def test_odd_documents(spark, odd, empty):
     benchmark = spark.createDataFrame([(1, prose(4, 50))], "item_id long, text string")
     assert [r["doc_id"] for r in contaminated_regions(odd, benchmark).collect()] == [3]

@@ -5,10 +5,12 @@ import re
 import textwrap
 from collections import Counter
 
+import pytest
+
 from tests.llm.conftest import prose
 from vendorlens.llm.licences import NOTICES, PHRASES, licence_notices
 from vendorlens.llm.quality_rules import judged_by_source
-from vendorlens.llm.url_filters import judged_urls
+from vendorlens.llm.url_filters import judged_urls, spread
 
 
 def measures(text):
@@ -63,6 +65,21 @@ def test_distrust_passes_between_a_site_and_its_subdomains(spark):
     assert found == {0: "block", 1: "block", 2: "block", 3: "block", 4: "allow"}
 
 
+def test_spread_equals_plain_python(spark):
+    rng = random.Random(4)
+    links = sorted({(f"h{rng.randrange(9)}", f"h{rng.randrange(12)}") for _ in range(30)})
+    seeds = {"h0": 0.75, "h5": 0.25, "unlinked": 0.5}
+    rank = seeds
+    for _ in range(8):
+        after = {host: 0.15 * score for host, score in seeds.items()}
+        for a, b in links:
+            after[b] = after.get(b, 0) + 0.85 * rank.get(a, 0) / sum(a == other for other, _ in links)
+        rank = after
+    found = dict(spread(spark.createDataFrame(links, "a string, b string"),
+                        spark.createDataFrame(list(seeds.items()), "host string, score double")).collect())
+    assert found == pytest.approx({host: score for host, score in rank.items() if score})
+
+
 def test_licences(spark, odd, empty):
     texts = ["Released under the MIT License.", "so gnu\ngeneral public license, gnu general public license", None,
              "permission hereby granted free of charge to any person obtaining a copy of this software and associated files documentation is",
