@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from tests.support import data_dir
 from vendorlens import jobs
 from vendorlens.operators import pricing
@@ -29,3 +31,10 @@ def test_bulk_fit_reads_two_columns(spark):
     plan = plan_of(pricing.bulk_price_fit(purchases))
     assert "ReadSchema: struct<PurchasePrice:decimal(18,2),Quantity:bigint>" in plan
     assert "GreaterThan(Quantity,0)" in plan
+
+
+def test_duplicate_audit_reads_tables_once_and_shuffles_hashes(spark):
+    plan = plan_of(jobs.duplicate_line_audit(spark, data_dir("sf0.01")))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any("VendorNumber" in columns or "VendorNo" in columns for columns in shuffled)
+    assert len(re.findall(r"\) Scan parquet", plan)) == 4

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from vendorlens.operators import pricing
+from vendorlens.operators import audits, pricing
 
 SCHEMA = "Quantity bigint, PurchasePrice decimal(18,2)"
 
@@ -66,3 +66,10 @@ def test_optimal_band_needs_enough_lines(spark):
     eligible = [b for b in bands if b.line_count >= 100]
     want = min(eligible, key=lambda b: (b.avg_unit_price, b.avg_qty))
     assert len(best) == 1 and best[0].qty_band == want.qty_band
+
+
+def test_duplicate_lines_with_nulls_in_other_columns(spark):
+    made = [(5, None, "1.50"), (None, 5, "1.50"), (5, None, "1.50"), (5, None, None), (5, None, None), (5, 5, "1.50")]
+    df = spark.createDataFrame([(a, b, d and Decimal(d)) for a, b, d in made], "a bigint, b bigint, d decimal(18,2)")
+    found = audits.duplicate_line_audit({"some": (df, "d"), "plain": (df, None), "none": (df.limit(0), "d")}).collect()
+    assert [tuple(r) for r in found] == [("some", 6, 4, 2, 1.5), ("plain", 6, 4, 2, 0.0), ("none", 0, 0, 0, 0.0)]
