@@ -162,3 +162,4 @@ def test_ad_hoc_sql_with_bound_parameters(spark, summary):
                         {"name": "ACME", "brand": 10})
     assert rows(found) == [(11, -50.0)]
     assert table_query(spark, "SELECT * FROM summary_for_sql WHERE VendorName = :name", {"name": "' OR 1=1 --"}).count() == 0
+    spark.catalog.dropTempView("summary_for_sql")
