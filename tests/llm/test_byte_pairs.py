@@ -4,10 +4,14 @@ import os
 import random
 import sys
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
-from vendorlens.llm.byte_pairs import PARTS, PartEncoder, decoded, encoded, ranked_tokens, read_ranks
+from vendorlens.llm import byte_pairs
+from vendorlens.llm.byte_pairs import PARTS, PartEncoder, decoded, encoded, part_starts, ranked_tokens, read_ranks
+from vendorlens.llm.text import slices
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +64,34 @@ def test_only_empty_texts(spark, ranks):
     documents = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string").coalesce(1)
     rows = decoded(encoded(documents, ranks), ranks).collect()
     assert [(r["ids"], bytes(r["data"])) for r in rows] == [([], b"")] * 2
+
+
+def made_up_texts(n):
+    """Texts made up for the test, of pieces whose parts depend on what stands beside them."""
+    rng = random.Random(7)
+    signs = ["'", "'", "s", "t", "re", "ve", "l", "ll", "d", "S", "é", "1", "٣", "-", " ", " ", "\n", "\xa0", "\u3000", "日",
+             "\U0001f600", "\u0301"]
+    return ["".join(rng.choices(signs, k=rng.choice([0, 1, 2, 3, 8]))) for _ in range(n)]
+
+
+def test_many_texts_are_split_at_once_as_each_alone(ranks):
+    column = pa.array(made_up_texts(30_000))
+    texts, = slices(column)
+    wanted, begin = [], 0
+    for text in column.to_pylist():
+        for part in regex.findall(PARTS, text):
+            wanted.append(begin)
+            begin += len(part.encode())
+    assert part_starts(texts, PartEncoder(ranks).kinds).tolist() == wanted
+
+
+def test_dropped_parts_are_learned_again(ranks, plain, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "KEPT", 20_000)
+    encoder = PartEncoder(ranks)
+    tokens = len(encoder.known)
+    column = pa.array([text * 3 for text in made_up_texts(5000)])
+    for texts in slices(column, 1000):
+        found = encoder.encode_slice(texts).to_pylist()
+        wanted = column.slice(texts.first, len(texts)).to_pylist()
+        assert found == [plain.encode_ordinary(text) for text in wanted]
+    assert tokens <= len(encoder.known) < tokens + 1000

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import base64
 import struct
+import sys
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, compress
+from itertools import accumulate, chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,14 +23,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendorlens.llm.text import Texts, slices
+
 # How the vocabulary's texts were split into parts.
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes 0 to 255 as the letters from U+0100 on.
 _LETTERS = {byte: chr(0x100 + byte) for byte in range(256)}
-# Kept parts of a worker: characters, each part counting as a hundred more.
-KEPT = 50_000_000
-_BATCH_BYTES = 4 << 20
+# Bytes that the parts kept by a worker may take, about.
+KEPT = 80_000_000
+_SLICE_BYTES = 2 << 20
+
+_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+# What may follow the apostrophe of a contraction.
+_ONE_LETTER = list(b"stmd")
+_TWO_LETTERS = [int.from_bytes(letters) for letters in (b"re", b"ve", b"ll")]
 
 
 def read_ranks(path: str) -> bytes:
@@ -74,37 +82,108 @@ def piece_model(tokens: list[bytes]) -> bytes:
     return b"".join(pieces) + _field(2, trainer) + _field(3, normalizer)
 
 
+def _kinds() -> np.ndarray:
+    """The kind of every code point: letter, number, white space or other."""
+    import regex
+
+    kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    characters = "".join(map(chr, range(len(kinds))))
+    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
+        for found in regex.finditer(pattern, characters):
+            kinds[found.start():found.end()] = kind
+    return kinds
+
+
+def _byte_kinds(data: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """The kind of the character that each byte of UTF-8 texts belongs to."""
+    out = kinds[data]
+    heads = np.flatnonzero(data >= 0xC0)
+    head = data[heads].astype(np.int32)
+    size = 2 + (head >= 0xE0) + (head >= 0xF0)
+    points = head & (0xFF >> (size + 1))
+    longer = [size > i for i in range(4)]
+    for i in (1, 2, 3):
+        points[longer[i]] = points[longer[i]] << 6 | data[heads[longer[i]] + i] & 0x3F
+    for i in range(4):
+        out[heads[longer[i]] + i] = kinds[points[longer[i]]]
+    return out
+
+
+def part_starts(texts: Texts, kinds: np.ndarray) -> np.ndarray:
+    """Where the parts of all texts begin, as ``PARTS`` finds them; each ends where the next begins."""
+    data, n = texts.data, len(texts.data)
+    kind = _byte_kinds(data, kinds)
+    edge = np.zeros(n + 1, bool)
+    edge[texts.offsets] = True
+    starts = edge.copy()
+    starts[1:-1] |= kind[1:] != kind[:-1]
+    # The last of several spaces before something else is a part of its own, or begins the next one.
+    ends = np.flatnonzero((kind == _SPACE) & starts[1:] & ~edge[1:])
+    last = ends.copy()
+    for _ in range(2):
+        last -= data[last] & 0xC0 == 0x80
+    starts[last] = True
+    starts[ends + 1] = data[ends] != ord(" ")
+    # An apostrophe that begins a part takes the letters of a contraction with it, and no more.
+    marks = np.flatnonzero((data == ord("'")) & starts[:-1] & ~edge[1:])
+    one = data[marks + 1]
+    two = one.astype(np.int32) << 8 | np.where(edge[marks + 2], 0, np.take(data, marks + 2, mode="clip"))
+    size = np.where(np.isin(one, _ONE_LETTER), 2, np.where(np.isin(two, _TWO_LETTERS), 3, 0))
+    marks, size = marks[size > 0], size[size > 0]
+    starts[marks + 1] = False
+    starts[marks + size] = True
+    return np.flatnonzero(starts[:-1])
+
+
 class PartEncoder:
     """Token ids of texts; ids of parts that occur again are kept."""
 
     def __init__(self, ranks: bytes):
-        import regex
         from sentencepiece import SentencePieceProcessor
 
         tokens = ranked_tokens(ranks)
-        self.whole = {token: [rank] for rank, token in enumerate(tokens)}
         self.pieces = SentencePieceProcessor(model_proto=piece_model(tokens))
-        self.parts = regex.compile(PARTS)
-        self.known: dict[str, list[int]] = {}
+        self.kinds = _kinds()
+        # Each part's ids, as the bytes of 32-bit integers.  A part that is a token has that one id.
+        self.known = {token: np.int32(rank).tobytes() for rank, token in enumerate(tokens)}
         self.held = 0
 
-    def _learn(self, new: list[str]) -> None:
-        data = [part.encode() for part in new]
-        ids = [self.whole.get(d) for d in data]
-        missing = [i is None for i in ids]
-        made = iter(self.pieces.encode([_letters(d) for d in compress(data, missing)], num_threads=1))
-        self.known.update(zip(new, (next(made) if i is None else i for i in ids)))
-        self.held += sum(map(len, new)) + 100 * len(new)
+    def _learn(self, new: list[bytes]) -> None:
+        found = self.pieces.encode(list(map(_letters, new)), num_threads=1)
+        data = np.fromiter(chain.from_iterable(found), np.int32).tobytes()
+        ends = accumulate((4 * len(ids) for ids in found), initial=0)
+        self.known.update(zip(new, (data[a:b] for a, b in pairwise(ends))))
+        self.held += sum(map(len, new)) + len(data) + 150 * len(new)
+
+    def _drop_late(self) -> None:
+        """Keep the parts learned first, among which are the tokens and most of the frequent parts."""
+        self.known = dict(islice(self.known.items(), max(len(self.known) // 2, self.pieces.get_piece_size() - 1)))
+        self.held //= 2
+
+    def encode_slice(self, texts: Texts) -> pa.ListArray:
+        """The ids of each text."""
+        if not len(texts.data):
+            return pa.array([[]] * len(texts), pa.list_(pa.int32()))
+        starts = part_starts(texts, self.kinds)
+        places = np.append(starts, len(texts.data))
+        parts = pa.Array.from_buffers(pa.large_binary(), len(starts),
+                                      [None, pa.py_buffer(places), pa.py_buffer(texts.data)]).dictionary_encode()
+        different = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, different))
+        if new := [part for part, i in zip(different, ids) if i is None]:
+            self._learn(new)
+            ids = list(map(self.known.get, different))
+            if self.held > KEPT:
+                self._drop_late()
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        found = found.take(parts.indices)
+        bounds = found.offsets.to_numpy()[np.searchsorted(starts, texts.offsets)]
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), found.values)
 
     def encode(self, text: str) -> list[int]:
-        parts = self.parts.findall(text)
-        if new := [part for part in set(parts) if part not in self.known]:
-            self._learn(new)
-        ids = list(chain.from_iterable(map(self.known.__getitem__, parts)))
-        if self.held > KEPT:
-            self.known.clear()
-            self.held = 0
-        return ids
+        """The ids of one text."""
+        return [i for texts in slices(pa.array([text])) for i in self.encode_slice(texts)[0].as_py()]
 
 
 @lru_cache(maxsize=1)
@@ -123,17 +202,9 @@ def encoded(documents: DataFrame, ranks: bytes) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
         for batch in batches:
-            first, size, ids = 0, 0, []
-            for row, text in enumerate(batch.column(1), 1):
-                ids.append(np.array(encoder.encode(text.as_py() or ""), np.int32))
-                size += ids[-1].nbytes
-                if size > _BATCH_BYTES or row == len(batch):
-                    ends = np.cumsum([0, *map(len, ids)])
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(first, row - first),
-                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))],
-                        names=["doc_id", "ids"])
-                    first, size, ids = row, 0, []
+            for texts in slices(batch.column(1), _SLICE_BYTES):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(texts.first, len(texts)), encoder.encode_slice(texts)], names=["doc_id", "ids"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, ids array<int>")
